@@ -10,6 +10,8 @@ only the columns the specs need cross into Python.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -70,12 +72,19 @@ def page_scan(captures: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _cards_from_batches(batches):
+def _arrow_schema(ddl: str):
+    """Arrow schema of a DDL string, computed on the driver (it needs the session)."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    return to_arrow_schema(_parse_datatype_string(ddl))
+
+
+def _cards_from_batches(batches, schema):
     import pyarrow as pa
 
     from rentwatch.operators import html_dom, sitespecs
 
-    schema = None
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
@@ -88,11 +97,6 @@ def _cards_from_batches(batches):
                     rows.append({**base, **c, "error": None})
             except Exception as e:  # a bad page is reported, the others go on
                 rows.append({**base, "ordinal": -1, "keep": False, "error": f"{type(e).__name__}: {e}"})
-        if schema is None:
-            from pyspark.sql.pandas.types import to_arrow_schema
-            from pyspark.sql.types import _parse_datatype_string
-
-            schema = to_arrow_schema(_parse_datatype_string(RAW_CARD_SCHEMA))
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
@@ -100,7 +104,9 @@ def raw_cards_from_pages(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Raw card fields of every page, by its source's layout spec (one Python pass)."""
     df = pages.join(_sources(sources), "source").where(F.col("layout").isNotNull())
     df = df.withColumn("page_id", F.xxhash64("run_ts", "source", "page_num", "url", "html"))
-    return df.select(*PAGE_COLS, "page_id", "html").mapInArrow(_cards_from_batches, RAW_CARD_SCHEMA)
+    return df.select(*PAGE_COLS, "page_id", "html").mapInArrow(
+        functools.partial(_cards_from_batches, schema=_arrow_schema(RAW_CARD_SCHEMA)), RAW_CARD_SCHEMA
+    )
 
 
 def _absent_or(col: str, expr: Column) -> Column:
@@ -191,12 +197,11 @@ def extraction_errors(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ detail pages
 
 
-def _details_from_batches(batches):
+def _details_from_batches(batches, schema):
     import pyarrow as pa
 
     from rentwatch.operators import html_dom, sitespecs
 
-    schema = None
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
@@ -212,11 +217,6 @@ def _details_from_batches(batches):
             if rec.get("specs") is not None:
                 rec["specs"] = [{"key": k, "value": v} for k, v in rec["specs"]]
             rows.append({**base, **rec, "error": err})
-        if schema is None:
-            from pyspark.sql.pandas.types import to_arrow_schema
-            from pyspark.sql.types import _parse_datatype_string
-
-            schema = to_arrow_schema(_parse_datatype_string(RAW_DETAIL_SCHEMA))
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
@@ -226,7 +226,7 @@ def raw_details(captures: DataFrame, sources: DataFrame) -> DataFrame:
     df = det.join(_sources(sources), "source").where(F.col("layout").isNotNull())
     df = df.withColumn("ok", F.col("status").between(200, 399) & F.col("html").isNotNull())
     return df.select("run_ts", "source", "url", "layout", "root", "status", "ok", "html").mapInArrow(
-        _details_from_batches, RAW_DETAIL_SCHEMA
+        functools.partial(_details_from_batches, schema=_arrow_schema(RAW_DETAIL_SCHEMA)), RAW_DETAIL_SCHEMA
     )
 
 

@@ -104,14 +104,14 @@ def parse(html: str) -> Node:
 # ------------------------------------------------------------------ selectors
 
 _TOKEN = re.compile(
-    r"""\s*(?:
-        (?P<comb>>)
+    r"""(?:
+        (?P<comb>\s*>\s*)
+      | (?P<space>\s+)
       | (?P<tag>[a-zA-Z][a-zA-Z0-9-]*|\*)
       | \.(?P<cls>[-\w]+)
       | \#(?P<id>[-\w]+)
       | \[(?P<attr>[-\w]+)\s*(?:(?P<op>\*=|=)\s*"(?P<val>[^"]*)")?\]
       | :(?P<pseudo>first-child|nth-child\((?P<nth>\d+)\))
-      | (?P<space>\s)
     )""",
     re.X,
 )
