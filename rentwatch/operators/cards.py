@@ -50,13 +50,16 @@ def drop_rented(cards: DataFrame, badge: str = "status_text") -> DataFrame:
     return cards.where(~rented(badge))
 
 
-def navigation(link, address) -> Column:
-    """True for navigation and login cards: no link, a paging or index link, or 'login'."""
+def navigation(link, address, empty_link: bool = True) -> Column:
+    """True for navigation and login cards: no link, a paging or index link, or 'login'.
+
+    ``empty_link`` also treats an empty href as missing.
+    """
     lk = F.col(link) if isinstance(link, str) else link
     ad = F.col(address) if isinstance(address, str) else address
     return (
         lk.isNull()
-        | (lk == "")
+        | ((lk == "") if empty_link else F.lit(False))
         | lk.contains("/page/")
         | lk.endswith("/woningaanbod/huur/")
         | F.coalesce(F.lower(ad) == "login", F.lit(False))
@@ -90,12 +93,21 @@ def price_cap(
 
 
 def with_listing_key(df: DataFrame, address="address", link="link", price_text="price_text") -> DataFrame:
-    """Add address_key, link_key and price_key, the identity of a sighting within a broker."""
+    """Add address_key, link_key and price_key, the identity of a sighting within a broker.
+
+    Cards with raw price text key on its parsed price; cards that already
+    carry a parsed ``price`` (extracted from markup) key on it, an absent
+    price keying as 'N/A' the way a missing price is stored.
+    """
+    if price_text in df.columns:
+        price_key = parse_price(price_text).cast("string")
+    else:
+        price_key = F.coalesce(F.col("price").cast("string"), F.lit("N/A"))
     return df.withColumns(
         {
             "address_key": key_text(address),
             "link_key": key_text(link),
-            "price_key": parse_price(price_text).cast("string"),
+            "price_key": price_key,
         }
     )
 

@@ -43,12 +43,13 @@ RAW_DETAIL_SCHEMA = (
 )
 
 
-def _sources(sources: DataFrame) -> DataFrame:
-    return sources.select(
-        "source",
-        layout_of("site_type").alias("layout"),
-        site_root("url").alias("root"),
-    )
+def _sources(sources: DataFrame, custom=None) -> DataFrame:
+    """Sources with their layout and site root; ``custom`` type names are their own layout."""
+    lay = layout_of("site_type")
+    if custom:
+        name = F.lower("site_type")
+        lay = F.coalesce(lay, F.when(name.isin(*[k.lower() for k in custom]), name))
+    return sources.select("source", lay.alias("layout"), site_root("url").alias("root"))
 
 
 def page_scan(captures: DataFrame, sources: DataFrame) -> DataFrame:
@@ -80,17 +81,17 @@ def _arrow_schema(ddl: str):
     return to_arrow_schema(_parse_datatype_string(ddl))
 
 
-def _cards_from_batches(batches, schema):
+def _cards_from_batches(batches, schema, specs):
     import pyarrow as pa
 
-    from rentwatch.operators import html_dom, sitespecs
+    from rentwatch.operators import html_dom
 
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
             base = {k: r[k] for k in PAGE_COLS}
             base["page_id"] = r["page_id"]
-            spec = sitespecs.LIST_SPECS.get(r["layout"])
+            spec = specs.get(r["layout"])
             try:
                 cards = spec(html_dom.parse(r["html"])) if spec else []
                 for c in cards:
@@ -100,13 +101,29 @@ def _cards_from_batches(batches, schema):
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
-def raw_cards_from_pages(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Raw card fields of every page, by its source's layout spec (one Python pass)."""
-    df = pages.join(_sources(sources), "source").where(F.col("layout").isNotNull())
+def _list_specs(custom=None) -> dict:
+    from rentwatch.operators import sitespecs
+
+    specs = dict(sitespecs.LIST_SPECS)
+    for name, (list_spec, _detail) in (custom or {}).items():
+        if list_spec is not None:
+            specs[name.lower()] = list_spec
+    return specs
+
+
+def raw_cards_from_pages(pages: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
+    """Raw card fields of every page, by its source's layout spec (one Python pass).
+
+    ``layouts`` restricts the pages before the Python step; ``custom`` maps
+    extra type names to user (list_spec, detail_spec) pairs. The specs are
+    shipped inside the task function, so user specs reach the executors.
+    """
+    df = pages.join(_sources(sources, custom), "source").where(F.col("layout").isNotNull())
+    if layouts is not None:
+        df = df.where(F.col("layout").isin(*layouts))
     df = df.withColumn("page_id", F.xxhash64("run_ts", "source", "page_num", "url", "html"))
-    return df.select(*PAGE_COLS, "page_id", "html").mapInArrow(
-        functools.partial(_cards_from_batches, schema=_arrow_schema(RAW_CARD_SCHEMA)), RAW_CARD_SCHEMA
-    )
+    fn = functools.partial(_cards_from_batches, schema=_arrow_schema(RAW_CARD_SCHEMA), specs=_list_specs(custom))
+    return df.select(*PAGE_COLS, "page_id", "html").mapInArrow(fn, RAW_CARD_SCHEMA)
 
 
 def _absent_or(col: str, expr: Column) -> Column:
@@ -166,7 +183,7 @@ def finish_cards(raw: DataFrame) -> DataFrame:
         F.when(lay.isin("ditters", "nederwoon"), a & l)
         .when(lay == "interhouse", a & c)
         .when(lay == "vbt", ~rented("badge"))
-        .when(lay == "zonnenberg", ~navigation("link", "address"))
+        .when(lay == "zonnenberg", ~navigation("link", "address", empty_link=False))
         .otherwise(F.lit(True))
     )
     df = df.where(keep)
@@ -182,9 +199,9 @@ def finish_cards(raw: DataFrame) -> DataFrame:
     )
 
 
-def extract_cards(captures: DataFrame, sources: DataFrame) -> DataFrame:
-    """Card rows of every usable list page, all layouts, with the layout name."""
-    return finish_cards(raw_cards_from_pages(page_scan(captures, sources), sources))
+def extract_cards(captures: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
+    """Card rows of every usable list page (or of ``layouts``), with the layout name."""
+    return finish_cards(raw_cards_from_pages(page_scan(captures, sources), sources, layouts, custom))
 
 
 def extraction_errors(raw: DataFrame) -> DataFrame:
@@ -197,7 +214,7 @@ def extraction_errors(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ detail pages
 
 
-def _details_from_batches(batches, schema):
+def _details_from_batches(batches, schema, specs):
     import pyarrow as pa
 
     from rentwatch.operators import html_dom, sitespecs
@@ -208,7 +225,7 @@ def _details_from_batches(batches, schema):
             base = {k: r[k] for k in ("run_ts", "source", "url", "layout", "root", "status", "ok")}
             rec = dict.fromkeys(sitespecs.DETAIL_FIELDS)
             err = None
-            spec = sitespecs.DETAIL_SPECS.get(r["layout"])
+            spec = specs.get(r["layout"])
             if r["ok"] and spec is not None:
                 try:
                     rec.update(spec(html_dom.parse(r["html"])))
@@ -220,13 +237,31 @@ def _details_from_batches(batches, schema):
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
-def raw_details(captures: DataFrame, sources: DataFrame) -> DataFrame:
+def _detail_specs(custom=None) -> dict:
+    from rentwatch.operators import sitespecs
+
+    specs = dict(sitespecs.DETAIL_SPECS)
+    for name, (_list, detail_spec) in (custom or {}).items():
+        if detail_spec is not None:
+            specs[name.lower()] = detail_spec
+    return specs
+
+
+def raw_details(captures: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
     """Raw fields of every detail capture of a known layout; failed pages keep only their link."""
-    det = captures.where(F.col("kind") == "detail").select("run_ts", "source", "url", "status", "html").distinct()
-    df = det.join(_sources(sources), "source").where(F.col("layout").isNotNull())
+    det = captures.where(F.col("kind") == "detail").select("run_ts", "source", "url", "status", "html")
+    df = det.join(_sources(sources, custom), "source").where(F.col("layout").isNotNull())
+    if layouts is not None:
+        df = df.where(F.col("layout").isin(*layouts))
+    df = df.withColumn("_h", F.sha2(F.coalesce("html", F.lit("")), 256)).dropDuplicates(
+        ["run_ts", "source", "url", "status", "_h"]
+    )
     df = df.withColumn("ok", F.col("status").between(200, 399) & F.col("html").isNotNull())
     return df.select("run_ts", "source", "url", "layout", "root", "status", "ok", "html").mapInArrow(
-        functools.partial(_details_from_batches, schema=_arrow_schema(RAW_DETAIL_SCHEMA)), RAW_DETAIL_SCHEMA
+        functools.partial(
+            _details_from_batches, schema=_arrow_schema(RAW_DETAIL_SCHEMA), specs=_detail_specs(custom)
+        ),
+        RAW_DETAIL_SCHEMA,
     )
 
 
@@ -266,6 +301,6 @@ def finish_details(raw: DataFrame) -> DataFrame:
     )
 
 
-def extract_details(captures: DataFrame, sources: DataFrame) -> DataFrame:
+def extract_details(captures: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
     """One record per captured detail page; a failed page gives an all-missing record with its link."""
-    return finish_details(raw_details(captures, sources))
+    return finish_details(raw_details(captures, sources, layouts, custom))

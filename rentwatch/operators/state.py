@@ -197,15 +197,18 @@ def prepared_sightings(
     df = cards.withColumn("run_date", run_date("run_ts"))
     if as_of is not None:
         df = df.where(F.col("run_date") == _lit_date(as_of))
-    paged = page_cutoff(df, max_pages, carry=CARD_FIELDS + ["run_date"])
-    priced = price_cap(paged.withColumn("price", parse_price("price_text")), max_price)
+    fields = [c for c in CARD_FIELDS + ["price", "area"] if c in cards.columns]
+    paged = page_cutoff(df, max_pages, carry=fields + ["run_date"])
+    if "price_text" in paged.columns:
+        paged = paged.withColumn("price", parse_price("price_text"))
+    priced = price_cap(paged, max_price)
     tagged = broker_lookup(priced, brokers).drop("broker_name")
     keyed = with_listing_key(tagged)
     first = _first_per(
         keyed,
         ["broker_id", "run_date"] + KEY,
         ["run_ts", "page_num", "position"],
-        ["source"] + CARD_FIELDS + ["price"],
+        ["source"] + [c for c in fields if c != "price"] + ["price"],
     )
     return first
 

@@ -150,12 +150,12 @@ def cards_within_budget(spark: SparkSession, base: str, max_price: int = 1500) -
 
 def first_card_per_address(spark: SparkSession, base: str) -> DataFrame:
     """First card per exact address within each source's run."""
-    return ops.dedupe_address(Tables(spark, base).raw_cards)
+    return ops.dedupe_address(Tables(spark, base).raw_cards).select(*ID, "address_clean")
 
 
 def cards_up_to_cutoff(spark: SparkSession, base: str, max_pages: int = 5) -> DataFrame:
     """First card per address on the pages before the first unproductive page."""
-    return ops.page_cutoff(Tables(spark, base).raw_cards, max_pages)
+    return ops.page_cutoff(Tables(spark, base).raw_cards, max_pages).select(*ID, "address_clean")
 
 
 def cards_with_broker(spark: SparkSession, base: str) -> DataFrame:

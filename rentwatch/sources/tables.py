@@ -47,16 +47,44 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read one input table as a stream of its files, with its declared schema.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as one file is streamed from its parent folder, filtered to it.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     Jobs write their intermediate tables and stream checkpoints there, so
-    every executor sees them and a lost executor does not lose them.
+    every executor sees them and a lost executor does not lose them. Only a
+    single-machine (``local``) session without the setting gets a fresh
+    folder of its own.
     """
     d = _configured_dir(spark)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return d
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="rentwatch-checkpoints-")
+        spark.sparkContext.setCheckpointDir(d)
+        return d
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor shares")
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one job's tables under the checkpoint root."""
+    import uuid
+
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _configured_dir(spark: SparkSession):
