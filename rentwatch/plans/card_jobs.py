@@ -26,6 +26,7 @@ from rentwatch.functions.text import (
     run_date,
 )
 from rentwatch.operators import cards as ops
+from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables
 
 ID = ops.CARD_ID
@@ -215,3 +216,140 @@ def duplicates_across_brokers(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_sources"), F.array_sort(F.collect_list("source")).alias("sources"))
         .where(F.col("n_sources") >= 2)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views) stating what each job
+# returns; the tests compare the jobs with them.
+
+_ID = "run_ts, source, page_num, position"
+_CARDS_WITH_LAYOUT = f"""
+    SELECT c.*, coalesce({q.layout('s.site_type')}, 'other') AS layout
+    FROM raw_cards c LEFT JOIN site_sources s ON c.source = s.source"""
+
+CLEAN_CARD_TEXT_SQL = f"""
+SELECT {_ID}, {q.clean('address')} AS address_clean, {q.clean('city')} AS city_clean FROM raw_cards"""
+
+REPAIR_CARD_TEXT_SQL = f"""
+SELECT {_ID}, {q.repair('area_text')} AS area_repaired, {q.repair('price_text')} AS price_repaired FROM raw_cards"""
+
+CARD_PRICES_SQL = f"""
+SELECT {_ID}, price_text, {q.price('price_text')} AS price FROM raw_cards"""
+
+CARD_PRICES_CORRECTED_SQL = f"""
+SELECT {_ID}, price_text, {q.price_corrected('price_text')} AS price FROM raw_cards"""
+
+CARD_PRICE_TEXT_SQL = f"""
+SELECT {_ID}, nullif(trim(regexp_replace({q.collapse('price_text')},
+    '(?s)Transparant Meer informatie.*?Meer informatie Sluiten', '', 'g')), '') AS price_clean
+FROM raw_cards"""
+
+CARD_CITIES_SQL = f"""
+SELECT {_ID}, {q.city('city', 'layout')} AS city FROM ({_CARDS_WITH_LAYOUT})"""
+
+CARD_AREAS_SQL = f"""
+SELECT {_ID}, {q.area('area_text', 'layout')} AS area FROM ({_CARDS_WITH_LAYOUT})"""
+
+CARD_QUALIFIED_ADDRESSES_SQL = f"""
+SELECT {_ID},
+    CASE WHEN regexp_extract(coalesce(link, ''), '/([0-9]+)/', 1) <> ''
+         THEN {q.clean('address')} || ' (' || regexp_extract(coalesce(link, ''), '/([0-9]+)/', 1) || ')'
+         ELSE {q.clean('address')} END AS address
+FROM ({_CARDS_WITH_LAYOUT}) WHERE layout = 'nederwoon'"""
+
+CARD_KEYS_SQL = f"""
+SELECT {_ID}, {q.key('address')} AS address_key, {q.key('link')} AS link_key,
+    CAST({q.price('price_text')} AS VARCHAR) AS price_key
+FROM raw_cards"""
+
+CARD_PRICE_SHOWN_SQL = f"""
+SELECT {_ID}, price, {q.format_price('price')} AS price_shown
+FROM (SELECT *, {q.price('price_text')} AS price FROM raw_cards)"""
+
+RUN_LOCAL_TIMES_SQL = f"""
+SELECT run_ts, strftime({q.local_ts('run_ts')}, '%d-%m-%Y %H:%M') AS local_text, {q.local_date('run_ts')} AS run_date
+FROM (SELECT DISTINCT run_ts FROM raw_cards)"""
+
+CARD_DISPLAY_SQL = f"""
+SELECT {_ID},
+    coalesce({q.clean('address')}, 'N/A') AS address_shown,
+    coalesce({q.clean('city')}, 'N/A') AS city_shown,
+    coalesce({q.clean('area_text')}, 'N/A') AS area_shown,
+    coalesce(link, '#') AS link_shown,
+    {q.format_price(q.price('price_text'))} AS price_shown,
+    coalesce(source, 'Onbekende makelaar') AS broker_shown
+FROM raw_cards"""
+
+CARDS_WITH_REQUIRED_FIELDS_SQL = f"""
+SELECT {_ID}, address, link, city, price_text, area_text, status_text, card_ref, summary
+FROM raw_cards c JOIN site_sources s USING (source)
+WHERE CASE {q.layout('s.site_type')}
+    WHEN 'vdbunt' THEN link IS NOT NULL
+    WHEN 'vastgoednederland' THEN link IS NOT NULL
+    WHEN 'zonnenberg' THEN link IS NOT NULL
+    WHEN 'ditters' THEN address IS NOT NULL AND link IS NOT NULL
+    WHEN 'nederwoon' THEN address IS NOT NULL AND link IS NOT NULL
+    WHEN 'interhouse' THEN address IS NOT NULL AND city IS NOT NULL
+    WHEN 'pararius' THEN true
+    WHEN 'vbt' THEN true
+    ELSE false END"""
+
+CARDS_NOT_RENTED_SQL = f"""
+SELECT {_ID}, address, status_text FROM raw_cards
+WHERE NOT coalesce(contains(status_text, 'Verhuurd'), false)"""
+
+CARDS_WITHOUT_NAVIGATION_SQL = f"""
+SELECT {_ID}, address, link FROM ({_CARDS_WITH_LAYOUT})
+WHERE layout = 'zonnenberg' AND link IS NOT NULL AND link <> '' AND NOT contains(link, '/page/')
+    AND NOT ends_with(link, '/woningaanbod/huur/') AND NOT coalesce(lower(address) = 'login', false)"""
+
+CARDS_WITHIN_BUDGET_SQL = f"""
+SELECT {_ID}, address, price FROM (SELECT *, {q.price('price_text')} AS price FROM raw_cards)
+WHERE price IS NULL OR price = 0 OR price <= 1500"""
+
+FIRST_CARD_PER_ADDRESS_SQL = f"""
+SELECT {_ID}, address_clean FROM (SELECT *, {q.clean('address')} AS address_clean FROM raw_cards)
+QUALIFY row_number() OVER (PARTITION BY run_ts, source, address_clean ORDER BY page_num, position) = 1"""
+
+CARDS_UP_TO_CUTOFF_SQL = f"""
+WITH firsts AS (
+    SELECT {_ID}, address_clean FROM (
+        SELECT *, {q.clean('address')} AS address_clean FROM raw_cards WHERE page_num <= 5)
+    QUALIFY row_number() OVER (PARTITION BY run_ts, source, address_clean ORDER BY page_num, position) = 1),
+pages AS (SELECT DISTINCT run_ts, source, page_num FROM firsts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_ts, source ORDER BY page_num) AS r FROM pages),
+cut AS (SELECT run_ts, source, max(page_num) AS last_page FROM ranked WHERE page_num = r GROUP BY run_ts, source)
+SELECT f.run_ts, f.source, f.page_num, f.position, f.address_clean
+FROM firsts f JOIN cut USING (run_ts, source) WHERE f.page_num <= cut.last_page"""
+
+CARDS_WITH_BROKER_SQL = f"""
+SELECT {_ID}, b.broker_id, b.broker_name
+FROM raw_cards c JOIN (SELECT broker_name, min(broker_id) AS broker_id FROM broker_registry GROUP BY broker_name) b
+    ON c.source = b.broker_name"""
+
+LISTING_LIFETIMES_SQL = f"""
+SELECT b.broker_id, {q.key('address')} AS address_key, {q.key('link')} AS link_key,
+    CAST({q.price('price_text')} AS VARCHAR) AS price_key,
+    min({q.local_date('run_ts')}) AS first_date, max({q.local_date('run_ts')}) AS last_date,
+    count(DISTINCT {q.local_date('run_ts')}) AS days_seen, count(*) AS cards
+FROM raw_cards c JOIN (SELECT broker_name, min(broker_id) AS broker_id FROM broker_registry GROUP BY broker_name) b
+    ON c.source = b.broker_name
+GROUP BY ALL"""
+
+PRICE_CHANGES_SQL = f"""
+WITH firsts AS (
+    SELECT source, {q.key('address')} AS address_key, run_ts, {q.price('price_text')} AS price
+    FROM raw_cards WHERE {q.key('address')} <> ''
+    QUALIFY row_number() OVER (PARTITION BY source, address_key, run_ts ORDER BY page_num, position, price) = 1),
+lagged AS (
+    SELECT *, lag(price) OVER w AS old_price, lag(run_ts) OVER w AS prev_ts
+    FROM firsts WINDOW w AS (PARTITION BY source, address_key ORDER BY run_ts))
+SELECT source, address_key, run_ts, old_price, price AS new_price
+FROM lagged WHERE prev_ts IS NOT NULL AND old_price IS DISTINCT FROM price"""
+
+DUPLICATES_ACROSS_BROKERS_SQL = f"""
+SELECT run_date, address_key, city_key, count(DISTINCT source) AS n_sources, list_sort(list(DISTINCT source)) AS sources
+FROM (SELECT {q.local_date('run_ts')} AS run_date, {q.key('address')} AS address_key,
+        coalesce(lower({q.clean('city')}), '') AS city_key, source FROM raw_cards)
+WHERE address_key <> ''
+GROUP BY ALL HAVING count(DISTINCT source) >= 2"""

@@ -19,6 +19,7 @@ from rentwatch.operators import extract as ex
 from rentwatch.operators import pages as pg
 from rentwatch.operators import reports as rp
 from rentwatch.operators.html_dom import Node, select, select_one, text_of
+from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables
 
 CARD_OUT = ["run_ts", "source", "page_num", "position", "address", "link", "city", "price", "area"]
@@ -284,3 +285,76 @@ def detail_enrichment(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("card_area", "d_area").alias("area"),
         F.col("link").isNotNull().alias("has_detail"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views); the tests compare the
+# jobs with them.
+
+SITE_DISPATCH_SQL = f"""
+SELECT source, site_type, {q.layout('site_type')} AS layout,
+    CASE lower(site_type) WHEN 'interhouse' THEN 'Utrecht' WHEN 'interhouse-utrecht' THEN 'Utrecht'
+        WHEN 'interhouse-amersfoort' THEN 'Amersfoort' WHEN 'nederwoon' THEN 'Amersfoort'
+        WHEN 'nederwoon-amersfoort' THEN 'Amersfoort' WHEN 'nederwoon-utrecht' THEN 'Utrecht' END AS location,
+    {q.layout('site_type')} IS NULL AS error
+FROM site_sources"""
+
+PAGE_FRONTIER_SQL = f"""
+WITH s AS (
+    SELECT source, url, {q.layout('trim(site_type)')} AS layout FROM site_sources WHERE enabled AND url IS NOT NULL),
+p AS (
+    SELECT source, url, layout, unnest(range(1, CASE WHEN layout IN ('vdbunt', 'zonnenberg', 'nederwoon') THEN 1 ELSE 5 END + 1)) AS page_num
+    FROM s WHERE layout IS NOT NULL)
+SELECT source, layout, CAST(page_num AS INTEGER) AS page_num,
+    CASE WHEN page_num = 1 THEN url
+         WHEN layout = 'pararius' THEN url || CASE WHEN ends_with(url, '/') THEN '' ELSE '/' END || 'page-' || page_num
+         WHEN layout = 'ditters' THEN url || '&page=' || page_num
+         WHEN layout = 'interhouse' THEN url || '&paging=' || page_num
+         WHEN layout = 'vastgoednederland' THEN url || '&p=' || page_num
+         WHEN layout = 'vbt' THEN url || '/' || page_num END AS url
+FROM p"""
+
+PAGE_SCAN_SQL = """
+SELECT DISTINCT c.run_ts, c.source, c.page_num, c.url, c.html
+FROM captures c JOIN site_sources s ON c.source = s.source
+WHERE c.kind = 'list' AND c.html IS NOT NULL AND c.status BETWEEN 200 AND 399
+    AND (lower(trim(s.site_type)) <> 'zonnenberg' OR c.status = 200)"""
+
+CAPTURES_INGEST_SQL = f"""
+SELECT DISTINCT run_ts, source, kind, page_num, url, status, html, landed_at FROM captures c
+WHERE kind IN ('list', 'detail')
+    AND NOT (kind = 'list' AND (page_num IS NULL OR page_num < 1))
+    AND NOT (kind = 'detail' AND page_num IS NOT NULL)
+    AND status BETWEEN 200 AND 399
+    AND html IS NOT NULL AND NOT regexp_matches(html, '^{q.WS}*$')
+    AND source IN (SELECT source FROM site_sources)"""
+
+CAPTURE_LATENCY_SQL = f"""
+SELECT {q.local_date('run_ts')} AS run_date, source, count(*) AS rows,
+    count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(run_ts) > CAST(3600 AS BIGINT) * 1000000) AS late_rows,
+    CAST(floor(max(epoch_us(landed_at) - epoch_us(run_ts)) / 1000000) AS BIGINT) AS max_lag_s
+FROM (SELECT DISTINCT * FROM captures) GROUP BY ALL"""
+
+RUN_MANIFEST_SQL = """
+SELECT run_ts, source, count(DISTINCT page_num) AS n_pages, max(page_num) AS max_page,
+    coalesce(min(page_num) = 1 AND count(DISTINCT page_num) = max(page_num), false) AS complete,
+    min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+    max(landed_at) > run_ts + INTERVAL 1 HOUR AS late
+FROM captures WHERE kind = 'list' GROUP BY run_ts, source"""
+
+SOURCE_HEALTH_SQL = """
+SELECT run_ts, source, count(DISTINCT page_num) AS pages,
+    count(DISTINCT page_num) FILTER (WHERE status BETWEEN 200 AND 399 AND html IS NOT NULL) AS ok_pages,
+    count(DISTINCT page_num) - count(DISTINCT page_num) FILTER (WHERE status BETWEEN 200 AND 399 AND html IS NOT NULL) AS failed_pages,
+    max(page_num) AS max_page, max(landed_at) AS last_landed
+FROM captures WHERE kind = 'list' GROUP BY run_ts, source"""
+
+SOURCE_OUTAGES_SQL = f"""
+WITH ok AS (
+    SELECT source, max({q.local_date('run_ts')}) AS last_ok FROM captures
+    WHERE kind = 'list' AND status BETWEEN 200 AND 399 AND html IS NOT NULL
+        AND {q.local_date('run_ts')} <= {q.LAST_CAPTURE_DATE}
+    GROUP BY source)
+SELECT s.source, ok.last_ok, CAST({q.LAST_CAPTURE_DATE} - ok.last_ok AS INTEGER) AS days_down,
+    ok.last_ok IS NULL OR {q.LAST_CAPTURE_DATE} - ok.last_ok > 7 AS at_risk
+FROM (SELECT DISTINCT source FROM site_sources WHERE enabled) s LEFT JOIN ok USING (source)"""

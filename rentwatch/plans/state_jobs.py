@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.functions.text import clean_text, strip_ws
 from rentwatch.operators import state as st
+from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables, first_run_date
 
 DEFAULT_DAYS = 7
@@ -122,3 +123,49 @@ def merged_state(spark: SparkSession, base: str, as_of=None, days: int = DEFAULT
     stored = t.stored_property.withColumn("price_key", strip_ws("price"))
     c = st.classify_listings(day_sightings(t, d), stored)
     return st.state_merge(stored, c, t.site_sources, d, days)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views); the day defaults to
+# the first Amsterdam run date of the cards, as in the jobs.
+
+STALE_SPLIT_SQL = f"""
+SELECT property_id, broker_id, adres, last_seen,
+    coalesce(last_seen < {q.FIRST_RUN_DATE} - 7, false) AS expired
+FROM stored_property"""
+
+STORED_KEY_WINNERS_SQL = f"""
+SELECT broker_id, {q.key('adres')} AS address_key, {q.key('hyperlink')} AS link_key,
+    {q.strip('price')} AS price_key, max(property_id) AS property_id
+FROM stored_property GROUP BY ALL"""
+
+UPGRADED_LISTINGS_SQL = f"""
+SELECT property_id AS listing_id, broker_id, adres AS address, hyperlink AS link, 'Onbekend' AS city,
+    CASE WHEN regexp_matches({q.strip('price')}, '^[0-9]+$') THEN TRY_CAST({q.strip('price')} AS BIGINT) END AS price,
+    size AS area, CAST(NULL AS DATE) AS first_seen, coalesce(last_seen, {q.FIRST_RUN_DATE}) AS last_seen
+FROM stored_property"""
+
+BROKER_STATE_SQL = f"""
+SELECT property_id, adres, hyperlink, price, size, last_seen, {q.FIRST_RUN_DATE} AS read_date, 'Onbekend' AS city
+FROM stored_property WHERE broker_id = (SELECT min(broker_id) FROM broker_registry)"""
+
+STATE_WITHOUT_ADDRESS_SQL = """
+WITH target AS (
+    SELECT broker_id, adres FROM stored_property WHERE broker_id IS NOT NULL AND adres IS NOT NULL
+    ORDER BY property_id LIMIT 1)
+SELECT property_id, broker_id, adres FROM stored_property s
+WHERE NOT coalesce(s.broker_id = (SELECT broker_id FROM target) AND s.adres = (SELECT adres FROM target), false)"""
+
+INTEGRITY_VIOLATIONS_SQL = """
+SELECT 'stored_property' AS tbl, property_id AS row_id, 'missing_broker' AS rule FROM stored_property WHERE broker_id IS NULL
+UNION ALL
+SELECT 'stored_property', property_id, 'orphan_broker' FROM stored_property
+    WHERE broker_id IS NOT NULL AND broker_id NOT IN (SELECT broker_id FROM broker_registry WHERE broker_id IS NOT NULL)
+UNION ALL
+SELECT 'stored_property', property_id, 'duplicate_id' FROM stored_property
+    WHERE property_id IN (SELECT property_id FROM stored_property GROUP BY property_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'broker_registry', broker_id, 'duplicate_id' FROM broker_registry
+    WHERE broker_id IN (SELECT broker_id FROM broker_registry GROUP BY broker_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'broker_registry', broker_id, 'null_required' FROM broker_registry WHERE broker_name IS NULL OR hyperlink IS NULL"""
