@@ -276,8 +276,9 @@ def state_merge(
     """One day's transition in order: refresh, insert, expire.
 
     Returns the change feed: one row per stored row and per inserted row
-    with status 'new', 'removed', 'refreshed' or 'unchanged'. The next state
-    is every row that is not 'removed'.
+    with status 'new', 'removed', 'refreshed' or 'unchanged', carrying the
+    row's key columns. The next state is every row that is not 'removed'
+    (``next_state``).
     """
     refreshed = refresh_last_seen(state, classified, as_of)
     inserted = listing_insert(state, classified, sources, as_of)
@@ -292,8 +293,24 @@ def state_merge(
         .when(F.col("refreshed"), F.lit("refreshed"))
         .otherwise(F.lit("unchanged"))
         .alias("status"),
+        "address_key",
+        "link_key",
     )
     new = inserted.select(
-        "listing_id", "broker_id", "address", "price_key", "last_seen", F.lit("new").alias("status")
+        "listing_id", "broker_id", "address", "price_key", "last_seen", F.lit("new").alias("status"),
+        "address_key", "link_key",
     )
     return old.unionByName(new)
+
+
+def next_state(changes: DataFrame) -> DataFrame:
+    """The state after a day: every change-feed row not removed, in the stored-row shape."""
+    return changes.where(F.col("status") != "removed").select(
+        F.col("listing_id").alias("property_id"),
+        "broker_id",
+        F.col("address").alias("adres"),
+        "address_key",
+        "link_key",
+        "price_key",
+        "last_seen",
+    )

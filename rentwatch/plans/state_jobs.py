@@ -122,7 +122,9 @@ def merged_state(spark: SparkSession, base: str, as_of=None, days: int = DEFAULT
     d = _as_of(t, as_of)
     stored = t.stored_property.withColumn("price_key", strip_ws("price"))
     c = st.classify_listings(day_sightings(t, d), stored)
-    return st.state_merge(stored, c, t.site_sources, d, days)
+    return st.state_merge(stored, c, t.site_sources, d, days).select(
+        "listing_id", "broker_id", "address", "price_key", "last_seen", "status"
+    )
 
 
 # ---------------------------------------------------------------- reference SQL
