@@ -148,24 +148,26 @@ def page_cutoff(cards: DataFrame, max_pages: int = 5, carry: list[str] | None =
     A page is productive when it holds an address not seen on an earlier
     page. Paging stops at the first missing or unproductive page, and pages
     after it are ignored even if they hold new addresses.
+
+    A run (run_ts, source) holds at most ``max_pages`` pages, so the cards
+    are hash-partitioned by run once and both steps (first card per
+    address, then the productive pages of the run) are windows inside that
+    partitioning: one shuffle, no join, and no task larger than one run.
     """
-    firsts = dedupe_address(cards.where(F.col("page_num") <= max_pages), carry)
-    # Productive pages are exactly the pages where some address first appears;
-    # this set has at most max_pages members per run.
-    pages = firsts.groupBy("run_ts", "source").agg(
-        F.array_sort(F.collect_set("page_num")).alias("_pages")
-    )
-    last_page = F.aggregate(
-        F.col("_pages"),
-        F.lit(0),
-        lambda acc, p: F.when(p == acc + 1, acc + 1).otherwise(acc),
-    )
-    cut = pages.select("run_ts", "source", last_page.alias("_last"))
-    return (
-        firsts.join(cut, ["run_ts", "source"])
-        .where(F.col("page_num") <= F.col("_last"))
-        .drop("_last")
+    from pyspark.sql.window import Window
+
+    carry = [c for c in (carry or []) if c not in CARD_ID]
+    df = cards.where(F.col("page_num") <= max_pages).select(
+        *CARD_ID, clean_text("address").alias("address_clean"), *carry
     )
+    df = df.repartition("run_ts", "source")
+    # Ties on (page_num, position) fall to the carried values, so the choice is deterministic.
+    by_address = Window.partitionBy("run_ts", "source", "address_clean").orderBy("page_num", "position", *carry)
+    firsts = df.withColumn("_r", F.row_number().over(by_address)).where(F.col("_r") == 1).drop("_r")
+    by_run = Window.partitionBy("run_ts", "source")
+    pages = F.array_sort(F.collect_set("page_num").over(by_run))
+    last_page = F.aggregate(pages, F.lit(0), lambda acc, p: F.when(p == acc + 1, acc + 1).otherwise(acc))
+    return firsts.withColumn("_last", last_page).where(F.col("page_num") <= F.col("_last")).drop("_last")
 
 
 def broker_lookup(cards: DataFrame, brokers: DataFrame) -> DataFrame:

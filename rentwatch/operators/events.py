@@ -13,9 +13,10 @@ days are computed together with one shuffle:
 * A row's expiry day has a closed form (``last_seen + days + 1``), so a
   group needs work only on days it has sightings; days without any are
   skipped, not simulated.
-* Sightings are pre-aggregated to one row per (broker, day, key) before the
-  shuffle, so a group's size is bounded by its distinct listing versions
-  times the days, not by how many cards repeated them.
+* Sightings are reduced to one row per (broker, day, key) inside that same
+  partitioning, so a group's size is bounded by its distinct listing
+  versions times the days, not by how many cards repeated them, and the
+  replay needs no shuffle of its own.
 
 The per-group replay is a small Python function applied with
 ``applyInArrow``; everything before it (paging, capping, keys, broker
@@ -29,18 +30,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwatch.functions.text import clean_text, collapse_ws, stable_id
-from rentwatch.operators.cards import stored_key_columns
+from rentwatch.functions.text import clean_text, stable_id
+from rentwatch.operators.state import group_key, stored_keys
 
 EVENT_SCHEMA = (
     "event_date DATE, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT"
 )
 
-_REPLAY_COLS = [
-    "broker_id", "group_key", "kind", "listing_id", "address", "address_key", "link_key",
-    "price_key", "day",
-]
-
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -49,14 +45,10 @@ def _ordinal(d) -> int:
     return (d - _EPOCH).days
 
 
-def group_key(address_key) -> F.Column:
-    """Address group of a key: its inner white space runs collapsed to one space."""
-    return F.coalesce(collapse_ws(address_key), F.lit(""))
-
-
 def state_rows(stored: DataFrame) -> DataFrame:
-    """Legacy stored rows as replay input (kind 'r'), keyed from their stored text."""
-    keyed = stored.withColumns(stored_key_columns())
+    """Stored rows as replay input (kind 'r'), keyed from their stored text,
+    hash-partitioned like the sightings."""
+    keyed = stored_keys(stored)
     return keyed.select(
         "broker_id",
         group_key("address_key").alias("group_key"),
@@ -67,14 +59,14 @@ def state_rows(stored: DataFrame) -> DataFrame:
         "link_key",
         "price_key",
         F.unix_date("last_seen").alias("day"),
-    )
+    ).repartition("broker_id", "group_key")
 
 
 def sighting_rows(sightings: DataFrame) -> DataFrame:
-    """Prepared sightings of all days as replay input (kind 's')."""
+    """Prepared sightings of all days as replay input (kind 's'); keeps their partitioning."""
     return sightings.select(
         "broker_id",
-        group_key("address_key").alias("group_key"),
+        "group_key",
         F.lit("s").alias("kind"),
         stable_id("broker_id", "address_key", "link_key", "price_key").alias("listing_id"),
         clean_text("address").alias("address"),

@@ -80,24 +80,18 @@ def digest_totals(classified: DataFrame, as_of) -> DataFrame:
     ).select(_lit_date(as_of).alias("as_of"), "n_new", "n_brokers")
 
 
-def run_summary(
-    scraped: DataFrame, classified: DataFrame, changes: DataFrame, brokers: DataFrame, as_of
-) -> DataFrame:
+def run_summary(scraped: DataFrame, counts: DataFrame, brokers: DataFrame, as_of) -> DataFrame:
     """Per source: scraped (paged, before the cap), new and existing; plus a total row.
 
-    ``scraped`` are the day's paged cards (before the price cap),
-    ``classified`` the day's classified sightings and ``changes`` the day's
-    change feed. The total row has source NULL and the day's removals.
+    ``scraped`` are the day's paged cards (before the price cap) and
+    ``counts`` the day's per-broker new, existing and removed counts. The
+    total row has source NULL and the day's removals over all brokers.
     """
     per_source = scraped.groupBy("source").agg(F.count(F.lit(1)).alias("scraped"))
     ids = brokers.groupBy("broker_name").agg(F.min("broker_id").alias("broker_id"))
-    status = classified.groupBy("broker_id").agg(
-        F.count_if(F.col("status") == "new").alias("n_new"),
-        F.count_if(F.col("status") == "existing").alias("n_existing"),
-    )
     rows = (
         per_source.join(ids, per_source["source"] == ids["broker_name"], "left")
-        .join(status, "broker_id", "left")
+        .join(counts.select("broker_id", "n_new", "n_existing"), "broker_id", "left")
         .select(
             "source",
             "scraped",
@@ -106,7 +100,7 @@ def run_summary(
             F.lit(None).cast("bigint").alias("n_removed"),
         )
     )
-    removed = changes.agg(F.count_if(F.col("status") == "removed").alias("n_removed"))
+    removed = counts.agg(F.sum("n_removed").alias("n_removed"))
     totals = rows.agg(
         F.sum("scraped").alias("scraped"), F.sum("n_new").alias("n_new"), F.sum("n_existing").alias("n_existing")
     ).crossJoin(removed).select(
@@ -114,7 +108,7 @@ def run_summary(
         F.coalesce("scraped", F.lit(0)).cast("bigint").alias("scraped"),
         F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
         F.coalesce("n_existing", F.lit(0)).cast("bigint").alias("n_existing"),
-        F.col("n_removed").cast("bigint").alias("n_removed"),
+        F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
     )
     return rows.unionByName(totals).select(_lit_date(as_of).alias("as_of"), "*")
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions.layouts import layout_of
 from rentwatch.functions.links import resolve_link, site_root
 from rentwatch.functions.text import (
     clean_text,
+    collapse_ws,
     normalize_area,
     parse_city,
     parse_price,
@@ -180,6 +181,25 @@ def broker_register(sources: DataFrame, brokers: DataFrame) -> tuple[DataFrame,
 # ---------------------------------------------------------------- matching
 
 
+def group_key(address_key) -> Column:
+    """Address group of a key: the address key with inner white space runs collapsed.
+
+    Every interaction of the daily transition stays inside one (broker,
+    address group): a key match needs equal address keys, the address-wide
+    refresh needs equal address text, and both imply an equal group. So it
+    is the one partitioning the state and the sightings need.
+    """
+    return F.coalesce(collapse_ws(address_key), F.lit(""))
+
+
+def day_prefilter(as_of) -> Column:
+    """A loose UTC range on run_ts around an Amsterdam day, so Parquet can skip row groups."""
+    d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    lo = dt.datetime.combine(d - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(d + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
+    return (F.col("run_ts") >= F.lit(lo)) & (F.col("run_ts") < F.lit(hi))
+
+
 def prepared_sightings(
     cards: DataFrame,
     brokers: DataFrame,
@@ -190,11 +210,16 @@ def prepared_sightings(
 ) -> DataFrame:
     """Cards of the day's runs, paged, capped, tagged with their broker and keyed.
 
-    One row per (broker_id, key): the sighting with the smallest
+    One row per (broker_id, run_date, key): the sighting with the smallest
     (run_ts, page_num, position). With ``as_of`` None every run date is kept
-    and a ``run_date`` column tells the day.
+    and ``run_date`` tells the day. The result is hash-partitioned by
+    (broker_id, group_key), the partitioning every state step uses, so the
+    dedupe and the steps after it share one shuffle.
     """
-    df = cards.withColumn("run_date", run_date("run_ts"))
+    df = cards
+    if as_of is not None:
+        df = df.where(day_prefilter(as_of))
+    df = df.withColumn("run_date", run_date("run_ts"))
     if as_of is not None:
         df = df.where(F.col("run_date") == _lit_date(as_of))
     fields = [c for c in CARD_FIELDS + ["price", "area"] if c in cards.columns]
@@ -203,104 +228,141 @@ def prepared_sightings(
         paged = paged.withColumn("price", parse_price("price_text"))
     priced = price_cap(paged, max_price)
     tagged = broker_lookup(priced, brokers).drop("broker_name")
-    keyed = with_listing_key(tagged)
-    first = _first_per(
+    keyed = with_listing_key(tagged).withColumn("group_key", group_key("address_key"))
+    keyed = keyed.repartition("broker_id", "group_key")
+    return _first_per(
         keyed,
-        ["broker_id", "run_date"] + KEY,
+        ["broker_id", "group_key", "run_date"] + KEY,
         ["run_ts", "page_num", "position"],
         ["source"] + [c for c in fields if c != "price"] + ["price"],
     )
-    return first
 
 
 def stored_keys(state: DataFrame) -> DataFrame:
     """State rows with their key columns (legacy rows keyed from their stored text)."""
-    if "address_key" in state.columns:
-        return state
-    return state.withColumns(stored_key_columns())
+    if "address_key" not in state.columns:
+        state = state.withColumns(stored_key_columns())
+    return state
+
+
+STATE_ROW = ["property_id", "broker_id", "adres", "address_key", "link_key", "price_key", "last_seen"]
+
+
+def day_rows(sightings: DataFrame, state: DataFrame) -> DataFrame:
+    """State rows (kind 'r') and the day's sightings (kind 's') in one (broker, group) partitioning.
+
+    Adds, per row: ``_has_s`` (a sighting has this row's key), ``_has_r``
+    (a stored row has it) and, for stored rows, ``refreshed`` (some stored
+    row with the same exact address was matched). These are windows whose
+    keys extend (broker_id, group_key), so no further shuffle is needed.
+    """
+    from pyspark.sql.window import Window
+
+    r = stored_keys(state).select(*STATE_ROW).withColumns(
+        {"group_key": group_key("address_key"), "kind": F.lit("r")}
+    ).repartition("broker_id", "group_key")
+    s = sightings.drop("group_key").withColumns({"group_key": group_key("address_key"), "kind": F.lit("s")})
+    if "group_key" in sightings.columns:
+        s = sightings.withColumn("kind", F.lit("s"))
+    u = r.unionByName(s, allowMissingColumns=True)
+    by_key = Window.partitionBy("broker_id", "group_key", *KEY)
+    is_s = (F.col("kind") == "s") & F.col("price_key").isNotNull()
+    is_r = (F.col("kind") == "r") & F.col("price_key").isNotNull()
+    u = u.withColumns({"_has_s": F.max(is_s).over(by_key), "_has_r": F.max(is_r).over(by_key)})
+    matched = (F.col("kind") == "r") & F.col("_has_s") & F.col("price_key").isNotNull()
+    by_address = Window.partitionBy("broker_id", "group_key", "adres")
+    refreshed = (F.col("kind") == "r") & F.col("adres").isNotNull() & F.max(matched).over(by_address)
+    return u.withColumn("refreshed", F.coalesce(refreshed, F.lit(False)))
 
 
 def classify_listings(sightings: DataFrame, state: DataFrame) -> DataFrame:
     """Mark each prepared sighting 'existing' if its key is stored for its broker, else 'new'."""
-    keys = stored_keys(state).select("broker_id", *KEY).distinct().withColumn("_hit", F.lit(True))
-    return (
-        sightings.join(keys, ["broker_id"] + KEY, "left")
-        .withColumn("status", F.when(F.col("_hit"), F.lit("existing")).otherwise(F.lit("new")))
-        .drop("_hit")
-    )
+    rows = day_rows(sightings, state).where(F.col("kind") == "s")
+    status = F.when(F.col("_has_r"), F.lit("existing")).otherwise(F.lit("new"))
+    return rows.withColumn("status", status).select(*sightings.columns, "status")
 
 
-def refresh_last_seen(state: DataFrame, classified: DataFrame, as_of) -> DataFrame:
-    """Set last_seen to ``as_of`` on every row sharing broker and exact address with a matched row."""
-    st = stored_keys(state)
-    existing = classified.where(F.col("status") == "existing").select("broker_id", *KEY).distinct()
-    matched = st.join(existing, ["broker_id"] + KEY, "left_semi")
-    addr = matched.where(F.col("adres").isNotNull()).select("broker_id", "adres").distinct().withColumn("refreshed", F.lit(True))
-    out = st.join(addr, ["broker_id", "adres"], "left").withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))
-    return out.withColumn(
+def refresh_last_seen(state: DataFrame, sightings: DataFrame, as_of) -> DataFrame:
+    """Stored rows with last_seen set to ``as_of`` where a row of the same broker and exact
+    address was matched by one of the day's sightings, whatever its link or price."""
+    rows = day_rows(sightings, state).where(F.col("kind") == "r")
+    return rows.withColumn(
         "last_seen", F.when(F.col("refreshed"), _lit_date(as_of)).otherwise(F.col("last_seen"))
-    )
+    ).select(*STATE_ROW, "refreshed")
 
 
-def new_listing_rows(classified: DataFrame, sources: DataFrame, as_of) -> DataFrame:
-    """Rows to insert for the 'new' sightings, with cleaned fields and stable ids."""
-    src = sources.select(
-        "source", layout_of("site_type").alias("layout"), site_root("url").alias("root")
-    )
-    new = classified.where(F.col("status") == "new").join(src, "source", "left")
+def _new_rows(rows: DataFrame, sources: DataFrame, as_of) -> DataFrame:
+    src = sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))
+    new = rows.join(src, "source", "left")
     d = _lit_date(as_of)
+    lay = F.coalesce("layout", F.lit("other"))
+    area = normalize_area("area_text", lay) if "area_text" in rows.columns else F.col("area")
+    city = parse_city("city", lay) if "area_text" in rows.columns else F.col("city")
     return new.select(
         stable_id("broker_id", *KEY).alias("listing_id"),
         "broker_id",
         clean_text("address").alias("address"),
         resolve_link(F.col("link"), F.col("root")).alias("link"),
-        parse_city("city", F.coalesce("layout", F.lit("other"))).alias("city"),
+        city.alias("city"),
         F.col("price"),
-        normalize_area("area_text", F.coalesce("layout", F.lit("other"))).alias("area"),
+        area.alias("area"),
         d.alias("first_seen"),
         d.alias("last_seen"),
         *KEY,
     )
 
 
-def listing_insert(state: DataFrame, classified: DataFrame, sources: DataFrame, as_of) -> DataFrame:
-    """New rows whose (broker_id, key) is not yet stored; a repeat inserts nothing."""
-    rows = new_listing_rows(classified, sources, as_of)
-    held = stored_keys(state).select("broker_id", *KEY)
-    return rows.join(held, ["broker_id"] + KEY, "left_anti")
+def listing_insert(state: DataFrame, sightings: DataFrame, sources: DataFrame, as_of) -> DataFrame:
+    """Rows for the day's sightings whose (broker_id, key) is not stored; a repeat inserts nothing."""
+    rows = day_rows(sightings, state).where((F.col("kind") == "s") & ~F.col("_has_r"))
+    return _new_rows(rows, sources, as_of)
 
 
 def state_merge(
-    state: DataFrame, classified: DataFrame, sources: DataFrame, as_of, days: int = 7
+    state: DataFrame, sightings: DataFrame, sources: DataFrame, as_of, days: int = 7
 ) -> DataFrame:
     """One day's transition in order: refresh, insert, expire.
 
     Returns the change feed: one row per stored row and per inserted row
     with status 'new', 'removed', 'refreshed' or 'unchanged', carrying the
     row's key columns. The next state is every row that is not 'removed'
-    (``next_state``).
+    (``next_state``). Stored and inserted rows come out of one pass over
+    the (broker, group)-partitioned rows.
     """
-    refreshed = refresh_last_seen(state, classified, as_of)
-    inserted = listing_insert(state, classified, sources, as_of)
-    limit = F.date_sub(_lit_date(as_of), days)
-    old = refreshed.select(
-        F.col("property_id").alias("listing_id"),
-        "broker_id",
-        F.col("adres").alias("address"),
-        "price_key",
-        "last_seen",
-        F.when(F.coalesce(F.col("last_seen") < limit, F.lit(False)), F.lit("removed"))
+    d = _lit_date(as_of)
+    rows = day_rows(sightings, state).where((F.col("kind") == "r") | ~F.col("_has_r"))
+    limit = F.date_sub(d, days)
+    is_r = F.col("kind") == "r"
+    last_seen = F.when(is_r & F.col("refreshed"), d).when(is_r, F.col("last_seen")).otherwise(d)
+    status = (
+        F.when(~is_r, F.lit("new"))
+        .when(F.coalesce(last_seen < limit, F.lit(False)), F.lit("removed"))
         .when(F.col("refreshed"), F.lit("refreshed"))
         .otherwise(F.lit("unchanged"))
-        .alias("status"),
+    )
+    return rows.select(
+        F.when(is_r, F.col("property_id")).otherwise(stable_id("broker_id", *KEY)).alias("listing_id"),
+        "broker_id",
+        F.when(is_r, F.col("adres")).otherwise(clean_text("address")).alias("address"),
+        "price_key",
+        last_seen.alias("last_seen"),
+        status.alias("status"),
         "address_key",
         "link_key",
     )
-    new = inserted.select(
-        "listing_id", "broker_id", "address", "price_key", "last_seen", F.lit("new").alias("status"),
-        "address_key", "link_key",
+
+
+def day_counts(state: DataFrame, sightings: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Per broker: the day's new and existing sightings and its removed stored rows, in one pass."""
+    rows = day_rows(sightings, state)
+    is_s = F.col("kind") == "s"
+    last_seen = F.when(F.col("refreshed"), _lit_date(as_of)).otherwise(F.col("last_seen"))
+    expired = (F.col("kind") == "r") & F.coalesce(last_seen < F.date_sub(_lit_date(as_of), days), F.lit(False))
+    return rows.groupBy("broker_id").agg(
+        F.count_if(is_s & ~F.col("_has_r")).alias("n_new"),
+        F.count_if(is_s & F.col("_has_r")).alias("n_existing"),
+        F.count_if(expired).alias("n_removed"),
     )
-    return old.unionByName(new)
 
 
 def next_state(changes: DataFrame) -> DataFrame:

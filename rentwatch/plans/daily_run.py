@@ -73,7 +73,7 @@ def run_day(
     state = load_state(spark, base, out_dir, d)
     sightings = st.prepared_sightings(t.raw_cards, registry, t.site_sources, d, max_pages, max_price)
     classified = st.classify_listings(sightings, state)
-    changes = st.state_merge(state, classified, t.site_sources, d, days)
+    changes = st.state_merge(state, sightings, t.site_sources, d, days)
     feed = f"{out_dir}/changes/run_date={d.isoformat()}"
     changes.write.mode("overwrite").parquet(feed)
     changes = spark.read.parquet(feed)
@@ -82,7 +82,7 @@ def run_day(
     groups = rp.group_by_broker(classified, registry, t.site_sources)
     rp.digest_message(groups, d, recipients=recipients).write.mode("overwrite").parquet(f"{out_dir}/outbox/{tag}")
     scraped = page_cutoff(t.raw_cards.where(run_date("run_ts") == F.lit(d)), max_pages)
-    summary = rp.run_summary(scraped, classified, changes, registry, d)
+    summary = rp.run_summary(scraped, st.day_counts(state, sightings, d, days), registry, d)
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary/{tag}")
     return {"as_of": d.isoformat(), "state": state_path(out_dir, d)}
 

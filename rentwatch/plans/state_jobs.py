@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwatch.functions.text import clean_text, strip_ws
+from rentwatch.functions.text import clean_text
 from rentwatch.operators import state as st
 from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables, first_run_date
@@ -102,8 +102,7 @@ def refreshed_state(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Stored rows after the day's refresh of last_seen."""
     t = Tables(spark, base)
     d = _as_of(t, as_of)
-    c = st.classify_listings(day_sightings(t, d), t.stored_property)
-    return st.refresh_last_seen(t.stored_property, c, d).select(
+    return st.refresh_last_seen(t.stored_property, day_sightings(t, d), d).select(
         "property_id", "broker_id", "adres", "last_seen", "refreshed"
     )
 
@@ -112,17 +111,15 @@ def inserted_listings(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """The day's new listings as they are appended to the state."""
     t = Tables(spark, base)
     d = _as_of(t, as_of)
-    c = st.classify_listings(day_sightings(t, d), t.stored_property)
-    return st.listing_insert(t.stored_property, c, t.site_sources, d).drop("address_key", "link_key", "price_key")
+    inserted = st.listing_insert(t.stored_property, day_sightings(t, d), t.site_sources, d)
+    return inserted.drop("address_key", "link_key", "price_key")
 
 
 def merged_state(spark: SparkSession, base: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
     """The day's change feed: every stored and inserted row with its status."""
     t = Tables(spark, base)
     d = _as_of(t, as_of)
-    stored = t.stored_property.withColumn("price_key", strip_ws("price"))
-    c = st.classify_listings(day_sightings(t, d), stored)
-    return st.state_merge(stored, c, t.site_sources, d, days).select(
+    return st.state_merge(t.stored_property, day_sightings(t, d), t.site_sources, d, days).select(
         "listing_id", "broker_id", "address", "price_key", "last_seen", "status"
     )
 

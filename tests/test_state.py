@@ -93,11 +93,9 @@ def test_classification_and_rerun(spark, transition):
                       "I 9": "new", "J 10": "new"}
     t = Tables(spark, transition)
     stored = t.stored_property.withColumn("price_key", F.lit(None).cast("string"))
-    changes = st.state_merge(stored, st.classify_listings(sj.day_sightings(t, D(2024, 1, 20)), stored),
-                             t.site_sources, D(2024, 1, 20))
+    changes = st.state_merge(stored, sj.day_sightings(t, D(2024, 1, 20)), t.site_sources, D(2024, 1, 20))
     after = st.next_state(changes)
-    again = st.state_merge(after, st.classify_listings(sj.day_sightings(t, D(2024, 1, 20)), after),
-                           t.site_sources, D(2024, 1, 20))
+    again = st.state_merge(after, sj.day_sightings(t, D(2024, 1, 20)), t.site_sources, D(2024, 1, 20))
     assert again.where("status = 'new'").count() == 0
     assert again.where("status = 'removed'").count() == 0
     assert again.count() == after.count() == 10
@@ -139,7 +137,7 @@ def daily_brute_force(spark, base, tmp):
     day = first
     while day <= last:
         sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, day)
-        changes = st.state_merge(state, st.classify_listings(sightings, state), t.site_sources, day, 7)
+        changes = st.state_merge(state, sightings, t.site_sources, day, 7)
         path = f"{tmp}/state-{day.isoformat()}"
         changes.write.parquet(path)
         changes = spark.read.parquet(path)
