@@ -27,8 +27,11 @@ from rentwatch.functions.text import (
     repair_text,
 )
 from rentwatch.operators.cards import navigation, rented
+from rentwatch.sources.tables import broadcast_if_small, spread
 
 PAGE_COLS = ["run_ts", "source", "page_num", "url", "layout", "root"]
+# A page's identity: where it was fetched from, plus a hash of its markup.
+PAGE = ["page_id", "run_ts", "source", "page_num", "url"]
 
 RAW_CARD_SCHEMA = (
     "run_ts timestamp, source string, page_num int, url string, layout string, root string, "
@@ -37,7 +40,7 @@ RAW_CARD_SCHEMA = (
 )
 
 RAW_DETAIL_SCHEMA = (
-    "run_ts timestamp, source string, url string, layout string, root string, status int, "
+    "run_ts timestamp, source string, url string, layout string, root string, status int, page_id bigint, "
     "ok boolean, address string, city string, price string, area string, title string, "
     "specs array<struct<key:string,value:string>>, locality_meta string, error string"
 )
@@ -52,13 +55,14 @@ def _sources(sources: DataFrame, custom=None) -> DataFrame:
     return sources.select("source", lay.alias("layout"), site_root("url").alias("root"))
 
 
-def page_scan(captures: DataFrame, sources: DataFrame) -> DataFrame:
-    """List pages usable for extraction, each distinct page once.
+def usable_pages(captures: DataFrame, sources: DataFrame) -> DataFrame:
+    """List pages usable for extraction; repeated deliveries are still present.
 
     Keeps list rows with markup whose status is 200-399 (zonnenberg sources
-    need exactly 200); rows of unknown sources are dropped.
+    need exactly 200); rows of unknown sources are dropped. The filters sit
+    on the scan, and the source list is broadcast, so no page is shuffled.
     """
-    src = sources.select("source", F.lower(F.trim("site_type")).alias("_lay"))
+    src = broadcast_if_small(sources.select("source", F.lower(F.trim("site_type")).alias("_lay")))
     ok = (
         (F.col("kind") == "list")
         & F.col("html").isNotNull()
@@ -69,10 +73,14 @@ def page_scan(captures: DataFrame, sources: DataFrame) -> DataFrame:
         .join(src, "source")
         .where((F.col("_lay") != "zonnenberg") | (F.col("status") == 200))
         .select("run_ts", "source", "page_num", "url", "html")
-        .distinct()
     )
 
 
+def page_scan(captures: DataFrame, sources: DataFrame) -> DataFrame:
+    """List pages usable for extraction, each distinct page once."""
+    return usable_pages(captures, sources).distinct()
+
+
 def _arrow_schema(ddl: str):
     """Arrow schema of a DDL string, computed on the driver (it needs the session)."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -118,10 +126,11 @@ def raw_cards_from_pages(pages: DataFrame, sources: DataFrame, layouts=None, cus
     extra type names to user (list_spec, detail_spec) pairs. The specs are
     shipped inside the task function, so user specs reach the executors.
     """
-    df = pages.join(_sources(sources, custom), "source").where(F.col("layout").isNotNull())
+    df = pages.join(broadcast_if_small(_sources(sources, custom)), "source").where(F.col("layout").isNotNull())
     if layouts is not None:
         df = df.where(F.col("layout").isin(*layouts))
     df = df.withColumn("page_id", F.xxhash64("run_ts", "source", "page_num", "url", "html"))
+    df = spread(df, "page_id")
     fn = functools.partial(_cards_from_batches, schema=_arrow_schema(RAW_CARD_SCHEMA), specs=_list_specs(custom))
     return df.select(*PAGE_COLS, "page_id", "html").mapInArrow(fn, RAW_CARD_SCHEMA)
 
@@ -173,7 +182,10 @@ def finish_cards(raw: DataFrame) -> DataFrame:
         .when(lay.isin("pararius", "nederwoon", "zonnenberg"), parse_city("city", lay))
         .otherwise(clean_text("city"))
     )
-    df = raw.where(F.col("error").isNull() & F.col("keep")).select(
+    # Repeated deliveries of a page share its identity and markup hash: drop
+    # their cards here, on small rows, instead of shuffling the markup.
+    raw = raw.where(F.col("error").isNull() & F.col("keep")).repartition("page_id").dropDuplicates(PAGE + ["ordinal"])
+    df = raw.select(
         "run_ts", "source", "page_num", "url", "layout", "page_id", "ordinal", "badge",
         address.alias("address"), link.alias("link"), city.alias("city"),
         price.cast("bigint").alias("price"), area.alias("area"),
@@ -188,10 +200,10 @@ def finish_cards(raw: DataFrame) -> DataFrame:
     )
     df = df.where(keep)
     # zonnenberg pages show a home once: first card per exact address.
-    first = Window.partitionBy("page_id", "address").orderBy("ordinal")
+    first = Window.partitionBy(*PAGE, "address").orderBy("ordinal")
     df = df.withColumn("_n", F.when(lay == "zonnenberg", F.row_number().over(first)).otherwise(F.lit(1)))
     df = df.where(F.col("_n") == 1)
-    pos = Window.partitionBy("page_id").orderBy("ordinal")
+    pos = Window.partitionBy(*PAGE).orderBy("ordinal")
     return df.select(
         "run_ts", "source", "layout", "page_num",
         F.row_number().over(pos).cast("bigint").alias("position"),
@@ -201,12 +213,12 @@ def finish_cards(raw: DataFrame) -> DataFrame:
 
 def extract_cards(captures: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
     """Card rows of every usable list page (or of ``layouts``), with the layout name."""
-    return finish_cards(raw_cards_from_pages(page_scan(captures, sources), sources, layouts, custom))
+    return finish_cards(raw_cards_from_pages(usable_pages(captures, sources), sources, layouts, custom))
 
 
 def extraction_errors(raw: DataFrame) -> DataFrame:
-    """Pages whose spec failed, as error rows."""
-    return raw.where(F.col("error").isNotNull()).select(
+    """Pages whose spec failed, as error rows (a repeated page once)."""
+    return raw.where(F.col("error").isNotNull()).dropDuplicates(PAGE).select(
         "run_ts", "source", "url", F.lit("extract").alias("stage"), F.col("error").alias("message")
     )
 
@@ -222,7 +234,7 @@ def _details_from_batches(batches, schema, specs):
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            base = {k: r[k] for k in ("run_ts", "source", "url", "layout", "root", "status", "ok")}
+            base = {k: r[k] for k in ("run_ts", "source", "url", "layout", "root", "status", "page_id", "ok")}
             rec = dict.fromkeys(sitespecs.DETAIL_FIELDS)
             err = None
             spec = specs.get(r["layout"])
@@ -250,19 +262,20 @@ def _detail_specs(custom=None) -> dict:
 def raw_details(captures: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
     """Raw fields of every detail capture of a known layout; failed pages keep only their link."""
     det = captures.where(F.col("kind") == "detail").select("run_ts", "source", "url", "status", "html")
-    df = det.join(_sources(sources, custom), "source").where(F.col("layout").isNotNull())
+    df = det.join(broadcast_if_small(_sources(sources, custom)), "source").where(F.col("layout").isNotNull())
     if layouts is not None:
         df = df.where(F.col("layout").isin(*layouts))
-    df = df.withColumn("_h", F.sha2(F.coalesce("html", F.lit("")), 256)).dropDuplicates(
-        ["run_ts", "source", "url", "status", "_h"]
-    )
+    df = df.withColumn("page_id", F.xxhash64("run_ts", "source", "url", "status", "html"))
+    df = spread(df, "page_id")
     df = df.withColumn("ok", F.col("status").between(200, 399) & F.col("html").isNotNull())
-    return df.select("run_ts", "source", "url", "layout", "root", "status", "ok", "html").mapInArrow(
+    out = df.select("run_ts", "source", "url", "layout", "root", "status", "page_id", "ok", "html").mapInArrow(
         functools.partial(
             _details_from_batches, schema=_arrow_schema(RAW_DETAIL_SCHEMA), specs=_detail_specs(custom)
         ),
         RAW_DETAIL_SCHEMA,
     )
+    # A page delivered twice gives the same record; drop the repeat on the small record rows.
+    return out.dropDuplicates(["run_ts", "source", "url", "status", "page_id"])
 
 
 CITY_IN_ADDRESS = r"\b[0-9]{4}\s*[A-Z]{2}\b\s+([A-Z][a-z]+(?:\s+[A-Z][a-z]+)*)"

@@ -22,7 +22,7 @@ _WS = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "index")
+    __slots__ = ("tag", "attrs", "children", "parent", "index", "n_elements")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
@@ -30,6 +30,7 @@ class Node:
         self.children: list = []
         self.parent = parent
         self.index = 0
+        self.n_elements = 0
 
     def get(self, name: str):
         return self.attrs.get(name)
@@ -71,7 +72,8 @@ class _Builder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         parent = self.stack[-1]
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
-        node.index = sum(1 for c in parent.children if isinstance(c, Node)) + 1
+        parent.n_elements += 1
+        node.index = parent.n_elements
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)

@@ -242,7 +242,7 @@ def quarantine_errors(spark: SparkSession, base: str) -> DataFrame:
         "run_ts", "source", "url", F.lit("capture").alias("stage"), F.col("reason").alias("message")
     )
     dispatch = pg.dispatch_errors(pg.site_dispatch(t.site_sources))
-    raw = ex.raw_cards_from_pages(ex.page_scan(t.captures, t.site_sources), t.site_sources)
+    raw = ex.raw_cards_from_pages(ex.usable_pages(t.captures, t.site_sources), t.site_sources)
     return reduce(DataFrame.unionByName, [capture_errors, dispatch, ex.extraction_errors(raw)])
 
 

@@ -60,6 +60,32 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark a dimension table for broadcast when its planned size is within ``max_bytes``.
+
+    The size is Spark's own estimate from the files and the projection, the
+    same statistic its broadcast threshold uses; a larger table is left to
+    the planner, which then shuffles both sides.
+    """
+    from pyspark.sql import functions as F
+
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(str(size)) <= max_bytes else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows over the session's cores when the input has fewer splits.
+
+    Large inputs already arrive in many splits and pass through without a
+    shuffle; a small table in one file would otherwise run in one task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
