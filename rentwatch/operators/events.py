@@ -91,6 +91,7 @@ def _replay(table, first_day: int, last_day: int, days: int):
 
     cols = table.to_pydict()
     broker = cols["broker_id"][0] if cols["broker_id"] else None
+    group = cols["group_key"][0] if cols["group_key"] else None
     state, by_day = [], {}
     for kind, lid, addr, ak, lk, pk, day in zip(
         cols["kind"], cols["listing_id"], cols["address"], cols["address_key"],
@@ -155,35 +156,55 @@ def _replay(table, first_day: int, last_day: int, days: int):
             "address": pa.array(out_addr, pa.string()),
             "price_key": pa.array(out_price, pa.string()),
             "listing_id": pa.array(out_id, pa.int64()),
+            "group_key": pa.array([group] * n, pa.string()),
         }
     )
 
 
-def listing_events(
-    sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7
+REPLAY_SCHEMA = (
+    "event_day INT, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT, "
+    "group_key STRING"
+)
+
+
+def replay_groups(
+    sightings: DataFrame, stored: DataFrame, first_day, last_day=None, days: int = 7, groups: DataFrame | None = None
 ) -> DataFrame:
-    """New and removed events for every day from ``first_day`` to ``last_day``.
+    """Events of every (broker, address group), or only of ``groups``, with their group key.
 
-    ``sightings`` are prepared sightings of all days (one row per broker,
-    run date and key); ``stored`` is the legacy state before the first day.
-    Equals applying the daily transition to each calendar day in turn.
+    ``last_day`` None emits every removal that is due, also after the last
+    sighting day; readers then cut at the latest day they have seen.
     """
-    f, l = _ordinal(first_day), _ordinal(last_day)
+    f = _ordinal(first_day)
+    l = _ordinal(last_day) if last_day is not None else 1 << 30
     rows = state_rows(stored).unionByName(sighting_rows(sightings))
+    if groups is not None:
+        g = groups.select(F.col("broker_id").alias("_b"), F.col("group_key").alias("_g"))
+        cond = [rows["broker_id"].eqNullSafe(g["_b"]), rows["group_key"] == g["_g"]]
+        rows = rows.join(g, cond, "left_semi")
 
     def replay(table):
         return _replay(table, f, l, days)
 
-    out = rows.groupBy("broker_id", "group_key").applyInArrow(
-        replay,
-        "event_day INT, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT",
-    )
+    out = rows.groupBy("broker_id", "group_key").applyInArrow(replay, REPLAY_SCHEMA)
     return out.select(
         F.date_from_unix_date("event_day").alias("event_date"),
-        "status", "broker_id", "address", "price_key", "listing_id",
+        "status", "broker_id", "address", "price_key", "listing_id", "group_key",
     )
 
 
+def listing_events(
+    sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7
+) -> DataFrame:
+    """New and removed events for every day from ``first_day`` to ``last_day``.
+
+    ``sightings`` are prepared sightings of all days (one row per broker,
+    run date and key); ``stored`` is the legacy state before the first day.
+    Equals applying the daily transition to each calendar day in turn.
+    """
+    return replay_groups(sightings, stored, first_day, last_day, days).drop("group_key")
+
+
 def daily_new_counts(events: DataFrame) -> DataFrame:
     """Per event date and broker: how many listings were new and how many removed."""
     return events.groupBy("event_date", "broker_id").agg(

@@ -1,40 +1,147 @@
 """Structured Streaming jobs: listing events from a stream of cards or captured pages.
 
-Both streams use ``foreachBatch`` with a checkpoint, so a restart resumes at
-the first micro-batch not yet committed:
-
-1. The micro-batch's rows are appended to a log under the job folder as
-   ``batch=<id>``. A replayed batch overwrites its own folder, so a restart
-   never duplicates rows.
-2. Events are computed from the whole log with the batch job and written
-   partitioned by event date. Cards that arrive late land in the log like
-   any other, so their run date is recomputed as if they had been on time;
-   the stream's result always equals the batch computation.
+Both streams use ``foreachBatch`` with a checkpoint and keep four
+append-only tables under their folder, every one partitioned by the
+micro-batch id, so a replayed micro-batch overwrites exactly its own
+partition and a restart never duplicates or loses rows:
+
+``cards``      the cards of each micro-batch, also partitioned by run date
+``sightings``  prepared sightings of the run dates a micro-batch touched
+``days``       which micro-batch last prepared each run date
+``groups``     which (broker, address group)s a micro-batch replayed
+``events``     the replayed events of those groups
+
+Per micro-batch only the run dates it brings are prepared again (late cards
+can change a run's page cut-off, so a day is prepared from all its cards),
+and only the (broker, address group)s whose sightings of those days changed
+are replayed. Readers take, per run date and per group, the rows of the
+latest micro-batch that wrote them. Removals are written with the day they
+fall due and cut at read time at the latest run date seen, so days without
+cards need no work. A micro-batch that brings a run date earlier than any
+seen before moves the first day of the history, and replays everything.
 
 For captured pages only the new pages of the micro-batch are parsed; the
-log keeps extracted cards, so markup is parsed once.
+card log keeps extracted cards, so markup is parsed once.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentwatch.functions.text import run_date
+from rentwatch.operators import events as ev
 from rentwatch.operators import extract as ex
-from rentwatch.plans.event_jobs import events_from_cards
+from rentwatch.operators import state as st
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _log_path(out_dir: str) -> str:
-    return f"{out_dir}/cards"
+def _write(df: DataFrame, path: str, *parts: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
-def _events_path(out_dir: str) -> str:
-    return f"{out_dir}/events"
+def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per key, the id of the latest micro-batch that wrote it."""
+    return spark.read.parquet(path).groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
 
 
-def _write_events(spark: SparkSession, out_dir: str, brokers, sources, stored, days, max_pages, max_price):
-    log = spark.read.parquet(_log_path(out_dir)).drop("batch").distinct()
-    events = events_from_cards(log, brokers, sources, stored, days, max_pages, max_price)
-    events.write.mode("overwrite").partitionBy("event_date").parquet(_events_path(out_dir))
+def current_sightings(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame:
+    """Sightings of every run date as its latest preparing micro-batch wrote them.
+
+    ``below`` looks only at micro-batches before that id (the previous version).
+    """
+    days = spark.read.parquet(f"{out_dir}/days")
+    if below is not None:
+        days = days.where(F.col("batch_id") < below)
+    latest = days.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
+    s = spark.read.parquet(f"{out_dir}/sightings")
+    return s.join(F.broadcast(latest), ["run_date", "batch_id"]).drop("batch_id")
+
+
+def process_cards(
+    cards: DataFrame,
+    batch_id: int,
+    out_dir: str,
+    brokers: DataFrame,
+    sources: DataFrame,
+    stored: DataFrame,
+    days: int = 7,
+    max_pages: int = 5,
+    max_price: int = 1500,
+) -> None:
+    """Fold one micro-batch of cards into the stream's tables."""
+    spark = cards.sparkSession
+    b = cards.withColumn("run_date", run_date("run_ts")).withColumn("batch_id", F.lit(batch_id))
+    _write(b, f"{out_dir}/cards", "batch_id", "run_date")
+    new_days = sorted(r[0] for r in spark.read.parquet(f"{out_dir}/cards").where(
+        F.col("batch_id") == batch_id).select("run_date").distinct().collect())
+    if not new_days:
+        return
+    seen = f"{out_dir}/days"
+    known = spark.read.parquet(seen).where(F.col("batch_id") < batch_id) if _exists(spark, seen) else None
+    first_known = known.agg(F.min("run_date")).first()[0] if known is not None else None
+    full = first_known is None or new_days[0] < first_known
+    log = spark.read.parquet(f"{out_dir}/cards").where(F.col("batch_id") <= batch_id)
+    if full:
+        affected = sorted(r[0] for r in log.select("run_date").distinct().collect())
+    else:
+        affected = new_days
+    day_cards = log.where(F.col("run_date").isin(affected)).drop("batch_id", "run_date")
+    fresh = st.prepared_sightings(day_cards, brokers, sources, None, max_pages, max_price)
+    _write(fresh.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/sightings", "batch_id")
+    marks = spark.createDataFrame([(d, batch_id) for d in affected], "run_date DATE, batch_id INT")
+    _write(marks, seen, "batch_id")
+
+    fresh = spark.read.parquet(f"{out_dir}/sightings").where(F.col("batch_id") == batch_id).drop("batch_id")
+    first_day = affected[0] if full else first_known
+    if full:
+        groups = None
+    else:
+        old = current_sightings(spark, out_dir, below=batch_id).where(F.col("run_date").isin(affected))
+        groups = old.select("broker_id", "group_key").unionByName(fresh.select("broker_id", "group_key")).distinct()
+        _write(groups.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/groups", "batch_id")
+        groups = spark.read.parquet(f"{out_dir}/groups").where(F.col("batch_id") == batch_id).drop("batch_id")
+    sightings = current_sightings(spark, out_dir)
+    events = ev.replay_groups(sightings, stored, first_day, None, days, groups)
+    if full:
+        every = ev.state_rows(stored).select("broker_id", "group_key").unionByName(
+            sightings.select("broker_id", "group_key"))
+        if _exists(spark, f"{out_dir}/groups"):
+            earlier = spark.read.parquet(f"{out_dir}/groups").where(F.col("batch_id") < batch_id)
+            every = every.unionByName(earlier.select("broker_id", "group_key"))
+        every = every.distinct().withColumn("batch_id", F.lit(batch_id))
+        _write(every, f"{out_dir}/groups", "batch_id")
+    _write(events.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/events", "batch_id")
+
+
+def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The events the stream has written so far, as one history."""
+    if not _exists(spark, f"{out_dir}/events"):
+        return spark.createDataFrame([], ev.EVENT_SCHEMA)
+    latest = _latest(spark, f"{out_dir}/groups", ["broker_id", "group_key"])
+    events = spark.read.parquet(f"{out_dir}/events")
+    cond = [
+        events["broker_id"].eqNullSafe(latest["broker_id"]),
+        events["group_key"] == latest["group_key"],
+        events["batch_id"] == latest["batch_id"],
+    ]
+    last_day = spark.read.parquet(f"{out_dir}/days").agg(F.max("run_date")).first()[0]
+    return events.join(latest, cond, "left_semi").where(F.col("event_date") <= F.lit(last_day)).select(
+        "event_date", "status", "broker_id", "address", "price_key", "listing_id"
+    )
+
+
+def _start(stream: DataFrame, each, out_dir: str, available_now: bool):
+    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 hour")
+    return w.start()
 
 
 def start_card_stream(
@@ -49,15 +156,11 @@ def start_card_stream(
     available_now: bool = True,
 ):
     """Start the listing-event stream over a streaming card DataFrame; returns the query."""
-    spark = cards.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{_log_path(out_dir)}/batch={batch_id}")
-        _write_events(spark, out_dir, brokers, sources, stored, days, max_pages, max_price)
+        process_cards(batch, batch_id, out_dir, brokers, sources, stored, days, max_pages, max_price)
 
-    w = cards.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 hour")
-    return w.start()
+    return _start(cards, each, out_dir, available_now)
 
 
 def start_capture_stream(
@@ -73,24 +176,12 @@ def start_capture_stream(
 ):
     """Start the whole-run stream over captured pages; returns the query.
 
-    Each micro-batch's list pages are extracted once and their cards logged;
-    the events are then recomputed from the card log.
+    Each micro-batch's list pages are extracted once; their cards then go
+    through the same incremental steps as the card stream.
     """
-    spark = captures.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        cards = ex.extract_cards(batch, sources)
-        cards.write.mode("overwrite").parquet(f"{_log_path(out_dir)}/batch={batch_id}")
-        _write_events(spark, out_dir, brokers, sources, stored, days, max_pages, max_price)
-
-    w = captures.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 hour")
-    return w.start()
-
-
-def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The events a stream has written so far."""
-    from rentwatch.operators.events import EVENT_SCHEMA
+        cards = ex.extract_cards(batch, sources).drop("layout")
+        process_cards(cards, batch_id, out_dir, brokers, sources, stored, days, max_pages, max_price)
 
-    ev = spark.read.schema(EVENT_SCHEMA).parquet(_events_path(out_dir))
-    return ev.select("event_date", "status", "broker_id", "address", "price_key", "listing_id")
+    return _start(captures, each, out_dir, available_now)

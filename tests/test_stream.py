@@ -43,3 +43,34 @@ def test_capture_stream_equals_batch(spark, data_root):
     batch = run_jobs.listing_run_batch(spark, base).collect()
     assert bag(streamed) == bag(batch)
     assert len(batch) > 0
+
+
+def test_card_stream_in_date_order_then_late_day(spark, data_root, tmp_path):
+    from rentwatch.functions.text import run_date
+
+    src = folder(data_root, "sf0.01")
+    base = str(tmp_path / "data")
+    for t in ("site_sources", "broker_registry", "stored_property"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{base}/{t}.parquet")
+    cards = spark.read.parquet(f"{src}/raw_cards.parquet").withColumn("_d", run_date("run_ts"))
+    days = sorted(r[0] for r in cards.select("_d").distinct().collect())
+    early, late = days[: len(days) // 2], days[len(days) // 2:]
+    held_back = early[1]
+    out = str(tmp_path / "out")
+    src_t = Tables(spark, src)
+
+    def batch(c):
+        return bag(events_from_cards(c.drop("_d"), src_t.broker_registry, src_t.site_sources,
+                                     src_t.stored_property).collect())
+
+    def deliver(c):
+        c.drop("_d").write.mode("append").parquet(f"{base}/raw_cards.parquet")
+        return bag(run_jobs.card_stream_events(spark, base, out_dir=out).collect())
+
+    delivered = cards.where(F.col("_d").isin([d for d in early if d != held_back]))
+    assert deliver(delivered) == batch(delivered)
+    later = cards.where(F.col("_d").isin(late))
+    delivered = delivered.unionByName(later)
+    assert deliver(later) == batch(delivered)
+    back = cards.where(F.col("_d") == held_back)
+    assert deliver(back) == batch(cards)
