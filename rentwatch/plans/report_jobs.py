@@ -8,6 +8,7 @@ from rentwatch.functions.text import run_date
 from rentwatch.operators import reports as rp
 from rentwatch.operators import state as st
 from rentwatch.operators.cards import page_cutoff
+from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables
 from rentwatch.plans.state_jobs import DEFAULT_DAYS, DEFAULT_MAX_PAGES, DEFAULT_MAX_PRICE, _as_of, day_sightings
 
@@ -51,3 +52,31 @@ def digest_outbox(spark: SparkSession, base: str, as_of=None, recipients=None) -
 def write_outbox(messages: DataFrame, out_dir: str) -> None:
     """Append outbox messages, partitioned by day, for a mailer to send."""
     messages.write.mode("append").partitionBy("as_of").parquet(f"{out_dir}/outbox")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views); the day is the first
+# Amsterdam run date of the cards, as in the jobs.
+
+DIGEST_TOTALS_SQL = f"""
+WITH {q.day_ctes()}
+SELECT {q.FIRST_RUN_DATE} AS as_of, count(*) FILTER (WHERE status = 'new') AS n_new,
+    count(DISTINCT broker_id) FILTER (WHERE status = 'new') AS n_brokers
+FROM classified"""
+
+RUN_SUMMARY_SQL = f"""
+WITH {q.day_ctes()},
+ids AS (SELECT broker_name, min(broker_id) AS broker_id FROM broker_registry GROUP BY broker_name),
+per_source AS (
+    SELECT p.source, count(*) AS scraped,
+        coalesce(max(c.n_new), 0) AS n_new, coalesce(max(c.n_existing), 0) AS n_existing
+    FROM paged p LEFT JOIN ids ON p.source = ids.broker_name
+    LEFT JOIN (SELECT broker_id, count(*) FILTER (WHERE status = 'new') AS n_new,
+                      count(*) FILTER (WHERE status = 'existing') AS n_existing
+               FROM classified GROUP BY broker_id) c ON c.broker_id = ids.broker_id
+    GROUP BY p.source)
+SELECT {q.FIRST_RUN_DATE} AS as_of, source, scraped, n_new, n_existing, CAST(NULL AS BIGINT) AS n_removed FROM per_source
+UNION ALL
+SELECT {q.FIRST_RUN_DATE}, NULL, coalesce(sum(scraped), 0), coalesce(sum(n_new), 0), coalesce(sum(n_existing), 0),
+    (SELECT count(*) FROM refreshed WHERE coalesce(last_seen_after < {q.FIRST_RUN_DATE} - 7, false))
+FROM per_source"""

@@ -109,3 +109,60 @@ def area(a: str, lay: str) -> str:
 
 FIRST_RUN_DATE = f"(SELECT min({local_date('run_ts')}) FROM raw_cards)"
 LAST_CAPTURE_DATE = f"(SELECT max({local_date('run_ts')}) FROM captures)"
+
+
+def stable_id(*cols: str) -> str:
+    """First 15 hex digits of the MD5 of the columns joined by U+0001 (NULL as U+0000)."""
+    joined = "concat_ws(chr(1), " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in cols) + ")"
+    return f"CAST(('0x' || substr(md5({joined}), 1, 15)) AS BIGINT)"
+
+
+_CARD_ORDER = "page_num, position, address NULLS FIRST, link NULLS FIRST, city NULLS FIRST, " \
+              "price_text NULLS FIRST, area_text NULLS FIRST"
+_SIGHTING_ORDER = "run_ts, page_num, position, source NULLS FIRST, address NULLS FIRST, link NULLS FIRST, " \
+                  "city NULLS FIRST, price_text NULLS FIRST, area_text NULLS FIRST, price NULLS FIRST"
+
+
+def day_ctes(as_of: str = FIRST_RUN_DATE, max_pages: int = 5, max_price: int = 1500) -> str:
+    """CTEs for one day: paged cards (``paged``), prepared sightings (``sightings``),
+    stored keys (``stored``) and classified sightings (``classified``)."""
+    return f"""
+day AS (
+    SELECT c.*, {clean('address')} AS address_clean FROM raw_cards c
+    WHERE {local_date('run_ts')} = {as_of} AND page_num <= {max_pages}),
+firsts AS (
+    SELECT * FROM day
+    QUALIFY row_number() OVER (PARTITION BY run_ts, source, address_clean ORDER BY {_CARD_ORDER}) = 1),
+productive AS (SELECT DISTINCT run_ts, source, page_num FROM firsts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_ts, source ORDER BY page_num) AS r FROM productive),
+cut AS (SELECT run_ts, source, max(page_num) AS last_page FROM ranked WHERE page_num = r GROUP BY run_ts, source),
+paged AS (SELECT f.* FROM firsts f JOIN cut USING (run_ts, source) WHERE f.page_num <= cut.last_page),
+capped AS (
+    SELECT * FROM (SELECT *, {price('price_text')} AS price FROM paged)
+    WHERE price IS NULL OR price = 0 OR price <= {max_price}),
+tagged AS (
+    SELECT c.*, b.broker_id FROM capped c
+    JOIN (SELECT broker_name, min(broker_id) AS broker_id FROM broker_registry GROUP BY broker_name) b
+    ON c.source = b.broker_name),
+sightings AS (
+    SELECT * FROM (
+        SELECT *, {key('address')} AS address_key, {key('link')} AS link_key, CAST(price AS VARCHAR) AS price_key
+        FROM tagged)
+    QUALIFY row_number() OVER (PARTITION BY broker_id, address_key, link_key, price_key ORDER BY {_SIGHTING_ORDER}) = 1),
+stored AS (
+    SELECT *, {key('adres')} AS address_key, {key('hyperlink')} AS link_key, {strip('price')} AS price_key
+    FROM stored_property),
+classified AS (
+    SELECT s.*, CASE WHEN EXISTS (
+        SELECT 1 FROM stored k WHERE k.broker_id = s.broker_id AND k.address_key = s.address_key
+            AND k.link_key = s.link_key AND k.price_key = s.price_key) THEN 'existing' ELSE 'new' END AS status
+    FROM sightings s),
+matched AS (
+    SELECT DISTINCT k.broker_id, k.adres FROM stored k JOIN classified c
+        ON k.broker_id = c.broker_id AND k.address_key = c.address_key AND k.link_key = c.link_key
+        AND k.price_key = c.price_key
+    WHERE c.status = 'existing' AND k.adres IS NOT NULL),
+refreshed AS (
+    SELECT k.*, (m.adres IS NOT NULL) AS refreshed,
+        CASE WHEN m.adres IS NOT NULL THEN {as_of} ELSE k.last_seen END AS last_seen_after
+    FROM stored k LEFT JOIN matched m ON k.broker_id = m.broker_id AND k.adres = m.adres)"""

@@ -168,3 +168,30 @@ SELECT 'broker_registry', broker_id, 'duplicate_id' FROM broker_registry
     WHERE broker_id IN (SELECT broker_id FROM broker_registry GROUP BY broker_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'broker_registry', broker_id, 'null_required' FROM broker_registry WHERE broker_name IS NULL OR hyperlink IS NULL"""
+
+CLASSIFIED_SIGHTINGS_SQL = f"""
+WITH {q.day_ctes()}
+SELECT broker_id, address_key, link_key, price_key, run_ts, page_num, position, {q.clean('address')} AS address,
+    price, status
+FROM classified"""
+
+REFRESHED_STATE_SQL = f"""
+WITH {q.day_ctes()}
+SELECT property_id, broker_id, adres, last_seen_after AS last_seen, refreshed FROM refreshed"""
+
+MERGED_STATE_SQL = f"""
+WITH {q.day_ctes()}
+SELECT property_id AS listing_id, broker_id, adres AS address, price_key, last_seen_after AS last_seen,
+    CASE WHEN coalesce(last_seen_after < {q.FIRST_RUN_DATE} - 7, false) THEN 'removed'
+         WHEN refreshed THEN 'refreshed' ELSE 'unchanged' END AS status
+FROM refreshed
+UNION ALL
+SELECT {q.stable_id('broker_id', 'address_key', 'link_key', 'price_key')}, broker_id, {q.clean('address')}, price_key,
+    {q.FIRST_RUN_DATE}, 'new'
+FROM classified WHERE status = 'new'"""
+
+REGISTERED_BROKERS_SQL = f"""
+SELECT broker_id, broker_name, hyperlink, false AS created FROM broker_registry
+UNION ALL
+SELECT {q.stable_id('source')}, source, url, true FROM site_sources
+WHERE enabled AND url IS NOT NULL AND source NOT IN (SELECT broker_name FROM broker_registry)"""

@@ -6,6 +6,7 @@ import pytest
 
 from rentwatch.plans import card_jobs as cj
 from rentwatch.plans import page_jobs as pj
+from rentwatch.plans import report_jobs as rj
 from rentwatch.plans import state_jobs as sj
 from tests.conftest import assert_same, folder
 
@@ -38,6 +39,12 @@ PAIRS = [
     (sj.broker_state, sj.BROKER_STATE_SQL),
     (sj.state_without_address, sj.STATE_WITHOUT_ADDRESS_SQL),
     (sj.integrity_violations, sj.INTEGRITY_VIOLATIONS_SQL),
+    (sj.classified_sightings, sj.CLASSIFIED_SIGHTINGS_SQL),
+    (sj.refreshed_state, sj.REFRESHED_STATE_SQL),
+    (sj.merged_state, sj.MERGED_STATE_SQL),
+    (sj.registered_brokers, sj.REGISTERED_BROKERS_SQL),
+    (rj.digest_totals, rj.DIGEST_TOTALS_SQL),
+    (rj.run_summary, rj.RUN_SUMMARY_SQL),
     (pj.site_dispatch, pj.SITE_DISPATCH_SQL),
     (pj.page_frontier, pj.PAGE_FRONTIER_SQL),
     (pj.page_scan, pj.PAGE_SCAN_SQL),
