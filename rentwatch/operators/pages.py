@@ -246,7 +246,8 @@ def preview_listings(cards: DataFrame, captures: DataFrame, sources: DataFrame,
     """
     from pyspark.sql.window import Window
 
-    w = Window.partitionBy("run_ts", "source").orderBy("page_num", "position")
+    # Ties on (page_num, position) fall to address and link, so the pick is deterministic.
+    w = Window.partitionBy("run_ts", "source").orderBy("page_num", "position", "address", "link")
     top = (
         cards.select("run_ts", "source", "page_num", "position", "address", "link")
         .withColumn("_r", F.row_number().over(w))

@@ -353,3 +353,21 @@ FROM (SELECT {q.local_date('run_ts')} AS run_date, {q.key('address')} AS address
         coalesce(lower({q.clean('city')}), '') AS city_key, source FROM raw_cards)
 WHERE address_key <> ''
 GROUP BY ALL HAVING count(DISTINCT source) >= 2"""
+
+_CARDS_WITH_ROOT = f"""
+    SELECT c.*, coalesce({q.layout('s.site_type')}, 'other') AS layout, {q.site_root('s.url')} AS root
+    FROM raw_cards c LEFT JOIN site_sources s ON c.source = s.source"""
+
+CARD_LINKS_SQL = f"""
+SELECT {_ID}, link, {q.resolve_link('link', 'root')} AS link_abs FROM ({_CARDS_WITH_ROOT})"""
+
+CARD_SYNTHESIZED_LINKS_SQL = f"""
+SELECT {_ID},
+    CASE WHEN layout = 'ditters' AND (link IS NULL OR link = '')
+            THEN root || '/woningaanbod/' || lower({q.clean('city')}) || '-'
+                 || replace(lower({q.clean('address')}), ' ', '-') || '/'
+         WHEN layout = 'zonnenberg' AND (link IS NULL OR link = '' OR NOT starts_with(link, 'http'))
+              AND regexp_matches(coalesce(card_ref, ''), '^post-[0-9]+$') AND root IS NOT NULL
+            THEN root || '/woningaanbod/huur/' || regexp_extract(card_ref, '^post-([0-9]+)$', 1) || '/'
+         ELSE link END AS link
+FROM ({_CARDS_WITH_ROOT})"""

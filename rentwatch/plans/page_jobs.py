@@ -358,3 +358,16 @@ WITH ok AS (
 SELECT s.source, ok.last_ok, CAST({q.LAST_CAPTURE_DATE} - ok.last_ok AS INTEGER) AS days_down,
     ok.last_ok IS NULL OR {q.LAST_CAPTURE_DATE} - ok.last_ok > 7 AS at_risk
 FROM (SELECT DISTINCT source FROM site_sources WHERE enabled) s LEFT JOIN ok USING (source)"""
+
+PREVIEW_LISTINGS_SQL = f"""
+WITH top AS (
+    SELECT c.run_ts, c.source, c.page_num, c.position, c.address,
+        {q.resolve_link('c.link', q.site_root('s.url'))} AS link_abs
+    FROM raw_cards c LEFT JOIN site_sources s ON c.source = s.source
+    QUALIFY row_number() OVER (PARTITION BY c.run_ts, c.source
+        ORDER BY c.page_num, c.position, c.address NULLS FIRST, c.link NULLS FIRST) <= 3),
+latest AS (
+    SELECT url, status AS detail_status FROM captures WHERE kind = 'detail'
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY landed_at DESC, status DESC) = 1)
+SELECT t.run_ts, t.source, t.page_num, t.position, t.address, t.link_abs, l.detail_status
+FROM top t LEFT JOIN latest l ON t.link_abs = l.url"""

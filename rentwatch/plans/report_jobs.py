@@ -80,3 +80,22 @@ UNION ALL
 SELECT {q.FIRST_RUN_DATE}, NULL, coalesce(sum(scraped), 0), coalesce(sum(n_new), 0), coalesce(sum(n_existing), 0),
     (SELECT count(*) FROM refreshed WHERE coalesce(last_seen_after < {q.FIRST_RUN_DATE} - 7, false))
 FROM per_source"""
+
+NEW_BY_BROKER_SQL = f"""
+WITH {q.day_ctes()},
+shown AS (
+    SELECT c.broker_id, c.run_ts, c.page_num, c.position,
+        coalesce({q.clean('c.address')}, 'N/A') AS a,
+        coalesce({q.city('c.city', "coalesce(" + q.layout('s.site_type') + ", 'other')")}, 'N/A') AS ci,
+        coalesce({q.area('c.area_text', "coalesce(" + q.layout('s.site_type') + ", 'other')")}, 'N/A') AS ar,
+        {q.format_price('c.price')} AS p,
+        coalesce({q.resolve_link('c.link', q.site_root('s.url'))}, '#') AS l
+    FROM classified c LEFT JOIN site_sources s ON c.source = s.source
+    WHERE c.status = 'new'),
+names AS (SELECT broker_id, min(broker_name) AS broker_name FROM broker_registry GROUP BY broker_id)
+SELECT g.broker_id, n.broker_name, g.n_new, g.listings FROM (
+    SELECT broker_id, count(*) AS n_new,
+        list(struct_pack(address := a, city := ci, area := ar, price := p, link := l)
+             ORDER BY run_ts, page_num, position, a, ci, ar, p, l) AS listings
+    FROM shown GROUP BY broker_id) g
+LEFT JOIN names n USING (broker_id)"""

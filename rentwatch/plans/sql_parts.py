@@ -166,3 +166,30 @@ refreshed AS (
     SELECT k.*, (m.adres IS NOT NULL) AS refreshed,
         CASE WHEN m.adres IS NOT NULL THEN {as_of} ELSE k.last_seen END AS last_seen_after
     FROM stored k LEFT JOIN matched m ON k.broker_id = m.broker_id AND k.adres = m.adres)"""
+
+
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
+
+
+def site_root(url: str) -> str:
+    return f"nullif(regexp_extract(coalesce({url}, ''), '^([A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)', 1), '')"
+
+
+def resolve_link(h: str, root: str) -> str:
+    """RFC 3986 resolution of an href against a site root (scheme://host), dot segments folded."""
+    path = f"regexp_extract({h}, '^([^?#]*)', 1)"
+    rest = f"substr({h}, length({path}) + 1)"
+    absolute = f"(CASE WHEN starts_with({path}, '/') THEN {path} ELSE '/' || {path} END)"
+    segs = f"string_split(substr({absolute}, 2), '/')"
+    folded = (
+        f"list_reduce({segs}, lambda acc, s: CASE WHEN s = '.' THEN acc "
+        f"WHEN s = '..' THEN regexp_replace(acc, '/[^/]*$', '') ELSE acc || '/' || s END, '')"
+    )
+    fixed = f"(CASE WHEN {segs}[-1] IN ('.', '..') THEN {folded} || '/' ELSE {folded} END)"
+    fixed = f"(CASE WHEN {fixed} = '' THEN '/' ELSE {fixed} END)"
+    joined = f"(CASE WHEN {path} = '' THEN {root} || {rest} ELSE {root} || {fixed} || {rest} END)"
+    scheme = f"regexp_extract({root}, '^([A-Za-z][A-Za-z0-9+.\\-]*:)', 1)"
+    return (
+        f"(CASE WHEN {h} IS NULL THEN NULL WHEN regexp_matches({h}, '{SCHEME}') THEN {h} "
+        f"WHEN starts_with({h}, '//') THEN {scheme} || {h} ELSE {joined} END)"
+    )

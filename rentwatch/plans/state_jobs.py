@@ -195,3 +195,15 @@ SELECT broker_id, broker_name, hyperlink, false AS created FROM broker_registry
 UNION ALL
 SELECT {q.stable_id('source')}, source, url, true FROM site_sources
 WHERE enabled AND url IS NOT NULL AND source NOT IN (SELECT broker_name FROM broker_registry)"""
+
+INSERTED_LISTINGS_SQL = f"""
+WITH {q.day_ctes()}
+SELECT {q.stable_id('c.broker_id', 'c.address_key', 'c.link_key', 'c.price_key')} AS listing_id, c.broker_id,
+    {q.clean('c.address')} AS address,
+    {q.resolve_link('c.link', q.site_root('s.url'))} AS link,
+    {q.city('c.city', "coalesce(" + q.layout('s.site_type') + ", 'other')")} AS city,
+    c.price,
+    {q.area('c.area_text', "coalesce(" + q.layout('s.site_type') + ", 'other')")} AS area,
+    {q.FIRST_RUN_DATE} AS first_seen, {q.FIRST_RUN_DATE} AS last_seen
+FROM classified c LEFT JOIN site_sources s ON c.source = s.source
+WHERE c.status = 'new'"""

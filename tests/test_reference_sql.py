@@ -20,6 +20,11 @@ PAIRS = [
     (cj.card_areas, cj.CARD_AREAS_SQL),
     (cj.card_qualified_addresses, cj.CARD_QUALIFIED_ADDRESSES_SQL),
     (cj.card_keys, cj.CARD_KEYS_SQL),
+    (cj.card_links, cj.CARD_LINKS_SQL),
+    (cj.card_synthesized_links, cj.CARD_SYNTHESIZED_LINKS_SQL),
+    (pj.preview_listings, pj.PREVIEW_LISTINGS_SQL),
+    (sj.inserted_listings, sj.INSERTED_LISTINGS_SQL),
+    (rj.new_by_broker, rj.NEW_BY_BROKER_SQL),
     (cj.card_price_shown, cj.CARD_PRICE_SHOWN_SQL),
     (cj.run_local_times, cj.RUN_LOCAL_TIMES_SQL),
     (cj.card_display, cj.CARD_DISPLAY_SQL),
