@@ -18,9 +18,6 @@ from rentwatch.functions.layouts import PAGE_SUFFIX, SINGLE_PAGE, layout_of, loc
 from rentwatch.functions.links import resolve_link, site_root
 from rentwatch.functions.text import WS_CLASS, run_date
 
-ERRORS_SCHEMA = "run_ts TIMESTAMP, source STRING, url STRING, stage STRING, message STRING"
-
-
 def _lit_date(d) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
 

@@ -22,9 +22,6 @@ from rentwatch.functions.text import (
 )
 from rentwatch.operators.state import _lit_date
 
-LISTING_STRUCT = "struct<address:string,city:string,area:string,price:string,link:string>"
-
-
 def digest_fields(new_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Display fields of new sightings: cleaned text with 'N/A', price text, absolute link or '#'."""
     src = sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))

@@ -27,8 +27,3 @@ class Tables:
 def first_run_date(cards: DataFrame) -> dt.date:
     """Earliest Amsterdam run date in a card or capture table (one scalar)."""
     return cards.agg(F.min(run_date("run_ts"))).first()[0]
-
-
-def last_run_date(cards: DataFrame) -> dt.date:
-    """Latest Amsterdam run date in a card or capture table (one scalar)."""
-    return cards.agg(F.max(run_date("run_ts"))).first()[0]

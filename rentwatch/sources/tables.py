@@ -28,11 +28,6 @@ SCHEMAS = {
     ),
 }
 
-LISTINGS_SCHEMA = (
-    "listing_id BIGINT, broker_id BIGINT, address STRING, link STRING, city STRING, "
-    "price BIGINT, area STRING, first_seen DATE, last_seen DATE"
-)
-
 
 def table_path(base: str, name: str) -> str:
     """Location of a table under a data folder ('<base>/<name>.parquet')."""

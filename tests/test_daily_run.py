@@ -43,3 +43,41 @@ def test_ingest_partitions_by_run_date(spark, data_root, tmp_path):
     assert quarantine.where("reason IS NULL").count() == 0
     total = Tables(spark, base).captures.count()
     assert pages.count() + quarantine.count() <= total
+
+
+def test_write_paths(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rentwatch.operators import state as st
+    from rentwatch.plans import report_jobs, state_jobs
+
+    base = folder(data_root, "odd")
+    t = Tables(spark, base)
+    out = str(tmp_path / "w")
+    first, _ = run_date_range(t.raw_cards)
+
+    daily_run.write_expired(t.stored_property, first, 7, out)
+    kept = spark.read.parquet(f"{out}/kept/as_of={first.isoformat()}").count()
+    removed = spark.read.parquet(f"{out}/removed/as_of={first.isoformat()}")
+    assert kept + removed.count() == t.stored_property.count()
+    assert removed.where("status <> 'removed'").count() == 0
+
+    upgraded = state_jobs.upgraded_listings(spark, base, first)
+    st.write_once(upgraded, f"{out}/listings")
+    with pytest.raises(Exception):
+        st.write_once(upgraded, f"{out}/listings")
+    assert state_jobs.upgraded_listings(spark, base, first).count() == spark.read.parquet(f"{out}/listings").count()
+
+    inserted = state_jobs.inserted_listings(spark, base, first)
+    n = inserted.count()
+    daily_run.append_listings(inserted, f"{out}/inserted")
+    assert spark.read.parquet(f"{out}/inserted").count() == n
+    # the state after the day holds the inserted keys, so inserting again adds nothing
+    nxt = st.next_state(st.state_merge(t.stored_property, state_jobs.day_sightings(t, first), t.site_sources, first))
+    assert st.listing_insert(nxt, state_jobs.day_sightings(t, first), t.site_sources, first).count() == 0
+
+    msg = report_jobs.digest_outbox(spark, base, first)
+    report_jobs.write_outbox(msg, out)
+    assert spark.read.parquet(f"{out}/outbox").count() == msg.count() <= 1
