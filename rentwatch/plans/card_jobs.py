@@ -210,10 +210,13 @@ def duplicates_across_brokers(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.lower(clean_text("city")), F.lit("")).alias("city_key"),
         "source",
     ).where(F.col("address_key") != "")
-    per_source = df.distinct()
+    # One aggregation: the set of sources per home is built map-side first,
+    # and it is bounded by the number of sources however many cards repeat.
+    sources = F.array_sort(F.collect_set("source"))
     return (
-        per_source.groupBy("run_date", "address_key", "city_key")
-        .agg(F.count(F.lit(1)).alias("n_sources"), F.array_sort(F.collect_list("source")).alias("sources"))
+        df.groupBy("run_date", "address_key", "city_key")
+        .agg(sources.alias("sources"))
+        .select("run_date", "address_key", "city_key", F.size("sources").cast("bigint").alias("n_sources"), "sources")
         .where(F.col("n_sources") >= 2)
     )
 
