@@ -89,12 +89,23 @@ def _arrow_schema(ddl: str):
     return to_arrow_schema(_parse_datatype_string(ddl))
 
 
+# Pages per slice handed to Python objects at a time: rows are whole pages,
+# so this bounds the task's memory whatever Arrow batch size the session uses.
+PAGES_PER_SLICE = 64
+
+
+def _slices(batches):
+    for batch in batches:
+        for off in range(0, batch.num_rows, PAGES_PER_SLICE):
+            yield batch.slice(off, PAGES_PER_SLICE)
+
+
 def _cards_from_batches(batches, schema, specs):
     import pyarrow as pa
 
     from rentwatch.operators import html_dom
 
-    for batch in batches:
+    for batch in _slices(batches):
         rows = []
         for r in batch.to_pylist():
             base = {k: r[k] for k in PAGE_COLS}
@@ -231,7 +242,7 @@ def _details_from_batches(batches, schema, specs):
 
     from rentwatch.operators import html_dom, sitespecs
 
-    for batch in batches:
+    for batch in _slices(batches):
         rows = []
         for r in batch.to_pylist():
             base = {k: r[k] for k in ("run_ts", "source", "url", "layout", "root", "status", "page_id", "ok")}
