@@ -77,7 +77,7 @@ def sighting_rows(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _replay(table, first_day: int, last_day: int, days: int):
+def _replay(table, first_day: int, last_day: int, days: int, with_state: bool = False):
     """Replay one (broker, address group) over the days; returns its events.
 
     Rows are ``[listing_id, address, key, last_seen]``. On a sighting day D,
@@ -85,7 +85,9 @@ def _replay(table, first_day: int, last_day: int, days: int):
     never before ``first_day``); keys already held are existing and refresh
     every row sharing a matched row's exact address; other keys are
     inserted; rows with last_seen before D - days are removed. After the
-    last sighting day, rows due by ``last_day`` are removed.
+    last sighting day, rows due by ``last_day`` are removed. ``with_state``
+    also emits the rows still held at the end (status 'held', with their
+    last_seen day).
     """
     import pyarrow as pa
 
@@ -102,14 +104,15 @@ def _replay(table, first_day: int, last_day: int, days: int):
             state.append([lid, addr, key, day])
         else:
             by_day.setdefault(day, {}).setdefault(key, (lid, addr, pk))
-    out_day, out_status, out_addr, out_price, out_id = [], [], [], [], []
+    out_day, out_status, out_addr, out_price, out_id, out_seen = [], [], [], [], [], []
 
-    def emit(d, status, lid, addr, pk):
+    def emit(d, status, lid, addr, pk, seen=None):
         out_day.append(d)
         out_status.append(status)
         out_addr.append(addr)
         out_price.append(pk)
         out_id.append(lid)
+        out_seen.append(seen)
 
     def due(row):
         return None if row[3] is None else max(row[3] + days + 1, first_day)
@@ -147,6 +150,8 @@ def _replay(table, first_day: int, last_day: int, days: int):
         e = due(row)
         if e is not None and e <= last_day:
             emit(e, "removed", row[0], row[1], row[2][2])
+        elif with_state:
+            emit(None, "held", row[0], row[1], row[2][2], row[3])
     n = len(out_day)
     return pa.table(
         {
@@ -157,18 +162,25 @@ def _replay(table, first_day: int, last_day: int, days: int):
             "price_key": pa.array(out_price, pa.string()),
             "listing_id": pa.array(out_id, pa.int64()),
             "group_key": pa.array([group] * n, pa.string()),
+            "last_seen_day": pa.array(out_seen, pa.int32()),
         }
     )
 
 
 REPLAY_SCHEMA = (
     "event_day INT, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT, "
-    "group_key STRING"
+    "group_key STRING, last_seen_day INT"
 )
 
 
 def replay_groups(
-    sightings: DataFrame, stored: DataFrame, first_day, last_day=None, days: int = 7, groups: DataFrame | None = None
+    sightings: DataFrame,
+    stored: DataFrame,
+    first_day,
+    last_day=None,
+    days: int = 7,
+    groups: DataFrame | None = None,
+    with_state: bool = False,
 ) -> DataFrame:
     """Events of every (broker, address group), or only of ``groups``, with their group key.
 
@@ -184,15 +196,26 @@ def replay_groups(
         rows = rows.join(g, cond, "left_semi")
 
     def replay(table):
-        return _replay(table, f, l, days)
+        return _replay(table, f, l, days, with_state)
 
     out = rows.groupBy("broker_id", "group_key").applyInArrow(replay, REPLAY_SCHEMA)
+    if with_state:
+        return out
     return out.select(
         F.date_from_unix_date("event_day").alias("event_date"),
         "status", "broker_id", "address", "price_key", "listing_id", "group_key",
     )
 
 
+def final_state(sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7) -> DataFrame:
+    """The listings held after ``last_day``: every row not removed, with its last_seen."""
+    out = replay_groups(sightings, stored, first_day, last_day, days, with_state=True)
+    return out.where(F.col("status") == "held").select(
+        "listing_id", "broker_id", "address", "price_key",
+        F.date_from_unix_date("last_seen_day").alias("last_seen"),
+    )
+
+
 def listing_events(
     sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7
 ) -> DataFrame:

@@ -57,3 +57,11 @@ def daily_new_counts(spark: SparkSession, base: str) -> DataFrame:
 def relisted_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listings reported new again after they had been removed, with the gap in days."""
     return ev.relisted_listings(listing_events(spark, base))
+
+
+def listing_state(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The listings held after the last day of the card history, with their last sighting day."""
+    t = Tables(spark, base)
+    first, last = run_date_range(t.raw_cards)
+    sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, None)
+    return ev.final_state(sightings, t.stored_property, first, last, days)

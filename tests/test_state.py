@@ -15,7 +15,7 @@ from rentwatch.operators import events as ev
 from rentwatch.operators import state as st
 from rentwatch.plans import state_jobs as sj
 from rentwatch.plans.common import Tables
-from rentwatch.plans.event_jobs import events_from_cards, run_date_range
+from rentwatch.plans.event_jobs import events_from_cards, listing_state, run_date_range
 from rentwatch.sources.tables import SCHEMAS
 from tests.conftest import bag, folder
 
@@ -145,15 +145,17 @@ def daily_brute_force(spark, base, tmp):
                    for r in changes.where("status IN ('new', 'removed')").collect()]
         state = st.next_state(changes)
         day += dt.timedelta(days=1)
-    return events
+    held = [(r["property_id"], r["broker_id"], r["adres"], r["price_key"], r["last_seen"]) for r in state.collect()]
+    return events, held
 
 
 def test_event_replay_equals_daily_merge(spark, data_root, tmp_path):
     base = folder(data_root, "sf0.001")
     t = Tables(spark, base)
     fast = events_from_cards(t.raw_cards, t.broker_registry, t.site_sources, t.stored_property).collect()
-    slow = daily_brute_force(spark, base, str(tmp_path))
+    slow, held = daily_brute_force(spark, base, str(tmp_path))
     assert bag(fast) == bag(slow)
+    assert bag(listing_state(spark, base).collect()) == bag(held)
     assert any(r[1] == "new" for r in slow) and any(r[1] == "removed" for r in slow)
 
 
