@@ -328,3 +328,39 @@ def finish_details(raw: DataFrame) -> DataFrame:
 def extract_details(captures: DataFrame, sources: DataFrame, layouts=None, custom=None) -> DataFrame:
     """One record per captured detail page; a failed page gives an all-missing record with its link."""
     return finish_details(raw_details(captures, sources, layouts, custom))
+
+
+# ------------------------------------------------------------------ SQL surface
+
+RAW_FIELDS_DDL = (
+    "ordinal int, address string, link string, city string, price string, area string, badge string, "
+    "card_ref string, slug_city string, keep boolean"
+)
+
+
+def register_sql_functions(spark, custom=None, name: str = "site_cards") -> None:
+    """Register ``site_cards(layout, html)``, a table function for SQL.
+
+    It returns the raw card fields the layout's spec finds in a page, for
+    use as ``SELECT ... FROM pages p, LATERAL site_cards(p.layout, p.html)``;
+    ``custom`` adds user specs by type name, as in ``extract_cards``.
+    """
+    from pyspark.sql.functions import udtf
+
+    from rentwatch.operators import sitespecs
+
+    specs = _list_specs(custom)
+    fields = sitespecs.CARD_FIELDS
+
+    @udtf(returnType=RAW_FIELDS_DDL, useArrow=True)
+    class SiteCards:
+        def eval(self, layout, html):
+            from rentwatch.operators import html_dom
+
+            spec = specs.get(layout)
+            if spec is None or html is None:
+                return
+            for card in spec(html_dom.parse(html)):
+                yield tuple(card.get(k) for k in fields)
+
+    spark.udtf.register(name, SiteCards)

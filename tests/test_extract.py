@@ -192,3 +192,19 @@ def test_dom_tolerates_broken_markup():
     doc = parse("<div class='a'><p>een<b>twee</p><script>var s='</p>';</script><!-- x --><p>drie &amp; vier")
     assert [text_of(p, "b") for p in select(doc, "p")][:1] == ["twee"]
     assert text_of(doc, "div.a") == "eentweedrie & vier"
+
+
+def test_sql_table_function_matches_job(spark):
+    ex.register_sql_functions(spark, custom=CUSTOM_SITES)
+    pages = spark.createDataFrame([(lay, html) for lay, html in PAGES.items()] + [("huurzone", PAGES["vastgoednederland"])],
+                                  "layout string, html string")
+    pages.createOrReplaceTempView("test_pages")
+    got = spark.sql(
+        "SELECT p.layout, c.ordinal, c.address, c.link, c.keep FROM test_pages p, LATERAL site_cards(p.layout, p.html) c"
+    ).collect()
+    by_layout = {}
+    for r in got:
+        by_layout.setdefault(r["layout"], []).append((r["ordinal"], r["address"], r["link"], r["keep"]))
+    assert [a for _, a, _, k in sorted(by_layout["vdbunt"]) if k] == ["Kade 1", "Laan 2", "Afgekapt 4"]
+    assert [a for _, a, _, _ in by_layout["huurzone"]] == ["Weg 302"]
+    assert "unknown" not in by_layout
