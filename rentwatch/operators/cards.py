@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.functions.layouts import with_layout
 from rentwatch.functions.text import clean_text, key_text, parse_price, strip_ws
+from rentwatch.sources.tables import broadcast_if_small
 
 CARD_ID = ["run_ts", "source", "page_num", "position"]
 
@@ -177,6 +178,7 @@ def broker_lookup(cards: DataFrame, brokers: DataFrame) -> DataFrame:
     dropped. The registry is reduced to one row per name before the join.
     """
     reg = brokers.groupBy("broker_name").agg(F.min("broker_id").alias("broker_id"))
+    reg = broadcast_if_small(reg)
     return cards.join(reg, cards["source"] == reg["broker_name"], "inner")
 
 

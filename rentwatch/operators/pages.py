@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rentwatch.functions.layouts import PAGE_SUFFIX, SINGLE_PAGE, layout_of, location_of, trimmed_layout
 from rentwatch.functions.links import resolve_link, site_root
 from rentwatch.functions.text import WS_CLASS, run_date
+from rentwatch.sources.tables import broadcast_if_small
 
 def _lit_date(d) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
@@ -129,7 +130,7 @@ def capture_problem(sources_known: Column) -> Column:
 def captures_checked(captures: DataFrame, sources: DataFrame) -> DataFrame:
     """Every capture with a ``reason`` column, NULL for valid rows."""
     names = sources.select("source").distinct().withColumn("_known", F.lit(True))
-    df = captures.join(names, "source", "left")
+    df = captures.join(broadcast_if_small(names), "source", "left")
     return df.withColumn("reason", capture_problem(F.coalesce("_known", F.lit(False)))).drop("_known")
 
 
@@ -251,7 +252,7 @@ def preview_listings(cards: DataFrame, captures: DataFrame, sources: DataFrame,
         .where(F.col("_r") <= n)
     )
     roots = sources.select("source", site_root("url").alias("root"))
-    top = top.join(roots, "source", "left").withColumn("link_abs", resolve_link(F.col("link"), F.col("root")))
+    top = top.join(broadcast_if_small(roots), "source", "left").withColumn("link_abs", resolve_link(F.col("link"), F.col("root")))
     return top.join(latest_detail_status(captures), top["link_abs"] == F.col("url"), "left").select(
         "run_ts", "source", "page_num", "position", "address", "link_abs", "detail_status"
     )

@@ -21,11 +21,12 @@ from rentwatch.functions.text import (
     parse_city,
 )
 from rentwatch.operators.state import _lit_date
+from rentwatch.sources.tables import broadcast_if_small
 
 def digest_fields(new_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Display fields of new sightings: cleaned text with 'N/A', price text, absolute link or '#'."""
     src = sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))
-    df = new_rows.join(src, "source", "left")
+    df = new_rows.join(broadcast_if_small(src), "source", "left")
     lay = F.coalesce("layout", F.lit("other"))
     return df.withColumns(
         {

@@ -38,6 +38,7 @@ from rentwatch.operators.cards import (
     with_listing_key,
     _first_per,
 )
+from rentwatch.sources.tables import broadcast_if_small
 
 KEY = ["address_key", "link_key", "price_key"]
 CARD_FIELDS = ["address", "link", "city", "price_text", "area_text"]
@@ -293,7 +294,7 @@ def refresh_last_seen(state: DataFrame, sightings: DataFrame, as_of) -> DataFram
 
 def _new_rows(rows: DataFrame, sources: DataFrame, as_of) -> DataFrame:
     src = sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))
-    new = rows.join(src, "source", "left")
+    new = rows.join(broadcast_if_small(src), "source", "left")
     d = _lit_date(as_of)
     lay = F.coalesce("layout", F.lit("other"))
     area = normalize_area("area_text", lay) if "area_text" in rows.columns else F.col("area")

@@ -21,6 +21,7 @@ from rentwatch.operators import reports as rp
 from rentwatch.operators.html_dom import Node, select, select_one, text_of
 from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables
+from rentwatch.sources.tables import broadcast_if_small
 
 CARD_OUT = ["run_ts", "source", "page_num", "position", "address", "link", "city", "price", "area"]
 
@@ -265,7 +266,7 @@ def detail_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     src = t.site_sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))
-    cards = t.raw_cards.join(src, "source", "left").withColumn("layout", F.coalesce("layout", F.lit("other")))
+    cards = t.raw_cards.join(broadcast_if_small(src), "source", "left").withColumn("layout", F.coalesce("layout", F.lit("other")))
     cards = cards.select(
         "run_ts", "source", "page_num", "position", "address",
         resolve_link(F.col("link"), F.col("root")).alias("link_abs"),

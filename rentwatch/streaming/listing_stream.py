@@ -35,6 +35,7 @@ from rentwatch.functions.text import run_date
 from rentwatch.operators import events as ev
 from rentwatch.operators import extract as ex
 from rentwatch.operators import state as st
+from rentwatch.sources.tables import broadcast_if_small
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -62,7 +63,7 @@ def current_sightings(spark: SparkSession, out_dir: str, below: int | None = Non
         days = days.where(F.col("batch_id") < below)
     latest = days.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
     s = spark.read.parquet(f"{out_dir}/sightings")
-    return s.join(F.broadcast(latest), ["run_date", "batch_id"]).drop("batch_id")
+    return s.join(broadcast_if_small(latest), ["run_date", "batch_id"]).drop("batch_id")
 
 
 def process_cards(
