@@ -2,10 +2,11 @@
 
 A card is one listing as a list page shows it (the ``raw_cards`` shape, or
 the output of HTML extraction). Every operator is a DataFrame -> DataFrame
-function. Order-dependent steps ("keep the first card") are written as
-``min(struct(...))`` aggregations rather than windows, so Spark combines
-them map-side before the shuffle and a hot address never lands whole in
-one task.
+function. Order-dependent steps ("keep the first card") are either
+``min(struct(...))`` aggregations, which Spark combines map-side before the
+shuffle so a hot address never lands whole in one task, or windows inside a
+partitioning whose groups are bounded (one run holds at most ``max_pages``
+pages).
 """
 
 from __future__ import annotations

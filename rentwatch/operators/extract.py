@@ -5,7 +5,9 @@ spec inside ``mapInArrow`` (the only place Python touches page rows); the
 specs return raw strings, and every cleaning rule runs afterwards as a
 native Spark expression chosen by layout. Filters on captures are applied
 before the Python step so Parquet pushdown and pruning still apply, and
-only the columns the specs need cross into Python.
+only the columns the specs need cross into Python. Pages are parsed in the
+partitions they are read in; repeated deliveries are dropped afterwards on
+the small card rows, so the markup itself is never shuffled.
 """
 
 from __future__ import annotations

@@ -9,6 +9,11 @@ Keys: a sighting is identified within its broker by (address_key,
 link_key, price_key). Stored rows carry the same three key columns, taken
 from their stored text (legacy rows) or from the sighting that inserted
 them (rows this engine wrote), so a listing seen again matches its row.
+
+Partitioning: a day's sightings and the state are both hash-partitioned by
+(broker_id, address group); classification, refresh, insert and expiry are
+windows inside that one partitioning (``day_rows``), so a day's merge costs
+one shuffle of each side and no join.
 """
 
 from __future__ import annotations
