@@ -59,11 +59,17 @@ def state_rows(stored: DataFrame) -> DataFrame:
         "link_key",
         "price_key",
         F.unix_date("last_seen").alias("day"),
+        F.lit(None).cast("string").alias("payload"),
     ).repartition("broker_id", "group_key")
 
 
-def sighting_rows(sightings: DataFrame) -> DataFrame:
-    """Prepared sightings of all days as replay input (kind 's'); keeps their partitioning."""
+def sighting_rows(sightings: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Prepared sightings of all days as replay input (kind 's'); keeps their partitioning.
+
+    ``payload`` names sighting columns carried through the replay (as JSON)
+    onto the sighting's 'new' event.
+    """
+    carried = F.to_json(F.struct(*payload)) if payload else F.lit(None).cast("string")
     return sightings.select(
         "broker_id",
         "group_key",
@@ -74,6 +80,7 @@ def sighting_rows(sightings: DataFrame) -> DataFrame:
         "link_key",
         "price_key",
         F.unix_date("run_date").alias("day"),
+        carried.alias("payload"),
     )
 
 
@@ -95,24 +102,25 @@ def _replay(table, first_day: int, last_day: int, days: int, with_state: bool =
     broker = cols["broker_id"][0] if cols["broker_id"] else None
     group = cols["group_key"][0] if cols["group_key"] else None
     state, by_day = [], {}
-    for kind, lid, addr, ak, lk, pk, day in zip(
+    for kind, lid, addr, ak, lk, pk, day, carried in zip(
         cols["kind"], cols["listing_id"], cols["address"], cols["address_key"],
-        cols["link_key"], cols["price_key"], cols["day"],
+        cols["link_key"], cols["price_key"], cols["day"], cols["payload"],
     ):
         key = (ak, lk, pk)
         if kind == "r":
             state.append([lid, addr, key, day])
         else:
-            by_day.setdefault(day, {}).setdefault(key, (lid, addr, pk))
-    out_day, out_status, out_addr, out_price, out_id, out_seen = [], [], [], [], [], []
+            by_day.setdefault(day, {}).setdefault(key, (lid, addr, pk, carried))
+    out_day, out_status, out_addr, out_price, out_id, out_seen, out_payload = [], [], [], [], [], [], []
 
-    def emit(d, status, lid, addr, pk, seen=None):
+    def emit(d, status, lid, addr, pk, seen=None, carried=None):
         out_day.append(d)
         out_status.append(status)
         out_addr.append(addr)
         out_price.append(pk)
         out_id.append(lid)
         out_seen.append(seen)
+        out_payload.append(carried)
 
     def due(row):
         return None if row[3] is None else max(row[3] + days + 1, first_day)
@@ -135,10 +143,10 @@ def _replay(table, first_day: int, last_day: int, days: int, with_state: bool =
         for row in state:
             if row[1] is not None and row[1] in addrs:
                 row[3] = d
-        for key, (lid, addr, pk) in seen.items():
+        for key, (lid, addr, pk, carried) in seen.items():
             if key not in held:
                 state.append([lid, addr, key, d])
-                emit(d, "new", lid, addr, pk)
+                emit(d, "new", lid, addr, pk, carried=carried)
         kept = []
         for row in state:
             if row[3] is not None and row[3] < d - days:
@@ -163,13 +171,14 @@ def _replay(table, first_day: int, last_day: int, days: int, with_state: bool =
             "listing_id": pa.array(out_id, pa.int64()),
             "group_key": pa.array([group] * n, pa.string()),
             "last_seen_day": pa.array(out_seen, pa.int32()),
+            "payload": pa.array(out_payload, pa.string()),
         }
     )
 
 
 REPLAY_SCHEMA = (
     "event_day INT, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT, "
-    "group_key STRING, last_seen_day INT"
+    "group_key STRING, last_seen_day INT, payload STRING"
 )
 
 
@@ -181,6 +190,7 @@ def replay_groups(
     days: int = 7,
     groups: DataFrame | None = None,
     with_state: bool = False,
+    payload: list[str] | None = None,
 ) -> DataFrame:
     """Events of every (broker, address group), or only of ``groups``, with their group key.
 
@@ -189,7 +199,7 @@ def replay_groups(
     """
     f = _ordinal(first_day)
     l = _ordinal(last_day) if last_day is not None else 1 << 30
-    rows = state_rows(stored).unionByName(sighting_rows(sightings))
+    rows = state_rows(stored).unionByName(sighting_rows(sightings, payload))
     if groups is not None:
         g = groups.select(F.col("broker_id").alias("_b"), F.col("group_key").alias("_g"))
         cond = [rows["broker_id"].eqNullSafe(g["_b"]), rows["group_key"] == g["_g"]]
@@ -199,7 +209,7 @@ def replay_groups(
         return _replay(table, f, l, days, with_state)
 
     out = rows.groupBy("broker_id", "group_key").applyInArrow(replay, REPLAY_SCHEMA)
-    if with_state:
+    if with_state or payload:
         return out
     return out.select(
         F.date_from_unix_date("event_day").alias("event_date"),

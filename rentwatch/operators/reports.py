@@ -39,11 +39,12 @@ def digest_fields(new_rows: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def group_by_broker(classified: DataFrame, brokers: DataFrame, sources: DataFrame) -> DataFrame:
+def group_by_broker(classified: DataFrame, brokers: DataFrame, sources: DataFrame, by=()) -> DataFrame:
     """A day's new listings per broker in arrival order, with a count per broker.
 
     The list is one digest section; its size is that broker's new listings
     of one day. Partial aggregation collects per task before the shuffle.
+    ``by`` adds grouping columns in front (such as the event date).
     """
     names = brokers.groupBy("broker_id").agg(F.min("broker_name").alias("broker_name"))
     new = digest_fields(classified.where(F.col("status") == "new"), sources)
@@ -55,7 +56,7 @@ def group_by_broker(classified: DataFrame, brokers: DataFrame, sources: DataFram
         F.col("shown_price").alias("price"),
         F.col("shown_link").alias("link"),
     )
-    grouped = new.groupBy("broker_id").agg(
+    grouped = new.groupBy(*by, "broker_id").agg(
         F.count(F.lit(1)).alias("n_new"), F.array_sort(F.collect_list(item)).alias("_items")
     )
     listings = F.transform(
@@ -65,8 +66,8 @@ def group_by_broker(classified: DataFrame, brokers: DataFrame, sources: DataFram
             x["price"].alias("price"), x["link"].alias("link"),
         ),
     )
-    return grouped.join(names, "broker_id", "left").select(
-        "broker_id", "broker_name", "n_new", listings.alias("listings")
+    return grouped.join(broadcast_if_small(names), "broker_id", "left").select(
+        *by, "broker_id", "broker_name", "n_new", listings.alias("listings")
     )
 
 
@@ -131,7 +132,8 @@ def broker_section(groups: DataFrame) -> DataFrame:
         F.array_join(F.transform("listings", row), ""),
         F.lit("</table>"),
     )
-    return groups.select("broker_id", name.alias("broker_name"), "n_new", section.alias("section"))
+    keep = [c for c in groups.columns if c not in ("broker_id", "broker_name", "n_new", "listings")]
+    return groups.select(*keep, "broker_id", name.alias("broker_name"), "n_new", section.alias("section"))
 
 
 def digest_message(groups: DataFrame, as_of, run_ts=None, recipients=None) -> DataFrame:
@@ -161,6 +163,26 @@ def digest_message(groups: DataFrame, as_of, run_ts=None, recipients=None) -> Da
     )
 
 
+def daily_digest_messages(groups: DataFrame) -> DataFrame:
+    """One digest message per event date from per-(date, broker) groups, brokers by name."""
+    sections = broker_section(groups)
+    msg = sections.groupBy("event_date").agg(
+        F.sum("n_new").alias("n_new"),
+        F.count(F.lit(1)).alias("n_brokers"),
+        F.array_sort(F.collect_list(F.struct("broker_name", "broker_id", "section"))).alias("_s"),
+    )
+    subject = F.concat(
+        F.col("n_new").cast("string"), F.lit(" nieuwe huurwoningen - "), F.date_format("event_date", "dd-MM-yyyy")
+    )
+    body = F.concat(
+        F.lit("<html><body><p>"), F.col("n_new").cast("string"), F.lit(" nieuwe woningen bij "),
+        F.col("n_brokers").cast("string"), F.lit(" makelaars.</p>"),
+        F.array_join(F.transform("_s", lambda x: x["section"]), ""),
+        F.lit("</body></html>"),
+    )
+    return msg.select("event_date", subject.alias("subject"), body.alias("body_html"), "n_new", "n_brokers")
+
+
 def error_messages(errors: DataFrame) -> DataFrame:
     """One outbox row per run listing its errors in order, with a dated subject."""
     line = F.concat_ws(" | ", F.coalesce("stage", F.lit("")), F.coalesce("source", F.lit("")),

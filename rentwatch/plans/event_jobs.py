@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.functions.text import run_date
 from rentwatch.operators import events as ev
+from rentwatch.operators import reports as rp
 from rentwatch.operators import state as st
 from rentwatch.plans.common import Tables
 
@@ -65,3 +66,26 @@ def listing_state(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> D
     first, last = run_date_range(t.raw_cards)
     sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, None)
     return ev.final_state(sightings, t.stored_property, first, last, days)
+
+
+DIGEST_FIELDS = ["source", "run_ts", "page_num", "position", "address", "link", "city", "area_text", "price"]
+
+
+def daily_digests(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """One digest message per day of the card history, listing that day's new listings per broker.
+
+    The card fields a digest shows travel through the replay with each new
+    listing, so the cards are read and paged once.
+    """
+    t = Tables(spark, base)
+    first, last = run_date_range(t.raw_cards)
+    sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, None)
+    types = {f.name: f.dataType.simpleString() for f in sightings.schema.fields}
+    schema = ", ".join(f"{c} {types[c]}" for c in DIGEST_FIELDS)
+    out = ev.replay_groups(sightings, t.stored_property, first, last, days, payload=DIGEST_FIELDS)
+    new = out.where(F.col("status") == "new").select(
+        F.date_from_unix_date("event_day").alias("event_date"), "broker_id",
+        F.from_json("payload", schema).alias("_p"),
+    ).select("event_date", "broker_id", "_p.*", F.lit("new").alias("status"))
+    groups = rp.group_by_broker(new, t.broker_registry, t.site_sources, by=["event_date"])
+    return rp.daily_digest_messages(groups)
