@@ -3,6 +3,7 @@
 Parquet has no UPDATE or DELETE, so every run writes new tables:
 
 ``<out>/registry/as_of=D``   broker registry with the day's new brokers
+``<out>/sightings/as_of=D``  the day's prepared sightings, read by every later step
 ``<out>/errors/as_of=D``     new sources without a URL, unknown site types
 ``<out>/state/as_of=D``      the next state; never the folder being read
 ``<out>/changes/run_date=D`` the change feed (new, refreshed, unchanged, removed)
@@ -71,7 +72,13 @@ def run_day(
     errors.write.mode("overwrite").parquet(f"{out_dir}/errors/{tag}")
 
     state = load_state(spark, base, out_dir, d)
-    sightings = st.prepared_sightings(t.raw_cards, registry, t.site_sources, d, max_pages, max_price)
+    # The day's sightings feed the merge, the digest and the summary: write
+    # them once and read them back, so the cards are read and paged once.
+    prepared = f"{out_dir}/sightings/{tag}"
+    st.prepared_sightings(t.raw_cards, registry, t.site_sources, d, max_pages, max_price).write.mode(
+        "overwrite"
+    ).parquet(prepared)
+    sightings = spark.read.parquet(prepared)
     classified = st.classify_listings(sightings, state)
     changes = st.state_merge(state, sightings, t.site_sources, d, days)
     feed = f"{out_dir}/changes/run_date={d.isoformat()}"

@@ -67,3 +67,28 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_broadcast_only_within_bound(spark, data_root):
+    from rentwatch.plans.common import Tables
+    from rentwatch.sources.tables import broadcast_if_small
+
+    t = Tables(spark, folder(data_root, "sf0.001"))
+    small = t.raw_cards.join(broadcast_if_small(t.site_sources), "source")
+    assert "BroadcastHashJoin" in plan_text(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = t.raw_cards.join(broadcast_if_small(t.site_sources, max_bytes=0), "source")
+        assert "BroadcastHashJoin" not in plan_text(big)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_small_inputs(spark):
+    from rentwatch.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one, "id").rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, cores + 3)
+    assert spread(many, "id").rdd.getNumPartitions() == cores + 3
