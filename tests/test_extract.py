@@ -208,3 +208,17 @@ def test_sql_table_function_matches_job(spark):
     assert [a for _, a, _, k in sorted(by_layout["vdbunt"]) if k] == ["Kade 1", "Laan 2", "Afgekapt 4"]
     assert [a for _, a, _, _ in by_layout["huurzone"]] == ["Weg 302"]
     assert "unknown" not in by_layout
+
+
+def test_union_is_the_bag_of_the_eight_layouts(spark, data_root):
+    from rentwatch.plans import page_jobs
+    from tests.conftest import bag, folder
+
+    base = folder(data_root, "sf0.01")
+    union = page_jobs.union_sources(spark, base)
+    total = 0
+    for layout in ["vdbunt", "pararius", "zonnenberg", "ditters", "interhouse", "vastgoednederland", "vbt", "nederwoon"]:
+        part = getattr(page_jobs, f"extract_{layout}")(spark, base).collect()
+        assert bag(part) == bag(union.where(f"layout = '{layout}'").drop("layout").collect())
+        total += len(part)
+    assert union.count() == total > 0
