@@ -172,3 +172,23 @@ def test_relisted_and_counts(spark):
     counts = {(r["event_date"], r["broker_id"]): (r["n_new"], r["n_removed"]) for r in ev.daily_new_counts(events).collect()}
     assert counts == {(D(2024, 3, 1), 1): (1, 0), (D(2024, 3, 9), 1): (0, 1), (D(2024, 3, 12), 1): (1, 0),
                       (D(2024, 3, 12), None): (1, 0)}
+
+
+def test_duplicates_across_brokers(spark, tmp_path):
+    from rentwatch.plans import card_jobs
+
+    day = dt.datetime(2024, 3, 4, 10, 0)
+    rows = [
+        (day, "Bron B", 1, 1, "Kade 1", None, "Stad", None, None, None, None, None),
+        (day, "Bron A", 1, 1, " kade  1", None, "STAD", None, None, None, None, None),
+        (day, "Bron A", 1, 2, "Kade 1", None, "stad", None, None, None, None, None),
+        (day + dt.timedelta(days=1), "Bron C", 1, 1, "Kade 1", None, "Stad", None, None, None, None, None),
+        (day, "Bron C", 1, 1, "", None, "Stad", None, None, None, None, None),
+        (day, "Bron D", 1, 1, "", None, "Stad", None, None, None, None, None),
+    ]
+    base = str(tmp_path / "d")
+    spark.createDataFrame(rows, SCHEMAS["raw_cards"]).write.parquet(f"{base}/raw_cards.parquet")
+    got = card_jobs.duplicates_across_brokers(spark, base).collect()
+    # ' kade  1' keeps its inner double space, so it is a different home than 'kade 1'
+    assert [(r["address_key"], r["city_key"], r["n_sources"], r["sources"]) for r in got] == [
+        ("kade 1", "stad", 2, ["Bron A", "Bron B"])]
