@@ -179,3 +179,27 @@ def test_cleaning_plan_has_no_python(spark):
     out = df.select(T.parse_price("p"), T.clean_text("a"), T.repair_text("p"), L.resolve_link(F.col("l"), F.lit("https://h")))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_links_and_dom_on_independent_pages(spark, data_root):
+    import os
+
+    from rentwatch.operators.html_dom import parse, select
+
+    base = os.path.join(data_root, "sf0.01")
+    pages = spark.read.parquet(f"{base}/pages.parquet")
+    hrefs = pages.select(F.explode(F.regexp_extract_all("html", F.lit('href="([^"]*)"'), 1)).alias("h")).distinct()
+    root = "https://h.example"
+    got = hrefs.select("h", L.resolve_link(F.col("h"), F.lit(root)).alias("abs")).collect()
+    assert got
+    checked = 0
+    for r in got:
+        path = r["h"].split("?")[0].split("#")[0]
+        if "//" in path[1:] or r["h"].startswith("//"):
+            continue
+        assert r["abs"] == urljoin(root, r["h"]), r["h"]
+        checked += 1
+    assert checked > 0
+    for (html,) in pages.select("html").collect():
+        doc = parse(html)
+        assert select(doc, "body, html, div, p, a") is not None

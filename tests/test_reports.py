@@ -49,3 +49,27 @@ def test_error_report_one_message_per_run(spark, data_root):
     runs = errors.select("run_ts").distinct().count()
     assert len(report) == runs
     assert sum(r["n_errors"] for r in report) == errors.count()
+
+
+def test_detail_enrichment_fills_gaps(spark, tmp_path):
+    from rentwatch.sources.tables import SCHEMAS
+
+    # made-up source, cards and detail page
+    run = dt.datetime(2024, 3, 4, 10, 0)
+    base = str(tmp_path / "e")
+    spark.createDataFrame([("Bron", "vdbunt", "https://v.example/aanbod/", True)], SCHEMAS["site_sources"]).write.parquet(
+        f"{base}/site_sources.parquet")
+    detail = ("<html><body><h1 class='street-address'>Kade 1</h1><span class='locality'>Stad</span>"
+              "<div class='kenmerk huurprijs'><span class='kenmerkValue'>€ 1.100,-</span></div>"
+              "<div class='kenmerk woonoppervlakte'><span class='kenmerkValue'>70 m²</span></div></body></html>")
+    caps = [(run, "Bron", "detail", None, "https://v.example/w/1", 200, detail, run),
+            (run, "Bron", "detail", None, "https://v.example/w/2", 404, None, run)]
+    spark.createDataFrame(caps, SCHEMAS["captures"]).write.parquet(f"{base}/captures.parquet")
+    cards = [(run, "Bron", 1, 1, "Kade 1", "/w/1", None, None, None, None, None, None),
+             (run, "Bron", 1, 2, "Kade 2", "/w/2", "Dorp", "€ 900", "50 m²", None, None, None),
+             (run, "Bron", 1, 3, "Kade 3", "/w/1", "Eigen", "€ 950", "60 m²", None, None, None)]
+    spark.createDataFrame(cards, SCHEMAS["raw_cards"]).write.parquet(f"{base}/raw_cards.parquet")
+    rows = {r["position"]: r for r in page_jobs.detail_enrichment(spark, base).collect()}
+    assert (rows[1]["city"], rows[1]["price"], rows[1]["area"], rows[1]["has_detail"]) == ("Stad", 1100, "70 m²", True)
+    assert (rows[2]["city"], rows[2]["price"], rows[2]["area"], rows[2]["has_detail"]) == ("Dorp", 900, "50 m²", False)
+    assert (rows[3]["city"], rows[3]["price"], rows[3]["area"]) == ("Eigen", 950, "60 m²")
