@@ -159,7 +159,7 @@ def page_cutoff(cards: DataFrame, max_pages: int = 5, carry: list[str] | None =
     from pyspark.sql.window import Window
 
     carry = [c for c in (carry or []) if c not in CARD_ID]
-    df = cards.where(F.col("page_num") <= max_pages).select(
+    df = cards.where(F.col("page_num").between(1, max_pages)).select(
         *CARD_ID, clean_text("address").alias("address_clean"), *carry
     )
     df = df.repartition("run_ts", "source")

@@ -317,7 +317,7 @@ QUALIFY row_number() OVER (PARTITION BY run_ts, source, address_clean ORDER BY p
 CARDS_UP_TO_CUTOFF_SQL = f"""
 WITH firsts AS (
     SELECT {_ID}, address_clean FROM (
-        SELECT *, {q.clean('address')} AS address_clean FROM raw_cards WHERE page_num <= 5)
+        SELECT *, {q.clean('address')} AS address_clean FROM raw_cards WHERE page_num BETWEEN 1 AND 5)
     QUALIFY row_number() OVER (PARTITION BY run_ts, source, address_clean ORDER BY page_num, position) = 1),
 pages AS (SELECT DISTINCT run_ts, source, page_num FROM firsts),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY run_ts, source ORDER BY page_num) AS r FROM pages),

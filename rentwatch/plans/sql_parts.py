@@ -129,7 +129,7 @@ def day_ctes(as_of: str = FIRST_RUN_DATE, max_pages: int = 5, max_price: int = 1
     return f"""
 day AS (
     SELECT c.*, {clean('address')} AS address_clean FROM raw_cards c
-    WHERE {local_date('run_ts')} = {as_of} AND page_num <= {max_pages}),
+    WHERE {local_date('run_ts')} = {as_of} AND page_num BETWEEN 1 AND {max_pages}),
 firsts AS (
     SELECT * FROM day
     QUALIFY row_number() OVER (PARTITION BY run_ts, source, address_clean ORDER BY {_CARD_ORDER}) = 1),

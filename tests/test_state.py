@@ -192,3 +192,9 @@ def test_duplicates_across_brokers(spark, tmp_path):
     # ' kade  1' keeps its inner double space, so it is a different home than 'kade 1'
     assert [(r["address_key"], r["city_key"], r["n_sources"], r["sources"]) for r in got] == [
         ("kade 1", "stad", 2, ["Bron A", "Bron B"])]
+
+
+def test_page_cutoff_starts_at_page_one(spark):
+    rows = [(RUN, BROKER, 0, 1, "nul"), (RUN, BROKER, 1, 2, "een"), (RUN, BROKER, 2, 3, "twee")]
+    df = spark.createDataFrame(rows, "run_ts timestamp, source string, page_num int, position bigint, address string")
+    assert sorted(r["address_clean"] for r in ops.page_cutoff(df, 5).collect()) == ["een", "twee"]
