@@ -7,6 +7,8 @@ codegen and never crosses into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def lit_date(d) -> Column:
+    """A date literal from a ``datetime.date`` or an ISO date string."""
+    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
+
+
 def collapse_ws(col) -> Column:
     """Replace each run of white space by one space and trim the ends."""
     return F.trim(F.regexp_replace(_c(col), WS_RUN, " "))

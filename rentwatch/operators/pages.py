@@ -9,20 +9,14 @@ on the Parquet scan where Spark pushes them down.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions.layouts import PAGE_SUFFIX, SINGLE_PAGE, layout_of, location_of, trimmed_layout
 from rentwatch.functions.links import resolve_link, site_root
-from rentwatch.functions.text import WS_CLASS, run_date
+from rentwatch.functions.text import WS_CLASS, lit_date, run_date
 from rentwatch.sources.tables import broadcast_if_small
 
-def _lit_date(d) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
-
-
 def ok_status(status="status") -> Column:
     """A response that delivered a page: HTTP status 200 to 399."""
     return F.col(status).between(200, 399)
@@ -213,7 +207,7 @@ def source_health(captures: DataFrame) -> DataFrame:
 
 def source_outages(captures: DataFrame, sources: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Enabled sources without a usable list page for more than ``days`` before ``as_of``."""
-    d = _lit_date(as_of)
+    d = lit_date(as_of)
     ok = captures.where(
         (F.col("kind") == "list") & ok_status() & F.col("html").isNotNull()
     ).select("source", run_date("run_ts").alias("run_date")).where(F.col("run_date") <= d)

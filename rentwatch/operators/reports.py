@@ -16,11 +16,11 @@ from rentwatch.functions.text import (
     clean_text,
     format_price,
     html_escape,
+    lit_date,
     local_run_text,
     normalize_area,
     parse_city,
 )
-from rentwatch.operators.state import _lit_date
 from rentwatch.sources.tables import broadcast_if_small
 
 def digest_fields(new_rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def digest_totals(classified: DataFrame, as_of) -> DataFrame:
     new = classified.where(F.col("status") == "new")
     return new.agg(
         F.count(F.lit(1)).alias("n_new"), F.count_distinct("broker_id").alias("n_brokers")
-    ).select(_lit_date(as_of).alias("as_of"), "n_new", "n_brokers")
+    ).select(lit_date(as_of).alias("as_of"), "n_new", "n_brokers")
 
 
 def run_summary(scraped: DataFrame, counts: DataFrame, brokers: DataFrame, as_of) -> DataFrame:
@@ -109,7 +109,7 @@ def run_summary(scraped: DataFrame, counts: DataFrame, brokers: DataFrame, as_of
         F.coalesce("n_existing", F.lit(0)).cast("bigint").alias("n_existing"),
         F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
     )
-    return rows.unionByName(totals).select(_lit_date(as_of).alias("as_of"), "*")
+    return rows.unionByName(totals).select(lit_date(as_of).alias("as_of"), "*")
 
 
 def _cell(c: Column) -> Column:
@@ -148,7 +148,7 @@ def digest_message(groups: DataFrame, as_of, run_ts=None, recipients=None) -> Da
         F.count(F.lit(1)).alias("n_brokers"),
         F.array_sort(F.collect_list(F.struct("broker_name", "broker_id", "section"))).alias("_s"),
     ).where(F.col("n_new") > 0)
-    when = local_run_text(F.lit(run_ts)) if run_ts is not None else F.date_format(_lit_date(as_of), "dd-MM-yyyy")
+    when = local_run_text(F.lit(run_ts)) if run_ts is not None else F.date_format(lit_date(as_of), "dd-MM-yyyy")
     subject = F.concat(F.col("n_new").cast("string"), F.lit(" nieuwe huurwoningen - "), when)
     body = F.concat(
         F.lit("<html><body><p>"), F.col("n_new").cast("string"), F.lit(" nieuwe woningen bij "),
@@ -158,7 +158,7 @@ def digest_message(groups: DataFrame, as_of, run_ts=None, recipients=None) -> Da
     )
     to = F.lit(", ".join(recipients)) if recipients else F.lit(None).cast("string")
     return msg.select(
-        _lit_date(as_of).alias("as_of"), to.alias("recipients"), subject.alias("subject"),
+        lit_date(as_of).alias("as_of"), to.alias("recipients"), subject.alias("subject"),
         body.alias("body_html"), "n_new", "n_brokers",
     )
 

@@ -28,6 +28,7 @@ from rentwatch.functions.links import resolve_link, site_root
 from rentwatch.functions.text import (
     clean_text,
     collapse_ws,
+    lit_date,
     normalize_area,
     parse_city,
     parse_price,
@@ -49,10 +50,6 @@ KEY = ["address_key", "link_key", "price_key"]
 CARD_FIELDS = ["address", "link", "city", "price_text", "area_text"]
 
 
-def _lit_date(d) -> F.Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
-
-
 # ---------------------------------------------------------------- simple reads
 
 
@@ -61,7 +58,7 @@ def expire_stale(stored: DataFrame, as_of, days: int = 7) -> DataFrame:
 
     A row exactly ``days`` old stays; NULL last_seen stays.
     """
-    limit = F.date_sub(_lit_date(as_of), days)
+    limit = F.date_sub(lit_date(as_of), days)
     return stored.select(
         "property_id",
         "broker_id",
@@ -90,7 +87,7 @@ def schema_upgrade(stored: DataFrame, as_of) -> DataFrame:
     if "listing_id" in stored.columns:
         return stored.select(
             "listing_id", "broker_id", "address", "link", "city", "price", "area", "first_seen",
-            F.coalesce("last_seen", _lit_date(as_of)).alias("last_seen"),
+            F.coalesce("last_seen", lit_date(as_of)).alias("last_seen"),
         )
     p = strip_ws("price")
     cols = stored.columns
@@ -104,7 +101,7 @@ def schema_upgrade(stored: DataFrame, as_of) -> DataFrame:
         F.when(p.rlike("^[0-9]+$"), p.try_cast("bigint")).alias("price"),
         F.col("size").alias("area"),
         F.lit(None).cast("date").alias("first_seen"),
-        F.coalesce(last_seen, _lit_date(as_of)).alias("last_seen"),
+        F.coalesce(last_seen, lit_date(as_of)).alias("last_seen"),
     )
 
 
@@ -117,7 +114,7 @@ def state_scan(stored: DataFrame, broker_id: int, as_of) -> DataFrame:
     """One broker's stored rows, with today's date and the constant legacy city."""
     return stored.where(F.col("broker_id") == F.lit(broker_id)).select(
         "property_id", "adres", "hyperlink", "price", "size", "last_seen",
-        _lit_date(as_of).alias("read_date"),
+        lit_date(as_of).alias("read_date"),
         F.lit("Onbekend").alias("city"),
     )
 
@@ -227,7 +224,7 @@ def prepared_sightings(
         df = df.where(day_prefilter(as_of))
     df = df.withColumn("run_date", run_date("run_ts"))
     if as_of is not None:
-        df = df.where(F.col("run_date") == _lit_date(as_of))
+        df = df.where(F.col("run_date") == lit_date(as_of))
     fields = [c for c in CARD_FIELDS + ["price", "area"] if c in cards.columns]
     paged = page_cutoff(df, max_pages, carry=fields + ["run_date"])
     if "price_text" in paged.columns:
@@ -293,14 +290,14 @@ def refresh_last_seen(state: DataFrame, sightings: DataFrame, as_of) -> DataFram
     address was matched by one of the day's sightings, whatever its link or price."""
     rows = day_rows(sightings, state).where(F.col("kind") == "r")
     return rows.withColumn(
-        "last_seen", F.when(F.col("refreshed"), _lit_date(as_of)).otherwise(F.col("last_seen"))
+        "last_seen", F.when(F.col("refreshed"), lit_date(as_of)).otherwise(F.col("last_seen"))
     ).select(*STATE_ROW, "refreshed")
 
 
 def _new_rows(rows: DataFrame, sources: DataFrame, as_of) -> DataFrame:
     src = sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))
     new = rows.join(broadcast_if_small(src), "source", "left")
-    d = _lit_date(as_of)
+    d = lit_date(as_of)
     lay = F.coalesce("layout", F.lit("other"))
     area = normalize_area("area_text", lay) if "area_text" in rows.columns else F.col("area")
     city = parse_city("city", lay) if "area_text" in rows.columns else F.col("city")
@@ -335,7 +332,7 @@ def state_merge(
     (``next_state``). Stored and inserted rows come out of one pass over
     the (broker, group)-partitioned rows.
     """
-    d = _lit_date(as_of)
+    d = lit_date(as_of)
     rows = day_rows(sightings, state).where((F.col("kind") == "r") | ~F.col("_has_r"))
     limit = F.date_sub(d, days)
     is_r = F.col("kind") == "r"
@@ -362,8 +359,8 @@ def day_counts(state: DataFrame, sightings: DataFrame, as_of, days: int = 7) ->
     """Per broker: the day's new and existing sightings and its removed stored rows, in one pass."""
     rows = day_rows(sightings, state)
     is_s = F.col("kind") == "s"
-    last_seen = F.when(F.col("refreshed"), _lit_date(as_of)).otherwise(F.col("last_seen"))
-    expired = (F.col("kind") == "r") & F.coalesce(last_seen < F.date_sub(_lit_date(as_of), days), F.lit(False))
+    last_seen = F.when(F.col("refreshed"), lit_date(as_of)).otherwise(F.col("last_seen"))
+    expired = (F.col("kind") == "r") & F.coalesce(last_seen < F.date_sub(lit_date(as_of), days), F.lit(False))
     return rows.groupBy("broker_id").agg(
         F.count_if(is_s & ~F.col("_has_r")).alias("n_new"),
         F.count_if(is_s & F.col("_has_r")).alias("n_existing"),

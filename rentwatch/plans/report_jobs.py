@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentwatch.functions.text import run_date
+from rentwatch.functions.text import lit_date, run_date
 from rentwatch.operators import reports as rp
 from rentwatch.operators import state as st
 from rentwatch.operators.cards import page_cutoff
@@ -35,7 +35,7 @@ def run_summary(spark: SparkSession, base: str, as_of=None, days: int = DEFAULT_
     """Per source and in total: cards scraped, new and existing listings; removals in total."""
     t = Tables(spark, base)
     d = _as_of(t, as_of)
-    day_cards = t.raw_cards.where(st.day_prefilter(d) & (run_date("run_ts") == st._lit_date(d)))
+    day_cards = t.raw_cards.where(st.day_prefilter(d) & (run_date("run_ts") == lit_date(d)))
     scraped = page_cutoff(day_cards, DEFAULT_MAX_PAGES)
     counts = st.day_counts(t.stored_property, day_sightings(t, d), d, days)
     return rp.run_summary(scraped, counts, t.broker_registry, d)
