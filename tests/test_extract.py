@@ -222,3 +222,22 @@ def test_union_is_the_bag_of_the_eight_layouts(spark, data_root):
         assert bag(part) == bag(union.where(f"layout = '{layout}'").drop("layout").collect())
         total += len(part)
     assert union.count() == total > 0
+
+
+def test_saved_html_files_as_captures(spark, tmp_path):
+    from rentwatch.sources.files import read_html_files
+
+    folder = tmp_path / "crawl" / "run1"
+    folder.mkdir(parents=True)
+    (folder / "page-1.html").write_text(PAGES["vbt"], encoding="utf-8")
+    # a made-up damaged file: invalid UTF-8 bytes inside otherwise readable markup
+    (folder / "page-2.html").write_bytes(PAGES["vbt"].replace("Plein 3", "Plein 4").encode("utf-8") + b"\xff\xfe")
+    (folder / "notes.txt").write_text("not a page", encoding="utf-8")
+    run = dt.datetime(2024, 3, 4, 10, 0)
+    caps = read_html_files(spark, str(tmp_path / "crawl"), "Bron vbt", run_ts=run)
+    assert sorted(r["page_num"] for r in caps.collect()) == [1, 2]
+    sources = spark.createDataFrame([("Bron vbt", "vbt", "https://vbt.example/", True)], SCHEMAS["site_sources"])
+    cards = ex.extract_cards(caps, sources).collect()
+    assert sorted((r["page_num"], r["address"]) for r in cards) == [
+        (1, "Plein 1"), (1, "Plein 3"), (2, "Plein 1"), (2, "Plein 4")]
+    assert all(r["run_ts"] == run for r in cards)
