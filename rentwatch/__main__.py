@@ -34,7 +34,7 @@ def main(argv=None) -> None:
     elif a.command == "events":
         from rentwatch.plans.event_jobs import listing_events
 
-        listing_events(spark, a.data, a.days).write.mode("overwrite").partitionBy("event_date").parquet(f"{a.out}/events")
+        listing_events(spark, a.data, a.days).write.mode("errorifexists").partitionBy("event_date").parquet(f"{a.out}/events")
     elif a.command == "stream-cards":
         from rentwatch.plans.run_jobs import card_stream_events
 

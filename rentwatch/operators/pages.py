@@ -137,14 +137,14 @@ def captures_ingest(captures: DataFrame, sources: DataFrame) -> tuple[DataFrame,
 
 
 def write_ingested(valid: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
-    """Write valid pages partitioned by Amsterdam run date, and the quarantine table."""
+    """Write valid pages partitioned by Amsterdam run date, and the quarantine table (both once)."""
     (
         valid.withColumn("run_date", run_date("run_ts"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("run_date")
         .parquet(f"{out_dir}/pages")
     )
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
 def capture_latency(captures: DataFrame, watermark_s: int = 3600) -> DataFrame:

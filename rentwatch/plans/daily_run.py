@@ -11,8 +11,9 @@ Parquet has no UPDATE or DELETE, so every run writes new tables:
 ``<out>/summary/as_of=D``    counts per source and in total
 
 A day's run reads the state written by the previous day (or upgrades the
-legacy table on the first day) and refuses to write over a state folder
-that already exists, so a finished day is never rewritten by accident.
+legacy table on the first day). Every output is written once: a run refuses
+to write where a folder already exists, so nothing is overwritten or
+deleted, and a finished day is never rewritten by accident.
 """
 
 from __future__ import annotations
@@ -66,31 +67,31 @@ def run_day(
     tag = f"as_of={d.isoformat()}"
 
     registry, reg_errors = st.broker_register(t.site_sources, t.broker_registry)
-    registry.write.mode("overwrite").parquet(f"{out_dir}/registry/{tag}")
+    registry.write.mode("errorifexists").parquet(f"{out_dir}/registry/{tag}")
     registry = spark.read.parquet(f"{out_dir}/registry/{tag}").drop("created")
     errors = reg_errors.unionByName(pg.dispatch_errors(pg.site_dispatch(t.site_sources)))
-    errors.write.mode("overwrite").parquet(f"{out_dir}/errors/{tag}")
+    errors.write.mode("errorifexists").parquet(f"{out_dir}/errors/{tag}")
 
     state = load_state(spark, base, out_dir, d)
     # The day's sightings feed the merge, the digest and the summary: write
     # them once and read them back, so the cards are read and paged once.
     prepared = f"{out_dir}/sightings/{tag}"
     st.prepared_sightings(t.raw_cards, registry, t.site_sources, d, max_pages, max_price).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(prepared)
     sightings = spark.read.parquet(prepared)
     classified = st.classify_listings(sightings, state)
     changes = st.state_merge(state, sightings, t.site_sources, d, days)
     feed = f"{out_dir}/changes/run_date={d.isoformat()}"
-    changes.write.mode("overwrite").parquet(feed)
+    changes.write.mode("errorifexists").parquet(feed)
     changes = spark.read.parquet(feed)
     st.next_state(changes).write.mode("errorifexists").parquet(state_path(out_dir, d))
 
     groups = rp.group_by_broker(classified, registry, t.site_sources)
-    rp.digest_message(groups, d, recipients=recipients).write.mode("overwrite").parquet(f"{out_dir}/outbox/{tag}")
+    rp.digest_message(groups, d, recipients=recipients).write.mode("errorifexists").parquet(f"{out_dir}/outbox/{tag}")
     scraped = page_cutoff(t.raw_cards.where(run_date("run_ts") == F.lit(d)), max_pages)
     summary = rp.run_summary(scraped, st.day_counts(state, sightings, d, days), registry, d)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/summary/{tag}")
+    summary.write.mode("errorifexists").parquet(f"{out_dir}/summary/{tag}")
     return {"as_of": d.isoformat(), "state": state_path(out_dir, d)}
 
 
@@ -99,7 +100,7 @@ def write_expired(stored: DataFrame, as_of, days: int, out_dir: str) -> None:
     marked = st.expire_stale(stored, as_of, days)
     tag = f"as_of={_day(as_of).isoformat()}"
     marked.where(~F.col("expired")).drop("expired").write.mode("errorifexists").parquet(f"{out_dir}/kept/{tag}")
-    marked.where("expired").drop("expired").withColumn("status", F.lit("removed")).write.mode("overwrite").parquet(
+    marked.where("expired").drop("expired").withColumn("status", F.lit("removed")).write.mode("errorifexists").parquet(
         f"{out_dir}/removed/{tag}"
     )
 

@@ -1,15 +1,18 @@
 """Structured Streaming jobs: listing events from a stream of cards or captured pages.
 
-Both streams use ``foreachBatch`` with a checkpoint and keep four
-append-only tables under their folder, every one partitioned by the
-micro-batch id, so a replayed micro-batch overwrites exactly its own
-partition and a restart never duplicates or loses rows:
+Both streams use ``foreachBatch`` with a checkpoint and keep append-only
+tables under their folder, partitioned by micro-batch id and attempt. A
+micro-batch's rows count once its commit marker is written; a replayed
+micro-batch writes a new attempt beside the old one, and readers use one
+committed attempt per micro-batch, so a restart never duplicates or loses
+rows and nothing is ever overwritten or deleted:
 
 ``cards``      the cards of each micro-batch, also partitioned by run date
 ``sightings``  prepared sightings of the run dates a micro-batch touched
 ``days``       which micro-batch last prepared each run date
 ``groups``     which (broker, address group)s a micro-batch replayed
 ``events``     the replayed events of those groups
+``commits``    one marker per finished attempt
 
 Per micro-batch only the run dates it brings are prepared again (late cards
 can change a run's page cut-off, so a day is prepared from all its cards),
@@ -27,6 +30,7 @@ card log keeps extracted cards, so markup is parsed once.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,25 +48,64 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write(df: DataFrame, path: str, *parts: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+class _Attempt:
+    """One attempt at one micro-batch: where it writes and what it may read.
 
+    Every table row is written under ``batch_id=<id>/attempt=<a>`` into a
+    folder of its own, so nothing is ever overwritten or deleted. An attempt
+    counts once its commit marker is written, as the last step; readers use
+    one committed attempt per micro-batch, plus the running attempt itself.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, batch_id: int):
+        self.spark, self.out, self.batch_id = spark, out_dir, batch_id
+        self.attempt = "a" + uuid.uuid4().hex
+
+    def write(self, df: DataFrame, name: str, *parts: str) -> None:
+        tagged = df.withColumns({"batch_id": F.lit(self.batch_id), "attempt": F.lit(self.attempt)})
+        tagged.write.mode("append").partitionBy("batch_id", "attempt", *parts).parquet(f"{self.out}/{name}")
+
+    def read(self, name: str, include_self: bool = True) -> DataFrame | None:
+        return read_table(self.spark, self.out, name, (self.batch_id, self.attempt) if include_self else None)
 
-def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Per key, the id of the latest micro-batch that wrote it."""
-    return spark.read.parquet(path).groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    def commit(self) -> None:
+        marker = self.spark.createDataFrame(
+            [(self.batch_id, self.attempt)], "batch_id INT, attempt STRING"
+        ).withColumn("committed_at", F.current_timestamp())
+        marker.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{self.out}/commits")
 
 
-def current_sightings(spark: SparkSession, out_dir: str, below: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, out_dir: str, name: str, running=None) -> DataFrame | None:
+    """Rows of a stream table from committed attempts (one per micro-batch).
+
+    ``running`` is a (batch_id, attempt) pair whose rows are read instead of
+    any committed attempt of that micro-batch. None when nothing was written.
+    """
+    path = f"{out_dir}/{name}"
+    if not _exists(spark, path):
+        return None
+    keep = None
+    if _exists(spark, f"{out_dir}/commits"):
+        keep = spark.read.parquet(f"{out_dir}/commits").groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    if running is not None:
+        mine = spark.createDataFrame([running], "batch_id INT, attempt STRING")
+        keep = mine if keep is None else keep.where(F.col("batch_id") != running[0]).unionByName(mine)
+    if keep is None:
+        return None
+    rows = spark.read.parquet(path)
+    return rows.join(broadcast_if_small(keep), ["batch_id", "attempt"]).drop("attempt")
+
+
+def current_sightings(a: _Attempt, below: int | None = None) -> DataFrame:
     """Sightings of every run date as its latest preparing micro-batch wrote them.
 
     ``below`` looks only at micro-batches before that id (the previous version).
     """
-    days = spark.read.parquet(f"{out_dir}/days")
+    days = a.read("days", include_self=below is None)
     if below is not None:
         days = days.where(F.col("batch_id") < below)
     latest = days.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
-    s = spark.read.parquet(f"{out_dir}/sightings")
+    s = a.read("sightings", include_self=below is None)
     return s.join(broadcast_if_small(latest), ["run_date", "batch_id"]).drop("batch_id")
 
 
@@ -79,61 +122,61 @@ def process_cards(
 ) -> None:
     """Fold one micro-batch of cards into the stream's tables."""
     spark = cards.sparkSession
-    b = cards.withColumn("run_date", run_date("run_ts")).withColumn("batch_id", F.lit(batch_id))
-    _write(b, f"{out_dir}/cards", "batch_id", "run_date")
-    new_days = sorted(r[0] for r in spark.read.parquet(f"{out_dir}/cards").where(
-        F.col("batch_id") == batch_id).select("run_date").distinct().collect())
+    a = _Attempt(spark, out_dir, batch_id)
+    a.write(cards.withColumn("run_date", run_date("run_ts")), "cards", "run_date")
+    mine = a.read("cards").where(F.col("batch_id") == batch_id)
+    new_days = sorted(r[0] for r in mine.select("run_date").distinct().collect())
     if not new_days:
+        a.commit()
         return
-    seen = f"{out_dir}/days"
-    known = spark.read.parquet(seen).where(F.col("batch_id") < batch_id) if _exists(spark, seen) else None
+    known = a.read("days", include_self=False)
+    known = known.where(F.col("batch_id") < batch_id) if known is not None else None
     first_known = known.agg(F.min("run_date")).first()[0] if known is not None else None
     full = first_known is None or new_days[0] < first_known
-    log = spark.read.parquet(f"{out_dir}/cards").where(F.col("batch_id") <= batch_id)
+    log = a.read("cards").where(F.col("batch_id") <= batch_id)
     if full:
         affected = sorted(r[0] for r in log.select("run_date").distinct().collect())
     else:
         affected = new_days
     day_cards = log.where(F.col("run_date").isin(affected)).drop("batch_id", "run_date")
-    fresh = st.prepared_sightings(day_cards, brokers, sources, None, max_pages, max_price)
-    _write(fresh.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/sightings", "batch_id")
-    marks = spark.createDataFrame([(d, batch_id) for d in affected], "run_date DATE, batch_id INT")
-    _write(marks, seen, "batch_id")
+    a.write(st.prepared_sightings(day_cards, brokers, sources, None, max_pages, max_price), "sightings")
+    a.write(spark.createDataFrame([(d,) for d in affected], "run_date DATE"), "days")
 
-    fresh = spark.read.parquet(f"{out_dir}/sightings").where(F.col("batch_id") == batch_id).drop("batch_id")
+    fresh = a.read("sightings").where(F.col("batch_id") == batch_id).drop("batch_id")
     first_day = affected[0] if full else first_known
     if full:
         groups = None
     else:
-        old = current_sightings(spark, out_dir, below=batch_id).where(F.col("run_date").isin(affected))
-        groups = old.select("broker_id", "group_key").unionByName(fresh.select("broker_id", "group_key")).distinct()
-        _write(groups.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/groups", "batch_id")
-        groups = spark.read.parquet(f"{out_dir}/groups").where(F.col("batch_id") == batch_id).drop("batch_id")
-    sightings = current_sightings(spark, out_dir)
-    events = ev.replay_groups(sightings, stored, first_day, None, days, groups)
+        old = current_sightings(a, below=batch_id).where(F.col("run_date").isin(affected))
+        touched = old.select("broker_id", "group_key").unionByName(fresh.select("broker_id", "group_key")).distinct()
+        a.write(touched, "groups")
+        groups = a.read("groups").where(F.col("batch_id") == batch_id).drop("batch_id")
+    sightings = current_sightings(a)
     if full:
         every = ev.state_rows(stored).select("broker_id", "group_key").unionByName(
             sightings.select("broker_id", "group_key"))
-        if _exists(spark, f"{out_dir}/groups"):
-            earlier = spark.read.parquet(f"{out_dir}/groups").where(F.col("batch_id") < batch_id)
-            every = every.unionByName(earlier.select("broker_id", "group_key"))
-        every = every.distinct().withColumn("batch_id", F.lit(batch_id))
-        _write(every, f"{out_dir}/groups", "batch_id")
-    _write(events.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/events", "batch_id")
+        earlier = a.read("groups", include_self=False)
+        if earlier is not None:
+            every = every.unionByName(earlier.where(F.col("batch_id") < batch_id).select("broker_id", "group_key"))
+        a.write(every.distinct(), "groups")
+    a.write(ev.replay_groups(sightings, stored, first_day, None, days, groups), "events")
+    a.commit()
 
 
 def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """The events the stream has written so far, as one history."""
-    if not _exists(spark, f"{out_dir}/events"):
+    events = read_table(spark, out_dir, "events")
+    if events is None:
         return spark.createDataFrame([], ev.EVENT_SCHEMA)
-    latest = _latest(spark, f"{out_dir}/groups", ["broker_id", "group_key"])
-    events = spark.read.parquet(f"{out_dir}/events")
+    latest = read_table(spark, out_dir, "groups").groupBy("broker_id", "group_key").agg(
+        F.max("batch_id").alias("batch_id")
+    )
     cond = [
         events["broker_id"].eqNullSafe(latest["broker_id"]),
         events["group_key"] == latest["group_key"],
         events["batch_id"] == latest["batch_id"],
     ]
-    last_day = spark.read.parquet(f"{out_dir}/days").agg(F.max("run_date")).first()[0]
+    last_day = read_table(spark, out_dir, "days").agg(F.max("run_date")).first()[0]
     return events.join(latest, cond, "left_semi").where(F.col("event_date") <= F.lit(last_day)).select(
         "event_date", "status", "broker_id", "address", "price_key", "listing_id"
     )

@@ -74,3 +74,33 @@ def test_card_stream_in_date_order_then_late_day(spark, data_root, tmp_path):
     assert deliver(later) == batch(delivered)
     back = cards.where(F.col("_d") == held_back)
     assert deliver(back) == batch(cards)
+
+
+def test_replayed_micro_batches_count_once(spark, data_root, tmp_path, monkeypatch):
+    from rentwatch.streaming import listing_stream as ls
+
+    base = folder(data_root, "sf0.001")
+    t = Tables(spark, base)
+    cards = t.raw_cards
+    out = str(tmp_path / "out")
+    args = (t.broker_registry, t.site_sources, t.stored_property)
+    first = cards.where(F.xxhash64("position", "source") % 2 == 0)
+    second = cards.where(F.xxhash64("position", "source") % 2 != 0)
+
+    ls.process_cards(first, 0, out, *args)
+
+    def crash(self):
+        raise RuntimeError("lost executor before the commit")
+
+    monkeypatch.setattr(ls._Attempt, "commit", crash)
+    try:
+        ls.process_cards(second, 1, out, *args)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    # the crashed attempt is not visible
+    assert bag(ls.read_events(spark, out).collect()) == bag(
+        events_from_cards(first, *args).collect())
+    ls.process_cards(second, 1, out, *args)
+    ls.process_cards(second, 1, out, *args)
+    assert bag(ls.read_events(spark, out).collect()) == bag(events_from_cards(cards, *args).collect())
