@@ -105,7 +105,7 @@ def _slices(batches):
 def _cards_from_batches(batches, schema, specs):
     import pyarrow as pa
 
-    from rentwatch.operators import html_dom
+    from rentwatch.operators import html_dom, sitespecs
 
     for batch in _slices(batches):
         rows = []
@@ -113,12 +113,18 @@ def _cards_from_batches(batches, schema, specs):
             base = {k: r[k] for k in PAGE_COLS}
             base["page_id"] = r["page_id"]
             spec = specs.get(r["layout"])
+            if spec is None:
+                continue
+            page = []
             try:
-                cards = spec(html_dom.parse(r["html"])) if spec else []
-                for c in cards:
-                    rows.append({**base, **c, "error": None})
-            except Exception as e:  # a bad page is reported, the others go on
-                rows.append({**base, "ordinal": -1, "keep": False, "error": f"{type(e).__name__}: {e}"})
+                for ordinal, fields, error in sitespecs.read_cards(spec, html_dom.parse(r["html"])):
+                    if error is None:
+                        page.append({**base, **fields, "ordinal": ordinal, "error": None})
+                    else:  # a bad card is skipped and reported; the rest of the page stays
+                        page.append({**base, "ordinal": ordinal, "keep": False, "error": "card: " + error})
+            except Exception as e:  # a bad page yields no cards, which ends its source's paging
+                page = [{**base, "ordinal": -1, "keep": False, "error": f"page: {type(e).__name__}: {e}"}]
+            rows.extend(page)
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
@@ -230,8 +236,8 @@ def extract_cards(captures: DataFrame, sources: DataFrame, layouts=None, custom=
 
 
 def extraction_errors(raw: DataFrame) -> DataFrame:
-    """Pages whose spec failed, as error rows (a repeated page once)."""
-    return raw.where(F.col("error").isNotNull()).dropDuplicates(PAGE).select(
+    """Pages and cards a spec failed on, as error rows (a repeated page once)."""
+    return raw.where(F.col("error").isNotNull()).dropDuplicates(PAGE + ["ordinal"]).select(
         "run_ts", "source", "url", F.lit("extract").alias("stage"), F.col("error").alias("message")
     )
 
@@ -362,7 +368,8 @@ def register_sql_functions(spark, custom=None, name: str = "site_cards") -> None
             spec = specs.get(layout)
             if spec is None or html is None:
                 return
-            for card in spec(html_dom.parse(html)):
-                yield tuple(card.get(k) for k in fields)
+            for ordinal, card, error in sitespecs.read_cards(spec, html_dom.parse(html)):
+                if error is None:
+                    yield tuple(ordinal if k == "ordinal" else card.get(k) for k in fields)
 
     spark.udtf.register(name, SiteCards)

@@ -14,6 +14,7 @@ functions under a new type name (``register_site``).
 from __future__ import annotations
 
 import re
+from typing import Callable, NamedTuple
 
 from rentwatch.operators.html_dom import Node, ancestor, collapse, select, select_one, text_of
 
@@ -27,11 +28,9 @@ AREA_NUM_ZONNENBERG = re.compile(r"(\d+)\s*(?:m²|m2|㎡)")
 PRICE_LIKE = re.compile(r"€|euro|EUR|(?i:prijs)")
 
 
-def _card(i, **kw) -> dict:
+def _card(**kw) -> dict:
     d = dict.fromkeys(CARD_FIELDS)
     d.update(kw)
-    d["ordinal"] = i
-    d.setdefault("keep", True)
     if d["keep"] is None:
         d["keep"] = True
     return d
@@ -65,195 +64,198 @@ def _labelled(pairs) -> str | None:
 
 
 # ------------------------------------------------------------------ list pages
+#
+# A list spec is a pair: the card elements of a page in document order, and
+# the raw fields of one card. The job reads each card on its own, so a card
+# that fails is skipped (and reported) while the rest of its page is kept.
+
+
+class ListSpec(NamedTuple):
+    cards: Callable[[Node], list]
+    card: Callable[[Node], dict]
+
+
+def vdbunt_card(c: Node) -> dict:
+    a = select_one(c, "a.aanbodEntryLink")
+    href = _href(a)
+    return _card(
+        keep=a is not None,
+        address=text_of(c, "h3.street-address"),
+        city=text_of(c, "span.locality"),
+        area=text_of(c, "span.kenmerk.woonoppervlakte span.kenmerkValue"),
+        price=text_of(c, "span.kenmerk.huurprijs span.kenmerkValue"),
+        link=href if href is not None else "",
+    )
 
 
-def list_vdbunt(doc: Node) -> list[dict]:
-    out = []
-    for i, c in enumerate(select(doc, "li.al2woning.aanbodEntry")):
-        a = select_one(c, "a.aanbodEntryLink")
-        href = _href(a)
-        out.append(_card(
-            i,
-            keep=a is not None,
-            address=text_of(c, "h3.street-address"),
-            city=text_of(c, "span.locality"),
-            area=text_of(c, "span.kenmerk.woonoppervlakte span.kenmerkValue"),
-            price=text_of(c, "span.kenmerk.huurprijs span.kenmerkValue"),
-            link=href if href is not None else "",
-        ))
-    return out
+def pararius_cards(doc: Node) -> list:
+    return select(doc, "ul.search-list li.search-list__item--listing") or select(doc, "section.listing-search-item")
 
 
-def list_pararius(doc: Node) -> list[dict]:
-    cards = select(doc, "ul.search-list li.search-list__item--listing") or select(doc, "section.listing-search-item")
-    out = []
-    for i, c in enumerate(cards):
-        t = select_one(c, ".listing-search-item__link--title")
-        area = text_of(c, ".listing-search-item__features .surface")
-        if not area:
-            area = text_of(c, ".illustrated-features__item--surface-area")
-        out.append(_card(
-            i,
-            address=None if t is None else collapse(t.text()),
-            link=_href(t),
-            city=text_of(c, ".listing-search-item__sub-title"),
-            price=text_of(c, ".listing-search-item__price"),
-            area=area,
-        ))
-    return out
+def pararius_card(c: Node) -> dict:
+    t = select_one(c, ".listing-search-item__link--title")
+    area = text_of(c, ".listing-search-item__features .surface")
+    if not area:
+        area = text_of(c, ".illustrated-features__item--surface-area")
+    return _card(
+        address=None if t is None else collapse(t.text()),
+        link=_href(t),
+        city=text_of(c, ".listing-search-item__sub-title"),
+        price=text_of(c, ".listing-search-item__price"),
+        area=area,
+    )
 
 
-def list_zonnenberg(doc: Node) -> list[dict]:
-    out = []
-    for i, c in enumerate(select(doc, "article")):
-        link = None
-        for n in c.elements():
-            h = n.get("href")
-            if h is not None and "woningaanbod/huur/" in h and "/page/" not in h:
-                link = h
-                break
-        if link is None:
-            link = _href(ancestor(c, "a"))
-        out.append(_card(
-            i,
-            address=text_of(c, "h4"),
-            city=text_of(c, "span.d-block.place"),
-            price=text_of(c, "span.price"),
-            area=text_of(c, "span.dimension"),
-            link=link,
-            card_ref=c.get("id"),
-        ))
-    return out
+def zonnenberg_card(c: Node) -> dict:
+    link = None
+    for n in c.elements():
+        h = n.get("href")
+        if h is not None and "woningaanbod/huur/" in h and "/page/" not in h:
+            link = h
+            break
+    if link is None:
+        link = _href(ancestor(c, "a"))
+    return _card(
+        address=text_of(c, "h4"),
+        city=text_of(c, "span.d-block.place"),
+        price=text_of(c, "span.price"),
+        area=text_of(c, "span.dimension"),
+        link=link,
+        card_ref=c.get("id"),
+    )
 
 
-def list_ditters(doc: Node) -> list[dict]:
-    cards = select(doc, "div.aanbod-list__inner.product-starters-template-row-link") or select(
+def ditters_cards(doc: Node) -> list:
+    return select(doc, "div.aanbod-list__inner.product-starters-template-row-link") or select(
         doc, 'div[class*="template-row-link"]'
     )
-    out = []
-    for i, c in enumerate(cards):
-        area = None
-        for s in select(c, "div.metadata-item span"):
-            t = collapse(s.text())
-            if "m²" in t or "m2" in t:
-                area = t
-                break
-        link = c.get("href")
-        if link is None:
-            link = _first_href(*[a for a in select(c, "a") if a.get("href") is not None][:1])
-        out.append(_card(
-            i,
-            address=text_of(c, "h4.title"),
-            city=text_of(c, "div.UITextArea.element-content span"),
-            price=text_of(c, "div.UILabelPrice.element-content span"),
-            area=area,
-            link=link,
-            slug_city=text_of(c, "span.city"),
-        ))
-    return out
 
 
-def list_interhouse(doc: Node) -> list[dict]:
-    out = []
-    for i, c in enumerate(select(doc, "div.c-result-item.building-result")):
-        pairs = []
-        for item in select(c, "div.c-result-item__data-table-item"):
-            h = select_one(item, "p.c-result-item__data-header")
-            v = select_one(item, "p.c-result-item__data-value")
-            pairs.append((None if h is None else h.text(), _stripped_join(v)))
-        anchors = [a for a in select(c, "a") if a.get("href") is not None]
-        link = _first_href(
-            select_one(c, "div.c-result-item__button-wrapper a"),
-            select_one(c, "a.c-button"),
-            anchors[0] if anchors else None,
-        )
-        out.append(_card(
-            i,
-            address=text_of(c, "span.c-result-item__title-address"),
-            city=text_of(c, "p.c-result-item__location-label"),
-            price=text_of(c, "p.c-result-item__price-label"),
-            area=_labelled(pairs),
-            link=link,
-        ))
-    return out
+def ditters_card(c: Node) -> dict:
+    area = None
+    for s in select(c, "div.metadata-item span"):
+        t = collapse(s.text())
+        if "m²" in t or "m2" in t:
+            area = t
+            break
+    link = c.get("href")
+    if link is None:
+        link = _first_href(*[a for a in select(c, "a") if a.get("href") is not None][:1])
+    return _card(
+        address=text_of(c, "h4.title"),
+        city=text_of(c, "div.UITextArea.element-content span"),
+        price=text_of(c, "div.UILabelPrice.element-content span"),
+        area=area,
+        link=link,
+        slug_city=text_of(c, "span.city"),
+    )
 
 
-def list_vastgoednederland(doc: Node) -> list[dict]:
-    out = []
-    for i, c in enumerate(select(doc, "div.col-12.col-sm-6.col-lg-4")):
-        a = select_one(c, "a.propertyLink")
-        fig = None if a is None else select_one(a, "figure.property")
-        ok = a is not None and a.get("href") is not None and fig is not None
-        if not ok:
-            out.append(_card(i, keep=False))
-            continue
-        out.append(_card(
-            i,
-            address=text_of(fig, "figcaption span.street"),
-            city=text_of(fig, "figcaption span.city"),
-            price=text_of(fig, "figcaption span.price"),
-            area=text_of(fig, "figcaption div.bottom ul li:first-child"),
-            link=a.get("href"),
-        ))
-    return out
+def interhouse_card(c: Node) -> dict:
+    pairs = []
+    for item in select(c, "div.c-result-item__data-table-item"):
+        h = select_one(item, "p.c-result-item__data-header")
+        v = select_one(item, "p.c-result-item__data-value")
+        pairs.append((None if h is None else h.text(), _stripped_join(v)))
+    anchors = [a for a in select(c, "a") if a.get("href") is not None]
+    link = _first_href(
+        select_one(c, "div.c-result-item__button-wrapper a"),
+        select_one(c, "a.c-button"),
+        anchors[0] if anchors else None,
+    )
+    return _card(
+        address=text_of(c, "span.c-result-item__title-address"),
+        city=text_of(c, "p.c-result-item__location-label"),
+        price=text_of(c, "p.c-result-item__price-label"),
+        area=_labelled(pairs),
+        link=link,
+    )
 
 
-def list_vbt(doc: Node) -> list[dict]:
-    out = []
-    for i, c in enumerate(select(doc, "a.property")):
-        rows = []
-        for tr in select(c, "table tr"):
-            l = select_one(tr, "td:first-child")
-            v = select_one(tr, "td:nth-child(2)")
-            rows.append((None if l is None else l.text(), None if v is None else collapse(v.text())))
-        out.append(_card(
-            i,
-            address=text_of(c, "span.normal"),
-            city=text_of(c, "div.items > div:first-child"),
-            price=text_of(c, "div.price"),
-            area=_labelled(rows),
-            badge=text_of(c, "span.status.rentinuse"),
-            link=c.get("href"),
-        ))
-    return out
+def vastgoednederland_card(c: Node) -> dict:
+    a = select_one(c, "a.propertyLink")
+    fig = None if a is None else select_one(a, "figure.property")
+    if a is None or a.get("href") is None or fig is None:
+        return _card(keep=False)
+    return _card(
+        address=text_of(fig, "figcaption span.street"),
+        city=text_of(fig, "figcaption span.city"),
+        price=text_of(fig, "figcaption span.price"),
+        area=text_of(fig, "figcaption div.bottom ul li:first-child"),
+        link=a.get("href"),
+    )
 
 
-def list_nederwoon(doc: Node) -> list[dict]:
-    out = []
-    for i, c in enumerate(select(doc, "div.location")):
-        a = select_one(c, "h2.heading-sm a.see-page-button")
-        name = None if a is None else collapse(a.text())
-        keep = a is not None and a.get("href") is not None and bool(name)
-        area = None
-        for li in select(c, "ul li"):
-            t = li.text()
-            if "woonoppervlakte" in t.lower() and "m²" in t:
-                area = collapse(t)
-                break
-        out.append(_card(
-            i,
-            keep=keep,
-            address=name,
-            link=_href(a),
-            city=text_of(c, "p.color-medium.fixed-lh"),
-            price=text_of(c, "p.heading-md.text-regular.color-primary"),
-            area=area,
-        ))
-    return out
+def vbt_card(c: Node) -> dict:
+    rows = []
+    for tr in select(c, "table tr"):
+        label = select_one(tr, "td:first-child")
+        value = select_one(tr, "td:nth-child(2)")
+        rows.append((None if label is None else label.text(), None if value is None else collapse(value.text())))
+    return _card(
+        address=text_of(c, "span.normal"),
+        city=text_of(c, "div.items > div:first-child"),
+        price=text_of(c, "div.price"),
+        area=_labelled(rows),
+        badge=text_of(c, "span.status.rentinuse"),
+        link=c.get("href"),
+    )
 
 
+def nederwoon_card(c: Node) -> dict:
+    a = select_one(c, "h2.heading-sm a.see-page-button")
+    name = None if a is None else collapse(a.text())
+    area = None
+    for li in select(c, "ul li"):
+        t = li.text()
+        if "woonoppervlakte" in t.lower() and "m²" in t:
+            area = collapse(t)
+            break
+    return _card(
+        keep=a is not None and a.get("href") is not None and bool(name),
+        address=name,
+        link=_href(a),
+        city=text_of(c, "p.color-medium.fixed-lh"),
+        price=text_of(c, "p.heading-md.text-regular.color-primary"),
+        area=area,
+    )
+
+
+def _all(selector: str):
+    return lambda doc: select(doc, selector)
+
+
+# Card elements and card readers of the eight layouts.
 LIST_SPECS = {
-    "vdbunt": list_vdbunt,
-    "pararius": list_pararius,
-    "zonnenberg": list_zonnenberg,
-    "ditters": list_ditters,
-    "interhouse": list_interhouse,
-    "vastgoednederland": list_vastgoednederland,
-    "vbt": list_vbt,
-    "nederwoon": list_nederwoon,
+    "vdbunt": ListSpec(_all("li.al2woning.aanbodEntry"), vdbunt_card),
+    "pararius": ListSpec(pararius_cards, pararius_card),
+    "zonnenberg": ListSpec(_all("article"), zonnenberg_card),
+    "ditters": ListSpec(ditters_cards, ditters_card),
+    "interhouse": ListSpec(_all("div.c-result-item.building-result"), interhouse_card),
+    "vastgoednederland": ListSpec(_all("div.col-12.col-sm-6.col-lg-4"), vastgoednederland_card),
+    "vbt": ListSpec(_all("a.property"), vbt_card),
+    "nederwoon": ListSpec(_all("div.location"), nederwoon_card),
 }
 
 
+def read_cards(spec, doc: Node):
+    """(ordinal, fields, error) per card of a page.
+
+    A ``ListSpec`` is read card by card, so one failing card gives an error
+    and the others are kept; a plain function of the page (a user's spec)
+    gives its cards as they are.
+    """
+    if isinstance(spec, ListSpec):
+        for i, node in enumerate(spec.cards(doc)):
+            try:
+                yield i, spec.card(node), None
+            except Exception as e:
+                yield i, None, f"{type(e).__name__}: {e}"
+    else:
+        for i, fields in enumerate(spec(doc)):
+            yield fields.get("ordinal", i), fields, None
+
+
 # ------------------------------------------------------------------ detail pages
 
 
@@ -393,10 +395,11 @@ DETAIL_SPECS = {
 def register_site(layout: str, list_spec=None, detail_spec=None) -> None:
     """Add a user-supplied site: page-to-cards and page-to-record functions.
 
-    The functions receive a parsed page (``html_dom.Node``) and return dicts
-    with the keys of ``CARD_FIELDS`` / ``DETAIL_FIELDS``; the same extraction
-    job and cleaning expressions then apply. Registered specs must be
-    importable on executors (define them in a module shipped with the job).
+    ``list_spec`` is a ``ListSpec`` (card elements, one card's fields) or a
+    function of a parsed page (``html_dom.Node``) returning card dicts with
+    the keys of ``CARD_FIELDS``; ``detail_spec`` returns one dict with the
+    keys of ``DETAIL_FIELDS``. The same extraction job and cleaning
+    expressions then apply. The specs travel with the job's task functions.
     """
     if list_spec is not None:
         LIST_SPECS[layout] = list_spec

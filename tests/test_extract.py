@@ -241,3 +241,23 @@ def test_saved_html_files_as_captures(spark, tmp_path):
     assert sorted((r["page_num"], r["address"]) for r in cards) == [
         (1, "Plein 1"), (1, "Plein 3"), (2, "Plein 1"), (2, "Plein 4")]
     assert all(r["run_ts"] == run for r in cards)
+
+
+def test_a_bad_card_is_skipped_and_reported(spark):
+    from rentwatch.operators import sitespecs
+
+    def strict_card(node):
+        # made-up failure: a reader that cannot handle one of the cards
+        if "Plein 2" in node.text():
+            raise ValueError("unreadable card")
+        return sitespecs.vbt_card(node)
+
+    custom = {"strict": (sitespecs.ListSpec(lambda doc: select(doc, "a.property"), strict_card), None)}
+    captures = spark.createDataFrame([(RUN, "Streng", "list", 1, "https://s.example/", 200, PAGES["vbt"], LANDED)],
+                                     SCHEMAS["captures"])
+    sources = spark.createDataFrame([("Streng", "strict", "https://s.example/", True)], SCHEMAS["site_sources"])
+    raw = ex.raw_cards_from_pages(ex.usable_pages(captures, sources), sources, custom=custom)
+    cards = ex.finish_cards(raw).collect()
+    assert sorted(r["address"] for r in cards) == ["Plein 1", "Plein 3"]
+    errors = ex.extraction_errors(raw).collect()
+    assert [e["message"] for e in errors] == ["card: ValueError: unreadable card"]
