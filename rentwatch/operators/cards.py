@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions.layouts import with_layout
-from rentwatch.functions.text import clean_text, key_text, parse_price, strip_ws
+from rentwatch.functions.text import clean_text, key_text, parse_price, parse_price_corrected, strip_ws
 from rentwatch.sources.tables import broadcast_if_small
 
 CARD_ID = ["run_ts", "source", "page_num", "position"]
@@ -94,7 +94,9 @@ def price_cap(
     return df.where(p.isNull() | (p == 0) | (p <= F.lit(max_price)))
 
 
-def with_listing_key(df: DataFrame, address="address", link="link", price_text="price_text") -> DataFrame:
+def with_listing_key(
+    df: DataFrame, address="address", link="link", price_text="price_text", corrected: bool = False
+) -> DataFrame:
     """Add address_key, link_key and price_key, the identity of a sighting within a broker.
 
     Cards with raw price text key on its parsed price; cards that already
@@ -102,7 +104,8 @@ def with_listing_key(df: DataFrame, address="address", link="link", price_text="
     price keying as 'N/A' the way a missing price is stored.
     """
     if price_text in df.columns:
-        price_key = parse_price(price_text).cast("string")
+        reader = parse_price_corrected if corrected else parse_price
+        price_key = reader(price_text).cast("string")
     else:
         price_key = F.coalesce(F.col("price").cast("string"), F.lit("N/A"))
     return df.withColumns(

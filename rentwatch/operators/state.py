@@ -32,6 +32,7 @@ from rentwatch.functions.text import (
     normalize_area,
     parse_city,
     parse_price,
+    parse_price_corrected,
     run_date,
     stable_id,
     strip_ws,
@@ -210,6 +211,7 @@ def prepared_sightings(
     as_of=None,
     max_pages: int = 5,
     max_price: int = 1500,
+    corrected_prices: bool = False,
 ) -> DataFrame:
     """Cards of the day's runs, paged, capped, tagged with their broker and keyed.
 
@@ -217,7 +219,9 @@ def prepared_sightings(
     (run_ts, page_num, position). With ``as_of`` None every run date is kept
     and ``run_date`` tells the day. The result is hash-partitioned by
     (broker_id, group_key), the partitioning every state step uses, so the
-    dedupe and the steps after it share one shuffle.
+    dedupe and the steps after it share one shuffle. ``corrected_prices``
+    reads plain and dot-decimal prices as written ('€ 1250' as 1250) instead
+    of by the Dutch rule; it changes prices and therefore keys.
     """
     df = cards
     if as_of is not None:
@@ -228,10 +232,11 @@ def prepared_sightings(
     fields = [c for c in CARD_FIELDS + ["price", "area"] if c in cards.columns]
     paged = page_cutoff(df, max_pages, carry=fields + ["run_date"])
     if "price_text" in paged.columns:
-        paged = paged.withColumn("price", parse_price("price_text"))
+        reader = parse_price_corrected if corrected_prices else parse_price
+        paged = paged.withColumn("price", reader("price_text"))
     priced = price_cap(paged, max_price)
     tagged = broker_lookup(priced, brokers).drop("broker_name")
-    keyed = with_listing_key(tagged).withColumn("group_key", group_key("address_key"))
+    keyed = with_listing_key(tagged, corrected=corrected_prices).withColumn("group_key", group_key("address_key"))
     keyed = keyed.repartition("broker_id", "group_key")
     return _first_per(
         keyed,

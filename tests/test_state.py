@@ -198,3 +198,15 @@ def test_page_cutoff_starts_at_page_one(spark):
     rows = [(RUN, BROKER, 0, 1, "nul"), (RUN, BROKER, 1, 2, "een"), (RUN, BROKER, 2, 3, "twee")]
     df = spark.createDataFrame(rows, "run_ts timestamp, source string, page_num int, position bigint, address string")
     assert sorted(r["address_clean"] for r in ops.page_cutoff(df, 5).collect()) == ["een", "twee"]
+
+
+def test_corrected_prices_option(spark, tmp_path):
+    cards = [(RUN, BROKER, 1, 1, "Weg 1", ROOT + "/weg-1", "Stad", "€ 1250", None, None, None, None)]
+    base = str(tmp_path / "c")
+    write_tables(spark, base, cards, [stored_row(1, "Weg 9", 1000, None)])
+    t = Tables(spark, base)
+    plain = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, D(2024, 1, 20)).first()
+    fixed = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, D(2024, 1, 20),
+                                  corrected_prices=True).first()
+    assert (plain["price"], plain["price_key"]) == (125, "125")
+    assert (fixed["price"], fixed["price_key"]) == (1250, "1250")
