@@ -169,15 +169,16 @@ def listing_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     """First and last day, days seen and card count of every broker's listing key."""
     t = Tables(spark, base)
     df = ops.with_listing_key(ops.broker_lookup(t.raw_cards, t.broker_registry))
-    return (
-        df.withColumn("run_date", run_date("run_ts"))
-        .groupBy("broker_id", "address_key", "link_key", "price_key")
-        .agg(
-            F.min("run_date").alias("first_date"),
-            F.max("run_date").alias("last_date"),
-            F.count_distinct("run_date").alias("days_seen"),
-            F.count(F.lit(1)).alias("cards"),
-        )
+    key = ["broker_id", "address_key", "link_key", "price_key"]
+    # Cards per key and day first (combined map-side), then the days per key.
+    per_day = df.withColumn("run_date", run_date("run_ts")).groupBy(*key, "run_date").agg(
+        F.count(F.lit(1)).alias("cards")
+    )
+    return per_day.groupBy(*key).agg(
+        F.min("run_date").alias("first_date"),
+        F.max("run_date").alias("last_date"),
+        F.count(F.lit(1)).alias("days_seen"),
+        F.sum("cards").alias("cards"),
     )
 
 
