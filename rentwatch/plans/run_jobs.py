@@ -21,7 +21,12 @@ from rentwatch.streaming import listing_stream as ls
 def listing_run_batch(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Events of every day of the captured crawl: pages extracted, paged, capped and merged."""
     t = Tables(spark, base)
-    cards = ex.extract_cards(t.captures, t.site_sources)
+    # Pages are parsed once: the extracted cards are written to a new folder
+    # under the shared checkpoint folder, then the date range and the events
+    # both read that table.
+    path = job_dir(spark, "extracted-cards")
+    ex.extract_cards(t.captures, t.site_sources).write.mode("errorifexists").parquet(path)
+    cards = spark.read.parquet(path)
     return events_from_cards(cards, t.broker_registry, t.site_sources, t.stored_property, days)
 
 
