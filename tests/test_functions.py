@@ -203,3 +203,62 @@ def test_links_and_dom_on_independent_pages(spark, data_root):
     for (html,) in pages.select("html").collect():
         doc = parse(html)
         assert select(doc, "body, html, div, p, a") is not None
+
+
+def _price_rule(text):
+    import re
+
+    m = re.search(r"[0-9]{1,3}(?:[.,][0-9]{3})*(?:[.,][0-9]{2})?", text or "")
+    if not m:
+        return 0
+    s = m.group(0).replace(".", "")
+    if re.fullmatch(r"[0-9]+,[0-9]{2}", s):
+        s = s.split(",")[0]
+    return int(s.replace(",", ""))
+
+
+def _corrected_rule(text):
+    import re
+
+    m = re.search(r"[0-9]+(?:[.,][0-9]+)*", text or "")
+    if not m:
+        return 0
+    return int(re.sub(r"[.,]", "", re.sub(r"[.,][0-9]{1,2}$", "", m.group(0))))
+
+
+price_text = st.text(alphabet="0123456789.,- €ap", max_size=15)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(price_text, min_size=50, max_size=200))
+def test_price_readers_follow_their_rules(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(T.parse_price("t"), T.parse_price_corrected("t")).collect()
+    assert [(r[0], r[1]) for r in got] == [(_price_rule(t), _corrected_rule(t)) for t in texts]
+
+
+_WHITE = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\u2028\u2029")
+
+
+def _clean_rule(text):
+    import unicodedata
+
+    if text is None:
+        return None
+    out, gap = [], False
+    for ch in text:
+        if ch in _WHITE or unicodedata.category(ch) == "Zs":
+            gap = True
+        else:
+            if gap and out:
+                out.append(" ")
+            out.append(ch)
+            gap = False
+    return "".join(out) or None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="ab \u00e9\t\n\x0b\x1c\x85\xa0\u2002\u2028\u3000-", max_size=12), min_size=50, max_size=200))
+def test_clean_text_follows_its_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(T.clean_text("t")).collect()] == [_clean_rule(t) for t in texts]
