@@ -29,6 +29,7 @@ from rentwatch.operators import reports as rp
 from rentwatch.operators import state as st
 from rentwatch.operators.cards import page_cutoff
 from rentwatch.plans.common import Tables
+from rentwatch.sources.tables import path_exists
 
 STATE_COLS = ["property_id", "broker_id", "adres", "address_key", "link_key", "price_key", "last_seen"]
 
@@ -44,11 +45,9 @@ def state_path(out_dir: str, as_of) -> str:
 def load_state(spark: SparkSession, base: str, out_dir: str, as_of) -> DataFrame:
     """The state left by the day before ``as_of``, or the legacy table keyed from its text."""
     prev = state_path(out_dir, _day(as_of) - dt.timedelta(days=1))
-    try:
+    if path_exists(spark, prev):
         return spark.read.parquet(prev).select(*STATE_COLS)
-    except Exception:
-        stored = Tables(spark, base).stored_property
-        return st.stored_keys(stored).select(*STATE_COLS)
+    return st.stored_keys(Tables(spark, base).stored_property).select(*STATE_COLS)
 
 
 def run_day(

@@ -55,6 +55,12 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark a dimension table for broadcast when its planned size is within ``max_bytes``.
 

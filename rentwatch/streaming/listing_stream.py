@@ -39,13 +39,7 @@ from rentwatch.functions.text import run_date
 from rentwatch.operators import events as ev
 from rentwatch.operators import extract as ex
 from rentwatch.operators import state as st
-from rentwatch.sources.tables import broadcast_if_small
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+from rentwatch.sources.tables import broadcast_if_small, path_exists
 
 
 class _Attempt:
@@ -82,10 +76,10 @@ def read_table(spark: SparkSession, out_dir: str, name: str, running=None) -> Da
     any committed attempt of that micro-batch. None when nothing was written.
     """
     path = f"{out_dir}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     keep = None
-    if _exists(spark, f"{out_dir}/commits"):
+    if path_exists(spark, f"{out_dir}/commits"):
         keep = spark.read.parquet(f"{out_dir}/commits").groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     if running is not None:
         mine = spark.createDataFrame([running], "batch_id INT, attempt STRING")
