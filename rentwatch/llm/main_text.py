@@ -148,6 +148,8 @@ def is_main(tree, x: np.ndarray) -> np.ndarray:
 def main_text(html: str, tree) -> str:
     """Article text of one page: its blocks in order, joined by one space."""
     blocks = text_blocks(html)
+    if not blocks:
+        return ""
     return " ".join(b[0] for b, kept in zip(blocks, is_main(tree, block_features(blocks))) if kept)
 
 
