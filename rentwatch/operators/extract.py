@@ -203,7 +203,7 @@ def finish_cards(raw: DataFrame) -> DataFrame:
     )
     # Repeated deliveries of a page share its identity and markup hash: drop
     # their cards here, on small rows, instead of shuffling the markup.
-    raw = raw.where(F.col("error").isNull() & F.col("keep")).repartition("page_id").dropDuplicates(PAGE + ["ordinal"])
+    raw = raw.where(F.col("error").isNull() & F.coalesce("keep", F.lit(True))).repartition("page_id").dropDuplicates(PAGE + ["ordinal"])
     df = raw.select(
         "run_ts", "source", "page_num", "url", "layout", "page_id", "ordinal", "badge",
         address.alias("address"), link.alias("link"), city.alias("city"),
@@ -297,7 +297,8 @@ def raw_details(captures: DataFrame, sources: DataFrame, layouts=None, custom=No
     return out.dropDuplicates(["run_ts", "source", "url", "status", "page_id"])
 
 
-CITY_IN_ADDRESS = r"\b[0-9]{4}\s*[A-Z]{2}\b\s+([A-Z][a-z]+(?:\s+[A-Z][a-z]+)*)"
+# The place name follows the postcode and ends at a comma, a bracket or the end.
+CITY_IN_ADDRESS = r"[0-9]{4} ?[A-Z]{2}[ ,]+([^,(]*[^,( ])"
 
 
 def finish_details(raw: DataFrame) -> DataFrame:

@@ -96,10 +96,8 @@ class _Builder(HTMLParser):
 def parse(html: str) -> Node:
     """Element tree of a page; unclosed and truncated markup is tolerated."""
     b = _Builder()
-    try:
-        b.feed(html or "")
-    except Exception:
-        pass
+    b.feed(html or "")
+    b.close()  # hands over text that was cut off inside an entity or a tag
     return b.root
 
 
@@ -241,10 +239,3 @@ def text_of(scope: Node, sel: str) -> str | None:
     """Collapsed text of the first match; '' when blank, None when absent."""
     n = select_one(scope, sel)
     return None if n is None else collapse(n.text())
-
-
-def ancestor(n: Node, tag: str):
-    p = n.parent
-    while p is not None and p.tag != tag:
-        p = p.parent
-    return p

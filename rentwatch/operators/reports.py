@@ -79,14 +79,18 @@ def digest_totals(classified: DataFrame, as_of) -> DataFrame:
     ).select(lit_date(as_of).alias("as_of"), "n_new", "n_brokers")
 
 
-def run_summary(scraped: DataFrame, counts: DataFrame, brokers: DataFrame, as_of) -> DataFrame:
+def run_summary(day_cards: DataFrame, scraped: DataFrame, counts: DataFrame, brokers: DataFrame, as_of) -> DataFrame:
     """Per source: scraped (paged, before the cap), new and existing; plus a total row.
 
-    ``scraped`` are the day's paged cards (before the price cap) and
+    ``day_cards`` are all cards of the day: every source among them has a row,
+    also one whose pages are all beyond the cut-off. ``scraped`` are the day's
+    paged cards (before the price cap) and
     ``counts`` the day's per-broker new, existing and removed counts. The
     total row has source NULL and the day's removals over all brokers.
     """
-    per_source = scraped.groupBy("source").agg(F.count(F.lit(1)).alias("scraped"))
+    per_source = day_cards.select("source").distinct().join(
+        scraped.groupBy("source").agg(F.count(F.lit(1)).alias("scraped")), "source", "left"
+    ).select("source", F.coalesce("scraped", F.lit(0)).alias("scraped"))
     ids = brokers.groupBy("broker_name").agg(F.min("broker_id").alias("broker_id"))
     rows = (
         per_source.join(ids, per_source["source"] == ids["broker_name"], "left")

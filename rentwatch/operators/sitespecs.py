@@ -16,7 +16,8 @@ from __future__ import annotations
 import re
 from typing import Callable, NamedTuple
 
-from rentwatch.operators.html_dom import Node, ancestor, collapse, select, select_one, text_of
+from rentwatch.functions.layouts import TYPE_NAMES
+from rentwatch.operators.html_dom import Node, collapse, select, select_one, text_of
 
 CARD_FIELDS = (
     "ordinal", "address", "link", "city", "price", "area", "badge", "card_ref", "slug_city", "keep",
@@ -114,7 +115,7 @@ def zonnenberg_card(c: Node) -> dict:
             link = h
             break
     if link is None:
-        link = _href(ancestor(c, "a"))
+        link = _href(c.parent if c.parent is not None and c.parent.tag == "a" else None)
     return _card(
         address=text_of(c, "h4"),
         city=text_of(c, "span.d-block.place"),
@@ -140,7 +141,7 @@ def ditters_card(c: Node) -> dict:
             break
     link = c.get("href")
     if link is None:
-        link = _first_href(*[a for a in select(c, "a") if a.get("href") is not None][:1])
+        link = _first_href(*select(c, "a")[:1])
     return _card(
         address=text_of(c, "h4.title"),
         city=text_of(c, "div.UITextArea.element-content span"),
@@ -157,7 +158,7 @@ def interhouse_card(c: Node) -> dict:
         h = select_one(item, "p.c-result-item__data-header")
         v = select_one(item, "p.c-result-item__data-value")
         pairs.append((None if h is None else h.text(), _stripped_join(v)))
-    anchors = [a for a in select(c, "a") if a.get("href") is not None]
+    anchors = select(c, "a")
     link = _first_href(
         select_one(c, "div.c-result-item__button-wrapper a"),
         select_one(c, "a.c-button"),
@@ -400,7 +401,10 @@ def register_site(layout: str, list_spec=None, detail_spec=None) -> None:
     the keys of ``CARD_FIELDS``; ``detail_spec`` returns one dict with the
     keys of ``DETAIL_FIELDS``. The same extraction job and cleaning
     expressions then apply. The specs travel with the job's task functions.
+    Sources whose type name is ``layout`` are dispatched to it from then on.
     """
+    TYPE_NAMES.setdefault(layout.lower(), (layout.lower(), None))
+    layout = layout.lower()
     if list_spec is not None:
         LIST_SPECS[layout] = list_spec
     if detail_spec is not None:

@@ -10,10 +10,10 @@ Parquet has no UPDATE or DELETE, so every run writes new tables:
 ``<out>/outbox/as_of=D``     the digest message, when anything is new
 ``<out>/summary/as_of=D``    counts per source and in total
 
-A day's run reads the state written by the previous day (or upgrades the
-legacy table on the first day). Every output is written once: a run refuses
-to write where a folder already exists, so nothing is overwritten or
-deleted, and a finished day is never rewritten by accident.
+A day's run reads the latest finished state before it (or upgrades the legacy
+table when there is none), so days may be skipped. Every output is written
+once and nothing is overwritten or deleted: a repeated run keeps what an
+earlier attempt finished and goes on from there.
 """
 
 from __future__ import annotations
@@ -43,13 +43,38 @@ def state_path(out_dir: str, as_of) -> str:
 
 
 def load_state(spark: SparkSession, base: str, out_dir: str, as_of) -> DataFrame:
-    """The state left by the day before ``as_of``, or the legacy table keyed from its text."""
-    prev = state_path(out_dir, _day(as_of) - dt.timedelta(days=1))
-    if path_exists(spark, prev):
-        return spark.read.parquet(prev).select(*STATE_COLS)
+    """The latest finished state before ``as_of``; the legacy table only when there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/state")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+    written = sorted((dt.date.fromisoformat(n.removeprefix("as_of=")) for n in names if n.startswith("as_of=")), reverse=True)
+    for day in written:
+        if day < _day(as_of) and is_finished(spark, state_path(out_dir, day)):
+            return spark.read.parquet(state_path(out_dir, day)).select(*STATE_COLS)
     return st.stored_keys(Tables(spark, base).stored_property).select(*STATE_COLS)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_step(df: DataFrame, path: str) -> DataFrame:
+    """Write one output of a day unless an earlier attempt finished it; return it as stored.
+
+    A write that died leaves no data files, only its folder, and is done again.
+    """
+    spark = df.sparkSession
+    if not is_finished(spark, path):
+        df.write.mode("append" if _has_no_data(spark, path) else "errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _has_no_data(spark: SparkSession, path: str) -> bool:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
+    return not list(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or [])
+
+
 def run_day(
     spark: SparkSession,
     base: str,
@@ -60,37 +85,36 @@ def run_day(
     max_price: int = 1500,
     recipients=None,
 ) -> dict:
-    """Run one day: register brokers, merge the day's cards into the state, write every output."""
+    """Run one day: register brokers, merge the day's cards into the state, write every output.
+
+    A run that died halfway can be repeated: it goes on after the last
+    finished output. A finished day is refused.
+    """
     d = _day(as_of)
     t = Tables(spark, base)
     tag = f"as_of={d.isoformat()}"
+    if is_finished(spark, f"{out_dir}/summary/{tag}"):
+        raise FileExistsError(f"the run of {d.isoformat()} is finished")
 
     registry, reg_errors = st.broker_register(t.site_sources, t.broker_registry)
-    registry.write.mode("errorifexists").parquet(f"{out_dir}/registry/{tag}")
-    registry = spark.read.parquet(f"{out_dir}/registry/{tag}").drop("created")
-    errors = reg_errors.unionByName(pg.dispatch_errors(pg.site_dispatch(t.site_sources)))
-    errors.write.mode("errorifexists").parquet(f"{out_dir}/errors/{tag}")
+    registry = write_step(registry, f"{out_dir}/registry/{tag}").drop("created")
+    write_step(reg_errors.unionByName(pg.dispatch_errors(pg.site_dispatch(t.site_sources))), f"{out_dir}/errors/{tag}")
 
     state = load_state(spark, base, out_dir, d)
     # The day's sightings feed the merge, the digest and the summary: write
     # them once and read them back, so the cards are read and paged once.
-    prepared = f"{out_dir}/sightings/{tag}"
-    st.prepared_sightings(t.raw_cards, registry, t.site_sources, d, max_pages, max_price).write.mode(
-        "errorifexists"
-    ).parquet(prepared)
-    sightings = spark.read.parquet(prepared)
+    sightings = write_step(st.prepared_sightings(t.raw_cards, registry, t.site_sources, d, max_pages, max_price),
+                           f"{out_dir}/sightings/{tag}")
     classified = st.classify_listings(sightings, state)
-    changes = st.state_merge(state, sightings, t.site_sources, d, days)
-    feed = f"{out_dir}/changes/run_date={d.isoformat()}"
-    changes.write.mode("errorifexists").parquet(feed)
-    changes = spark.read.parquet(feed)
-    st.next_state(changes).write.mode("errorifexists").parquet(state_path(out_dir, d))
+    changes = write_step(st.state_merge(state, sightings, t.site_sources, d, days),
+                         f"{out_dir}/changes/run_date={d.isoformat()}")
+    write_step(st.next_state(changes), state_path(out_dir, d))
 
     groups = rp.group_by_broker(classified, registry, t.site_sources)
-    rp.digest_message(groups, d, recipients=recipients).write.mode("errorifexists").parquet(f"{out_dir}/outbox/{tag}")
-    scraped = page_cutoff(t.raw_cards.where(run_date("run_ts") == F.lit(d)), max_pages)
-    summary = rp.run_summary(scraped, st.day_counts(state, sightings, d, days), registry, d)
-    summary.write.mode("errorifexists").parquet(f"{out_dir}/summary/{tag}")
+    write_step(rp.digest_message(groups, d, recipients=recipients), f"{out_dir}/outbox/{tag}")
+    day_cards = t.raw_cards.where(st.day_prefilter(d) & (run_date("run_ts") == F.lit(d)))
+    summary = rp.run_summary(day_cards, page_cutoff(day_cards, max_pages), st.day_counts(state, sightings, d, days), registry, d)
+    write_step(summary, f"{out_dir}/summary/{tag}")
     return {"as_of": d.isoformat(), "state": state_path(out_dir, d)}
 
 

@@ -241,7 +241,7 @@ def quarantine_errors(spark: SparkSession, base: str) -> DataFrame:
     checked = pg.captures_checked(t.captures, t.site_sources).where(F.col("reason").isNotNull())
     capture_errors = checked.select(
         "run_ts", "source", "url", F.lit("capture").alias("stage"), F.col("reason").alias("message")
-    )
+    ).distinct()  # a failed page delivered twice is one error
     dispatch = pg.dispatch_errors(pg.site_dispatch(t.site_sources))
     raw = ex.raw_cards_from_pages(ex.usable_pages(t.captures, t.site_sources), t.site_sources)
     return reduce(DataFrame.unionByName, [capture_errors, dispatch, ex.extraction_errors(raw)])

@@ -38,7 +38,7 @@ def run_summary(spark: SparkSession, base: str, as_of=None, days: int = DEFAULT_
     day_cards = t.raw_cards.where(st.day_prefilter(d) & (run_date("run_ts") == lit_date(d)))
     scraped = page_cutoff(day_cards, DEFAULT_MAX_PAGES)
     counts = st.day_counts(t.stored_property, day_sightings(t, d), d, days)
-    return rp.run_summary(scraped, counts, t.broker_registry, d)
+    return rp.run_summary(day_cards, scraped, counts, t.broker_registry, d)
 
 
 def digest_outbox(spark: SparkSession, base: str, as_of=None, recipients=None) -> DataFrame:
@@ -68,13 +68,14 @@ RUN_SUMMARY_SQL = f"""
 WITH {q.day_ctes()},
 ids AS (SELECT broker_name, min(broker_id) AS broker_id FROM broker_registry GROUP BY broker_name),
 per_source AS (
-    SELECT p.source, count(*) AS scraped,
+    SELECT d.source, count(p.source) AS scraped,
         coalesce(max(c.n_new), 0) AS n_new, coalesce(max(c.n_existing), 0) AS n_existing
-    FROM paged p LEFT JOIN ids ON p.source = ids.broker_name
+    FROM (SELECT DISTINCT source FROM raw_cards WHERE {q.local_date('run_ts')} = {q.FIRST_RUN_DATE}) d
+    LEFT JOIN paged p ON p.source = d.source LEFT JOIN ids ON d.source = ids.broker_name
     LEFT JOIN (SELECT broker_id, count(*) FILTER (WHERE status = 'new') AS n_new,
                       count(*) FILTER (WHERE status = 'existing') AS n_existing
                FROM classified GROUP BY broker_id) c ON c.broker_id = ids.broker_id
-    GROUP BY p.source)
+    GROUP BY d.source)
 SELECT {q.FIRST_RUN_DATE} AS as_of, source, scraped, n_new, n_existing, CAST(NULL AS BIGINT) AS n_removed FROM per_source
 UNION ALL
 SELECT {q.FIRST_RUN_DATE}, NULL, coalesce(sum(scraped), 0), coalesce(sum(n_new), 0), coalesce(sum(n_existing), 0),

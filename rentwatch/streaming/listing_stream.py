@@ -42,6 +42,15 @@ from rentwatch.operators import state as st
 from rentwatch.sources.tables import broadcast_if_small, path_exists
 
 
+# Schemas of the tables that are read before or without being written.
+MARKS = "batch_id INT, attempt STRING"
+TABLE_SCHEMAS = {
+    "groups": f"broker_id BIGINT, group_key STRING, {MARKS}",
+    "days": f"run_date DATE, {MARKS}",
+    "events": f"{ev.EVENT_SCHEMA}, group_key STRING, {MARKS}",
+}
+
+
 class _Attempt:
     """One attempt at one micro-batch: where it writes and what it may read.
 
@@ -54,13 +63,16 @@ class _Attempt:
     def __init__(self, spark: SparkSession, out_dir: str, batch_id: int):
         self.spark, self.out, self.batch_id = spark, out_dir, batch_id
         self.attempt = "a" + uuid.uuid4().hex
+        self.schemas = dict(TABLE_SCHEMAS)
 
     def write(self, df: DataFrame, name: str, *parts: str) -> None:
         tagged = df.withColumns({"batch_id": F.lit(self.batch_id), "attempt": F.lit(self.attempt)})
+        self.schemas[name] = tagged.schema
         tagged.write.mode("append").partitionBy("batch_id", "attempt", *parts).parquet(f"{self.out}/{name}")
 
     def read(self, name: str, include_self: bool = True) -> DataFrame | None:
-        return read_table(self.spark, self.out, name, (self.batch_id, self.attempt) if include_self else None)
+        running = (self.batch_id, self.attempt) if include_self else None
+        return read_table(self.spark, self.out, name, running, self.schemas[name])
 
     def commit(self) -> None:
         marker = self.spark.createDataFrame(
@@ -69,11 +81,12 @@ class _Attempt:
         marker.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{self.out}/commits")
 
 
-def read_table(spark: SparkSession, out_dir: str, name: str, running=None) -> DataFrame | None:
+def read_table(spark: SparkSession, out_dir: str, name: str, running=None, schema=None) -> DataFrame | None:
     """Rows of a stream table from committed attempts (one per micro-batch).
 
     ``running`` is a (batch_id, attempt) pair whose rows are read instead of
     any committed attempt of that micro-batch. None when nothing was written.
+    The schema is declared, since a micro-batch without rows leaves no file.
     """
     path = f"{out_dir}/{name}"
     if not path_exists(spark, path):
@@ -86,7 +99,7 @@ def read_table(spark: SparkSession, out_dir: str, name: str, running=None) -> Da
         keep = mine if keep is None else keep.where(F.col("batch_id") != running[0]).unionByName(mine)
     if keep is None:
         return None
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(path)
     return rows.join(broadcast_if_small(keep), ["batch_id", "attempt"]).drop("attempt")
 
 

@@ -81,3 +81,18 @@ def test_write_paths(spark, data_root, tmp_path):
     msg = report_jobs.digest_outbox(spark, base, first)
     report_jobs.write_outbox(msg, out)
     assert spark.read.parquet(f"{out}/outbox").count() == msg.count() <= 1
+
+
+def test_skipped_day_and_repeated_run_keep_the_state(spark, data_root, tmp_path):
+    import datetime as dt
+
+    base, out = folder(data_root, "odd"), str(tmp_path / "skip")
+    first, _ = run_date_range(Tables(spark, base).raw_cards)
+    third = first + dt.timedelta(days=2)
+    daily_run.run_day(spark, base, out, first)
+    kept = spark.read.parquet(daily_run.state_path(out, first))
+    (tmp_path / "skip" / "registry" / f"as_of={third.isoformat()}").mkdir()  # left by a run that died while writing
+    assert daily_run.load_state(spark, base, out, third).count() == kept.count()
+    daily_run.run_day(spark, base, out, third)
+    feed = spark.read.parquet(f"{out}/changes/run_date={third.isoformat()}")
+    assert feed.where("status <> 'new'").count() == kept.count()
