@@ -8,6 +8,7 @@ are stitched at the first such boundary. Decoding concatenates raw bytes.
 
 from __future__ import annotations
 
+from hashlib import sha256
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -113,14 +114,22 @@ def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
     return tokens.withColumn("bytes", decoded(F.col("ids")))
 
 
-def token_digests(tokens: DataFrame, vocabulary: int = 1 << 17) -> DataFrame:
-    """doc_id, n_tokens, and SHA-256 of the comma-joined decimal ids and of the decoded bytes."""
-    numbers = [str(i) for i in range(vocabulary)]
+def token_digests(tokens: DataFrame, ranks: bytes) -> DataFrame:
+    """doc_id, n_tokens, and SHA-256 of the comma-joined decimal ids and of the bytes they decode to.
 
-    @F.arrow_udf("string")
-    def joined(ids: pa.Array) -> pa.Array:
-        name = numbers.__getitem__
-        return pa.array([",".join(map(name, np.frombuffer(i, dtype="<u4").tolist())) for i in ids.to_pylist()], pa.string())
+    Ids are decoded one text at a time, so that only digests leave the task.
+    """
+
+    @F.arrow_udf("ids_sha256 string, decoded_sha256 string")
+    def digests(packed: pa.Array) -> pa.Array:
+        encoding = rank_encoding(ranks)
+        name = [str(i) for i in range(encoding.n_vocab)].__getitem__
+        rows = []
+        for ids in packed:
+            ids = np.frombuffer(ids.as_py(), dtype="<u4").tolist()
+            rows.append((sha256(",".join(map(name, ids)).encode()).hexdigest(), sha256(encoding.decode_bytes(ids)).hexdigest()))
+        columns = list(zip(*rows)) or [(), ()]
+        return pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in columns], names=["ids_sha256", "decoded_sha256"])
 
     return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                         F.sha2(joined(F.col("ids")), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+                         digests(F.col("ids")).alias("d")).select("doc_id", "n_tokens", "d.*")

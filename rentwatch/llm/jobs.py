@@ -56,7 +56,7 @@ def document_byte_bpe(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     tokens = byte_bpe.encode_texts(read_table(spark, base, "documents"), ranks)
-    return byte_bpe.token_digests(byte_bpe.decode_ids(tokens, ranks))
+    return byte_bpe.token_digests(tokens, ranks)
 
 
 def document_quality_loss(spark: SparkSession, base: str) -> DataFrame:
