@@ -7,18 +7,22 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+TEXTS_AT_ONCE = 512
+
 
 def per_text(setup: Callable[[], Callable[[list], pa.Array]], returns: str):
-    """A Spark column function that works on batches of texts.
+    """A Spark column function that works on lists of texts.
 
     ``setup`` runs once per task and returns the function applied to each
-    batch; a null text reaches it as an empty one.
+    list; a null text reaches it as an empty one. Lists are short, whatever
+    the session's Arrow batch size, to keep a task's memory small.
     """
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = setup()
         for batch in batches:
-            yield work([text or "" for text in batch.to_pylist()])
+            parts = [batch.slice(start, TEXTS_AT_ONCE) for start in range(0, max(len(batch), 1), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays([work([text or "" for text in part.to_pylist()]) for part in parts])
 
     return apply

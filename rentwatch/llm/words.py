@@ -19,7 +19,7 @@ import numpy as np
 GAP_BEFORE_GAP = re.compile(r" (?!\S)")
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 WORD_THEN_MARK = re.compile(r"( ?[^\W\d_]+)([^\w\s].*)", re.DOTALL)
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 150_000
 
 # How the rank files split a text into pre-tokens.
 SPLIT_PATTERN = (
