@@ -5,24 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 TEXTS_AT_ONCE = 512
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python in batches of TEXTS_AT_ONCE rows at most, for the rest of the session."""
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= TEXTS_AT_ONCE:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_AT_ONCE))
 
 
 def per_text(setup: Callable[[], Callable[[list], pa.Array]], returns: str):
     """A Spark column function that works on lists of texts.
 
     ``setup`` runs once per task and returns the function applied to each
-    list; a null text reaches it as an empty one. Lists are short, whatever
-    the session's Arrow batch size, to keep a task's memory small.
+    list; a null text reaches it as an empty one. Lists are short, to keep a
+    task's memory small.
     """
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = setup()
         for batch in batches:
-            parts = [batch.slice(start, TEXTS_AT_ONCE) for start in range(0, max(len(batch), 1), TEXTS_AT_ONCE)]
-            yield pa.concat_arrays([work([text or "" for text in part.to_pylist()]) for part in parts])
+            yield work([text or "" for text in batch.to_pylist()])
 
     return apply

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwatch.llm.columns import use_small_batches
 from rentwatch.llm.words import vocabulary_encoder
 
 BLOCK_IDS = 1 << 16
@@ -73,6 +74,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: bytes, end_id:
         if docs:
             yield row()
 
+    use_small_batches(documents.sparkSession)
     parts = parts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(chunks, CHUNK_ROW).write.option("compression", "uncompressed").parquet(path)
