@@ -118,12 +118,16 @@ def in_training_fold(doc_id: Column) -> Column:
 
 
 def training_texts(documents: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int) -> DataFrame:
-    """Labelled texts of the training fold (text, toxic), at most about the given numbers, drawn by hash."""
+    """Labelled texts of the training fold (text, toxic), at most about the given numbers, drawn by hash.
+
+    The drawn ids are about ``max_toxic + max_clean`` at any size, so they go
+    to the documents and no text is moved; a label given twice counts once.
+    """
     labels = labels.where(in_training_fold(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = dict(labels.groupBy("toxic").count().collect())
     share = F.when(F.col("toxic") == 1, max_toxic / max(counts.get(1, 0), 1)).otherwise(max_clean / max(counts.get(0, 0), 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    return documents.select("doc_id", "text").join(drawn, "doc_id").where("text is not null").select("text", "toxic")
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null").select("text", "toxic")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
