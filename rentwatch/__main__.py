@@ -1,6 +1,7 @@
 """Command line: run a day, the whole history, the streams, or the ingest.
 
     python -m rentwatch day --data DIR --out DIR --as-of 2024-03-04
+    python -m rentwatch captures --data DIR --out DIR
     python -m rentwatch events --data DIR --out DIR
     python -m rentwatch stream-cards --data DIR --out DIR
     python -m rentwatch stream-captures --data DIR --out DIR
@@ -18,7 +19,7 @@ from rentwatch.session import build_session
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="rentwatch")
-    p.add_argument("command", choices=["day", "events", "stream-cards", "stream-captures", "ingest"])
+    p.add_argument("command", choices=["day", "captures", "events", "stream-cards", "stream-captures", "ingest"])
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--as-of")
@@ -31,6 +32,10 @@ def main(argv=None) -> None:
         from rentwatch.plans.daily_run import run_day
 
         print(run_day(spark, a.data, a.out, a.as_of, a.days, max_price=a.max_price))
+    elif a.command == "captures":
+        from rentwatch.plans.run_jobs import listing_run_batch
+
+        listing_run_batch(spark, a.data, a.days, out_dir=a.out)
     elif a.command == "events":
         from rentwatch.plans.event_jobs import listing_events
 

@@ -219,8 +219,12 @@ def replay_groups(
 
 def final_state(sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7) -> DataFrame:
     """The listings held after ``last_day``: every row not removed, with its last_seen."""
-    out = replay_groups(sightings, stored, first_day, last_day, days, with_state=True)
-    return out.where(F.col("status") == "held").select(
+    return held_listings(replay_groups(sightings, stored, first_day, last_day, days, with_state=True))
+
+
+def held_listings(history: DataFrame) -> DataFrame:
+    """The listings a replay with ``with_state`` still held at its end."""
+    return history.where(F.col("status") == "held").select(
         "listing_id", "broker_id", "address", "price_key",
         F.date_from_unix_date("last_seen_day").alias("last_seen"),
     )
@@ -250,8 +254,8 @@ def relisted_listings(events: DataFrame) -> DataFrame:
     """'new' events of keys that had an earlier 'removed' event, with the gap in days.
 
     The latest earlier removal is found with a running ``max`` over a window
-    per key ordered by date; removals sort before new events of the same
-    date, matching "earlier" as strictly before.
+    per key ordered by date; only a removal strictly before the new event's
+    date counts.
     """
     from pyspark.sql.window import Window
 

@@ -20,9 +20,11 @@ from rentwatch.functions.text import (
     local_run_text,
     normalize_area,
     parse_city,
+    run_date,
 )
 from rentwatch.sources.tables import broadcast_if_small
 
+
 def digest_fields(new_rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Display fields of new sightings: cleaned text with 'N/A', price text, absolute link or '#'."""
     src = sources.select("source", layout_of("site_type").alias("layout"), site_root("url").alias("root"))
@@ -116,6 +118,42 @@ def run_summary(day_cards: DataFrame, scraped: DataFrame, counts: DataFrame, bro
     return rows.unionByName(totals).select(lit_date(as_of).alias("as_of"), "*")
 
 
+def daily_summaries(
+    cards: DataFrame, scraped: DataFrame, sightings: DataFrame, day_counts: DataFrame, brokers: DataFrame
+) -> DataFrame:
+    """The run summary of every day of a history, in the columns of ``run_summary``.
+
+    ``cards`` are all cards and ``scraped`` the paged ones; ``sightings`` are
+    the prepared ones (one per broker, day and listing key) and
+    ``day_counts`` the listings new and removed per event_date and broker. A
+    day on which listings only expired has just its total row.
+    """
+    day = run_date("run_ts").alias("as_of")
+    seen = sightings.groupBy(F.col("run_date").alias("as_of"), "broker_id").agg(F.count(F.lit(1)).alias("n_seen"))
+    counts = seen.join(day_counts.withColumnRenamed("event_date", "as_of"), ["as_of", "broker_id"], "left")
+    ids = brokers.groupBy("broker_name").agg(F.min("broker_id").alias("broker_id"))
+    n_new = F.coalesce("n_new", F.lit(0)).cast("bigint")
+    rows = (
+        cards.select(day, "source").distinct()
+        .join(scraped.groupBy(day, "source").agg(F.count(F.lit(1)).alias("scraped")), ["as_of", "source"], "left")
+        .join(broadcast_if_small(ids.withColumnRenamed("broker_name", "source")), "source", "left")
+        .join(counts.drop("n_removed"), ["as_of", "broker_id"], "left")
+        .select(
+            "as_of", "source", F.coalesce("scraped", F.lit(0)).cast("bigint").alias("scraped"), n_new.alias("n_new"),
+            (F.coalesce("n_seen", F.lit(0)) - n_new).alias("n_existing"), F.lit(None).cast("bigint").alias("n_removed"),
+        )
+    )
+    zero = F.lit(0).cast("bigint")
+    removed = day_counts.select(
+        F.col("event_date").alias("as_of"), F.lit(None).cast("string").alias("source"),
+        zero.alias("scraped"), zero.alias("n_new"), zero.alias("n_existing"), "n_removed",
+    )
+    totals = rows.unionByName(removed).groupBy("as_of").agg(
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in ("scraped", "n_new", "n_existing", "n_removed")]
+    )
+    return rows.unionByName(totals.withColumn("source", F.lit(None).cast("string")))
+
+
 def _cell(c: Column) -> Column:
     return F.concat(F.lit("<td>"), html_escape(c), F.lit("</td>"))
 

@@ -29,7 +29,7 @@ from rentwatch.operators import reports as rp
 from rentwatch.operators import state as st
 from rentwatch.operators.cards import page_cutoff
 from rentwatch.plans.common import Tables
-from rentwatch.sources.tables import path_exists
+from rentwatch.sources.tables import is_finished, write_step
 
 STATE_COLS = ["property_id", "broker_id", "adres", "address_key", "link_key", "price_key", "last_seen"]
 
@@ -54,27 +54,6 @@ def load_state(spark: SparkSession, base: str, out_dir: str, as_of) -> DataFrame
     return st.stored_keys(Tables(spark, base).stored_property).select(*STATE_COLS)
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written to its end."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def write_step(df: DataFrame, path: str) -> DataFrame:
-    """Write one output of a day unless an earlier attempt finished it; return it as stored.
-
-    A write that died leaves no data files, only its folder, and is done again.
-    """
-    spark = df.sparkSession
-    if not is_finished(spark, path):
-        df.write.mode("append" if _has_no_data(spark, path) else "errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def _has_no_data(spark: SparkSession, path: str) -> bool:
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
-    return not list(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or [])
-
-
 def run_day(
     spark: SparkSession,
     base: str,

@@ -80,12 +80,17 @@ def daily_digests(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> D
     t = Tables(spark, base)
     first, last = run_date_range(t.raw_cards)
     sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, None)
+    history = ev.replay_groups(sightings, t.stored_property, first, last, days, payload=DIGEST_FIELDS)
+    return digests_of_history(history, sightings, t.broker_registry, t.site_sources)
+
+
+def digests_of_history(history: DataFrame, sightings: DataFrame, brokers: DataFrame, sources: DataFrame) -> DataFrame:
+    """One digest message per day of a replay that carried DIGEST_FIELDS of ``sightings``."""
     types = {f.name: f.dataType.simpleString() for f in sightings.schema.fields}
     schema = ", ".join(f"{c} {types[c]}" for c in DIGEST_FIELDS)
-    out = ev.replay_groups(sightings, t.stored_property, first, last, days, payload=DIGEST_FIELDS)
-    new = out.where(F.col("status") == "new").select(
+    new = history.where(F.col("status") == "new").select(
         F.date_from_unix_date("event_day").alias("event_date"), "broker_id",
         F.from_json("payload", schema).alias("_p"),
     ).select("event_date", "broker_id", "_p.*", F.lit("new").alias("status"))
-    groups = rp.group_by_broker(new, t.broker_registry, t.site_sources, by=["event_date"])
+    groups = rp.group_by_broker(new, brokers, sources, by=["event_date"])
     return rp.daily_digest_messages(groups)

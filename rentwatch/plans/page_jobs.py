@@ -21,7 +21,7 @@ from rentwatch.operators import reports as rp
 from rentwatch.operators.html_dom import Node, select, select_one, text_of
 from rentwatch.plans import sql_parts as q
 from rentwatch.plans.common import Tables
-from rentwatch.sources.tables import broadcast_if_small
+from rentwatch.sources.tables import broadcast_if_small, job_dir, write_step
 
 CARD_OUT = ["run_ts", "source", "page_num", "position", "address", "link", "city", "price", "area"]
 
@@ -238,18 +238,29 @@ def quarantine_errors(spark: SparkSession, base: str) -> DataFrame:
     pages and sources go on.
     """
     t = Tables(spark, base)
-    checked = pg.captures_checked(t.captures, t.site_sources).where(F.col("reason").isNotNull())
+    raw = ex.raw_cards_from_pages(ex.usable_pages(t.captures, t.site_sources), t.site_sources)
+    return crawl_errors(t.captures, t.site_sources, raw)
+
+
+def crawl_errors(captures: DataFrame, sources: DataFrame, raw: DataFrame) -> DataFrame:
+    """Errors of captures, of source types and of the pages read into ``raw`` card fields."""
+    checked = pg.captures_checked(captures, sources).where(F.col("reason").isNotNull())
     capture_errors = checked.select(
         "run_ts", "source", "url", F.lit("capture").alias("stage"), F.col("reason").alias("message")
     ).distinct()  # a failed page delivered twice is one error
-    dispatch = pg.dispatch_errors(pg.site_dispatch(t.site_sources))
-    raw = ex.raw_cards_from_pages(ex.usable_pages(t.captures, t.site_sources), t.site_sources)
+    dispatch = pg.dispatch_errors(pg.site_dispatch(sources))
     return reduce(DataFrame.unionByName, [capture_errors, dispatch, ex.extraction_errors(raw)])
 
 
 def error_report(spark: SparkSession, base: str) -> DataFrame:
-    """One outbox message per run listing that run's errors."""
-    return rp.error_messages(quarantine_errors(spark, base))
+    """One outbox message per run listing that run's errors.
+
+    The errors are written once, to a new folder under the checkpoint folder,
+    and the messages are made from that table and written beside it.
+    """
+    folder = job_dir(spark, "error-report")
+    errors = write_step(quarantine_errors(spark, base), f"{folder}/errors")
+    return write_step(rp.error_messages(errors), f"{folder}/error_outbox")
 
 
 def preview_listings(spark: SparkSession, base: str, n: int = 3) -> DataFrame:

@@ -71,6 +71,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_step(df: DataFrame, path: str) -> DataFrame:
+    """Write one output of a run unless an earlier attempt finished it; return it as stored.
+
+    A write that died leaves no data files, only its folder, and is done again.
+    """
+    spark = df.sparkSession
+    if not is_finished(spark, path):
+        df.write.mode("append" if _has_no_data(spark, path) else "errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _has_no_data(spark: SparkSession, path: str) -> bool:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
+    return not list(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or [])
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark a dimension table for broadcast when its planned size is within ``max_bytes``.
 
