@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwatch.llm.columns import per_text
+from rentwatch.llm.columns import join_by_id, per_text
 from rentwatch.llm.words import rank_encoder
 
 VOCABULARY = 1 << 16  # ids below this; the last one stands for the start of a text
@@ -97,7 +97,7 @@ def score_against_target(documents: DataFrame, target_ids: DataFrame, ranks: byt
     or empty text). Without any target document the target model is uniform.
     """
     wanted = target_ids.select("doc_id").distinct().withColumn("wanted", F.lit(True))
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left")
+    texts = join_by_id(documents.select("doc_id", "text"), wanted, "left")
     models = documents.sparkSession.sparkContext.broadcast(matched_models(corpus_counts(texts, ranks)))
 
     def setup():

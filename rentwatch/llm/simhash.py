@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwatch.llm.columns import join_by_id
 from rentwatch.llm.components import connected_components, ready_for_checkpoints
 
 SHINGLE_BLOCK = 1 << 16
@@ -200,4 +201,4 @@ def one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     """The documents, all columns kept, without those near a document of smaller doc_id."""
     groups = near_duplicates(documents, shingle_words, max_bits)
     repeats = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)
+    return join_by_id(documents, repeats, "left_anti").select(*documents.columns)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentwatch.llm import components, corpus_score, simhash, token_file, url_lists, vector_groups, words
+from rentwatch.llm import columns, components, corpus_score, simhash, token_file, url_lists, vector_groups, words
 
 
 def smallest_reachable(near: np.ndarray) -> list[int]:
@@ -112,3 +112,12 @@ def test_texts_like_the_target_score_lower(spark):
     rows = {r["doc_id"]: r for r in corpus_score.score_against_target(documents, target, ranks).collect()}
     assert rows[3]["difference"] < rows[2]["difference"] and rows[40]["difference"] is None
     assert corpus_score.score_against_target(documents, target.limit(0), ranks).count() == 41
+
+
+@pytest.mark.parametrize("most_sent", [0, 100])
+def test_ids_reach_their_texts_however_many(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(columns, "MAX_SENT_IDS", most_sent)
+    documents = spark.createDataFrame([(1, "a"), (2, None), (3, ""), (3, "")], "doc_id bigint, text string")
+    ids = spark.createDataFrame([(3,), (9,)], "doc_id bigint")
+    assert sorted(r[0] for r in columns.join_by_id(documents, ids, "left_anti").collect()) == [1, 2]
+    assert columns.join_by_id(documents, ids, "inner").count() == 2
