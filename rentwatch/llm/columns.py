@@ -45,6 +45,6 @@ def per_text(setup: Callable[[], Callable[[list], pa.Array]], returns: str):
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = setup()
         for batch in batches:
-            yield work([text or "" for text in batch.to_pylist()])
+            yield work(["" if text is None else text for text in batch.to_pylist()])
 
     return apply

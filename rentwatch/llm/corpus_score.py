@@ -28,31 +28,43 @@ def token_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before.astype(np.int64), (mixed >> np.uint64(43)).astype(np.int64)
 
 
-def corpus_counts(texts: DataFrame, ranks: bytes) -> pa.Table:
-    """Counts of tokens and token pairs over all texts (text, wanted), for the wanted texts and for all.
+def token_ids(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """(doc_id, ids) of every whole text, 2 bytes an id; none for a null text."""
+
+    def setup():
+        encoder = rank_encoder(ranks)
+        return lambda texts: pa.array([np.frombuffer(encoder.ids(t), dtype="<u4").astype("<u2").tobytes() for t in texts], pa.binary())
+
+    return documents.select("doc_id", per_text(setup, "binary")(F.col("text")).alias("ids"))
+
+
+def unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(ids, dtype="<u2").astype(np.int64)
+
+
+def corpus_counts(texts: DataFrame) -> pa.Table:
+    """Counts of tokens and token pairs over all texts (ids, wanted), for the wanted texts and for all.
 
     Each task adds up its own texts first. Pairs are counted in PAIR_CELLS
     cells, so the table brought to the driver has a fixed largest size.
     """
 
     def count(batches):
-        encoder = rank_encoder(ranks)
         sums = np.zeros((2, PAIR_CELLS + VOCABULARY), dtype=np.int64)
         for batch in batches:
-            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-                ids = np.frombuffer(encoder.ids(text or ""), dtype="<u4").astype(np.int64)
-                if len(ids):
-                    before, cells = token_pairs(ids)
-                    cells, n = np.unique(np.concatenate([cells, PAIR_CELLS + ids, [PAIR_CELLS + VOCABULARY - 1]]), return_counts=True)
-                    sums[1, cells] += n
+            for packed, wanted in zip(batch.column("ids").to_pylist(), batch.column("wanted").to_pylist()):
+                if packed:
+                    ids = unpacked(packed)
+                    cells = np.concatenate([token_pairs(ids)[1], PAIR_CELLS + ids, [PAIR_CELLS + VOCABULARY - 1]])
+                    np.add.at(sums[1], cells, 1)
                     if wanted:
-                        sums[0, cells] += n
+                        np.add.at(sums[0], cells, 1)
         cell = np.nonzero(sums[1])[0]
         for start in range(0, len(cell), 100_000):
             part = cell[start : start + 100_000]
             yield pa.RecordBatch.from_pydict({"cell": part.astype(np.int32), "target": sums[0, part], "background": sums[1, part]})
 
-    counted = texts.select("text", "wanted").mapInArrow(count, "cell int, target bigint, background bigint")
+    counted = texts.select("ids", "wanted").mapInArrow(count, "cell int, target bigint, background bigint")
     return counted.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
 
 
@@ -95,21 +107,18 @@ def score_against_target(documents: DataFrame, target_ids: DataFrame, ranks: byt
     the documents to resemble. Returns doc_id, n_tokens, target_loss,
     background_loss and difference (target minus background, null for a null
     or empty text). Without any target document the target model is uniform.
+    Texts are encoded once; both passes read the stored ids.
     """
     wanted = target_ids.select("doc_id").distinct().withColumn("wanted", F.lit(True))
-    texts = join_by_id(documents.select("doc_id", "text"), wanted, "left")
-    models = documents.sparkSession.sparkContext.broadcast(matched_models(corpus_counts(texts, ranks)))
-
-    def setup():
-        encoder = rank_encoder(ranks)
+    texts = join_by_id(token_ids(documents, ranks), wanted, "left").checkpoint()
+    models = documents.sparkSession.sparkContext.broadcast(matched_models(corpus_counts(texts)))
 
-        def work(batch):
-            ids = [np.frombuffer(encoder.ids(text), dtype="<u4").astype(np.int64) for text in batch]
-            losses = [mean_losses(i, models.value) for i in ids]
-            return pa.StructArray.from_arrays(
-                [pa.array([len(i) for i in ids], pa.int64()), *(pa.array([x[k] for x in losses], pa.float64()) for k in (0, 1))],
-                names=["n_tokens", "target_loss", "background_loss"])
-        return work
+    def work(batch):
+        losses = [mean_losses(unpacked(ids), models.value) for ids in batch]
+        return pa.StructArray.from_arrays(
+            [pa.array([len(ids) // 2 for ids in batch], pa.int64()), *(pa.array([x[k] for x in losses], pa.float64()) for k in (0, 1))],
+            names=["n_tokens", "target_loss", "background_loss"])
 
-    scored = documents.select("doc_id", per_text(setup, "n_tokens bigint, target_loss double, background_loss double")(F.col("text")).alias("s"))
+    losses = per_text(lambda: work, "n_tokens bigint, target_loss double, background_loss double")
+    scored = texts.select("doc_id", losses(F.col("ids")).alias("s"))
     return scored.select("doc_id", "s.*").withColumn("difference", F.col("target_loss") - F.col("background_loss"))
