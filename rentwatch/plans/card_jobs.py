@@ -170,15 +170,12 @@ def listing_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     df = ops.with_listing_key(ops.broker_lookup(t.raw_cards, t.broker_registry))
     key = ["broker_id", "address_key", "link_key", "price_key"]
-    # Cards per key and day first (combined map-side), then the days per key.
-    per_day = df.withColumn("run_date", run_date("run_ts")).groupBy(*key, "run_date").agg(
-        F.count(F.lit(1)).alias("cards")
-    )
-    return per_day.groupBy(*key).agg(
+    # One shuffle: a key's set of days is built map-side first and holds at most the days of the history.
+    return df.withColumn("run_date", run_date("run_ts")).groupBy(*key).agg(
         F.min("run_date").alias("first_date"),
         F.max("run_date").alias("last_date"),
-        F.count(F.lit(1)).alias("days_seen"),
-        F.sum("cards").alias("cards"),
+        F.size(F.collect_set("run_date")).cast("bigint").alias("days_seen"),
+        F.count(F.lit(1)).alias("cards"),
     )
 
 
