@@ -113,5 +113,18 @@ def test_leaks_are_found_in_order_and_elsewhere_not(spark):
     assert [[leak["item_id"] for leak in r["leaks"]] for r in rows] == [[], [7], [7], [], []]
 
 
+def test_a_passage_that_most_documents_hold_is_found_in_each(spark):
+    draw = np.random.default_rng(3)
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    passage, rare = ([name(i) for i in range(start, start + 24)] for start in (1000, 2000))
+    changed = ["new" if i % 6 == 2 else w for i, w in enumerate(passage)]
+    around = lambda: [name(i) for i in draw.integers(5000, 9000, 60)]
+    texts = [" ".join(around() + (changed if i % 3 == 1 else passage) + rare[: i % 5] + around()) for i in range(40)]
+    texts += [" ".join(around()) for _ in range(10)]
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(rare))], "item_id bigint, text string")
+    rows = benchmark_leaks.with_leaks(frame(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[leak["item_id"] for leak in r["leaks"]] for r in rows] == [[1]] * 40 + [[]] * 10
+
+
 def test_tokenizer_folder_is_an_argument():
     assert words.tokenizer_file("byte_bpe_50k.json", os.environ["TOKENIZER_DIR"])
