@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -114,6 +115,30 @@ def test_texts_like_the_target_score_lower(spark):
     assert corpus_score.score_against_target(documents, target.limit(0), ranks).count() == 41
 
 
+@pytest.mark.parametrize("most_sent", [1 << 20, 300])
+def test_losses_equal_those_of_exact_pair_counts(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(corpus_score, "SENT_PAIRS", most_sent, raising=False)
+    ranks, draw = words.tokenizer_file("byte_bpe_50k.tiktoken"), np.random.default_rng(5)
+    texts = ["of the " * 40 + " ".join(map(str, draw.integers(0, 1000, 300))) for _ in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = corpus_score.score_against_target(documents, documents.where("doc_id < 20").select("doc_id"), ranks).collect()
+    start, size = corpus_score.VOCABULARY - 1, corpus_score.VOCABULARY
+    ids = [[start, *words.rank_encoding(ranks).encode_ordinary(t)] for t in texts]
+    models = []
+    for some in (ids[:20], ids):
+        models.append((Counter(p for t in some for p in zip(t, t[1:])), Counter(i for t in some for i in t)))
+    total = models[0][1].total()
+    assert len(rows) == len(texts) and len(models[1][0]) > 8000
+    for row in rows:
+        text, want = ids[row["doc_id"]], []
+        for pairs, tokens in models:
+            k = total / tokens.total()
+            want.append(-np.mean([math.log((k * pairs[a, b] + 20 * (k * tokens[b] + 1) / (total + size)) / (k * tokens[a] + 20))
+                                  for a, b in zip(text, text[1:])]))
+        assert row["n_tokens"] == len(text) - 1
+        assert [row["target_loss"], row["background_loss"]] == pytest.approx(want, rel=1e-5)
+
+
 @pytest.mark.parametrize("most_sent", [0, 100])
 def test_ids_reach_their_texts_however_many(spark, monkeypatch, most_sent):
     monkeypatch.setattr(columns, "MAX_SENT_IDS", most_sent)
