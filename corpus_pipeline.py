@@ -46,9 +46,10 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document (packed, 4 bytes each) and whether they decode to its text."""
+    """Token ids of every document (packed, 4 bytes each), and in round_trip whether they decode to its text."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.encode_texts(docs, ranks).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    tokens = byte_bpe.encode_texts(docs, ranks).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    return byte_bpe.with_round_trip(tokens, docs, ranks)
 
 
 STAGES = [

@@ -114,6 +114,23 @@ def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
     return tokens.withColumn("bytes", decoded(F.col("ids")))
 
 
+def with_round_trip(tokens: DataFrame, documents: DataFrame, ranks: bytes) -> DataFrame:
+    """The tokens with a column round_trip: whether the ids decode to the UTF-8 bytes of the document's text.
+
+    Both sides are compared by SHA-256, so neither texts nor decoded bytes
+    leave their task. A null text counts as empty.
+    """
+
+    @F.arrow_udf("string")
+    def digest(packed: pa.Array) -> pa.Array:
+        decode = rank_encoding(ranks).decode_bytes
+        return pa.array([sha256(decode(np.frombuffer(ids.as_py(), dtype="<u4").tolist())).hexdigest() for ids in packed], pa.string())
+
+    wanted = documents.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("_wanted"))
+    return tokens.withColumn("_decoded", digest(F.col("ids"))).join(wanted, "doc_id").withColumn(
+        "round_trip", F.col("_decoded") == F.col("_wanted")).drop("_decoded", "_wanted")
+
+
 def token_digests(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the comma-joined decimal ids and of the bytes they decode to.
 

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rentwatch.llm import benchmark_leaks, byte_bpe, main_text, personal_data, toxicity, words
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces \n\n and lines\t", "½a 1½,² x_y don't", "naïve Ünïcode 日本語 🙂🙂", "a" * 3000,
@@ -36,6 +37,16 @@ def test_long_texts_are_stitched_and_decode_to_themselves(spark):
         assert np.frombuffer(row["ids"], "<u4").tolist() == words.rank_encoding(ranks).encode_ordinary(text)
 
 
+def test_encoding_stage_tells_whether_ids_decode_to_the_text(spark):
+    documents = frame(spark, [*ODD_TEXTS, "word é " * 12000])
+    rows = corpus_pipeline.encode(spark, documents, "").collect()
+    assert len(rows) == len(ODD_TEXTS) + 1 and all(r["round_trip"] for r in rows)
+    ranks = words.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    other = byte_bpe.encode_texts(frame(spark, ["one", "two"]), ranks)
+    rows = byte_bpe.with_round_trip(other, frame(spark, ["one", "three"]), ranks).collect()
+    assert {r["doc_id"]: r["round_trip"] for r in rows} == {0: True, 1: False}
+
+
 def test_main_text():
     page = """<title>x</title><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One<b>two</b><br>three
       </p><script>if (a < b) "</p>"</script><div class="comments"><p>Nice!</p></div></article><footer>me</footer>"""
