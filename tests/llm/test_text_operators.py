@@ -124,6 +124,16 @@ def test_leaks_are_found_in_order_and_elsewhere_not(spark):
     assert [[leak["item_id"] for leak in r["leaks"]] for r in rows] == [[], [7], [7], [], []]
 
 
+def test_only_paraphrases_need_the_answer(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    item = [name(1000 + 7 * i) for i in range(30)]
+    changed = " ".join("new" if i % 6 == 2 else w for i, w in enumerate(item))
+    texts = [" ".join(item), changed, f"{changed} forty two"]
+    benchmark = spark.createDataFrame([(7, " ".join(item), "Forty two")], "item_id bigint, text string, answer string")
+    rows = benchmark_leaks.with_leaks(frame(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[leak["item_id"] for leak in r["leaks"]] for r in rows] == [[7], [], [7]]
+
+
 def test_a_passage_that_most_documents_hold_is_found_in_each(spark):
     draw = np.random.default_rng(3)
     name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
