@@ -10,8 +10,11 @@ from rentwatch.llm.benchmark_leaks import with_leaks
 from rentwatch.llm.corpus_score import score_against_target
 from rentwatch.llm.main_text import extract_main_text
 from rentwatch.llm.personal_data import find_personal_data
+from rentwatch.llm.quality import score_quality
 from rentwatch.llm.simhash import near_duplicates
+from rentwatch.llm.spelling import spelling_variants, word_counts
 from rentwatch.llm.toxicity import in_training_fold, score_toxicity
+from rentwatch.llm.vector_codes import vector_codes
 from rentwatch.llm.vector_groups import near_vectors
 from rentwatch.llm.words import tokenizer_file
 from rentwatch.sources.tables import job_dir, read_table
@@ -69,3 +72,19 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of the training fold."""
     scored = score_toxicity(read_table(spark, base, "documents").select("doc_id", "text"), read_table(spark, base, "labels"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of the training fold."""
+    scored = score_quality(read_table(spark, base, "documents").select("doc_id", "text"), read_table(spark, base, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def word_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Near words and common form of every word that the documents hold at least twice."""
+    return spelling_variants(word_counts(read_table(spark, base, "documents")).where("n >= 2"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Code of every usable vector, with the error it makes."""
+    return vector_codes(read_table(spark, base, "embeddings"))
