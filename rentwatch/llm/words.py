@@ -16,10 +16,9 @@ from functools import lru_cache
 
 import numpy as np
 
-GAP_BEFORE_GAP = re.compile(r" (?!\S)")
-SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-WORD_THEN_MARK = re.compile(r"( ?[^\W\d_]+)([^\w\s].*)", re.DOTALL)
-MAX_REMEMBERED = 150_000
+GAP_BEFORE_GAP = re.compile(r"[ \n](?!\S)")
+GAP_BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
+MAX_REMEMBERED = 6_000_000  # characters, about 100 MB
 
 # How the rank files split a text into pre-tokens.
 SPLIT_PATTERN = (
@@ -27,47 +26,55 @@ SPLIT_PATTERN = (
 )
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Encodes texts with ``encode`` (one string to its ids), remembering words.
 
-    The memory holds up to MAX_REMEMBERED words and starts afresh beyond
-    that; it never changes a result.
+    ``opens`` tells for every id whether its token begins with a space or a
+    line end. All unseen words of a text are encoded in one call, and such
+    tokens show where each begins. The memory starts afresh beyond
+    MAX_REMEMBERED characters; it never changes a result.
     """
 
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-        self.parts = {}
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        ids = self[word] = self._part(" " + word)
-        return ids
-
-    def _part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
-        if ids is not None:
-            return ids
-        line, newline, rest = text.partition("\n")
-        marked = None if newline else WORD_THEN_MARK.fullmatch(text)
-        if newline and line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self._part(line) + self._part("\n") + self._part(rest)
-        if marked:
-            return self._part(marked[1]) + self._part(marked[2])
-        if len(self.parts) >= MAX_REMEMBERED:
-            self.parts.clear()
-        ids = self.parts[text] = np.array(self.encode(text), dtype="<u4").tobytes()
-        return ids
+    def __init__(self, encode, opens: np.ndarray):
+        self.encode, self.opens = encode, opens
+        self.known: dict = {}
+        self.held = 0
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text, packed."""
-        words = (SPACE_BEFORE_WORD.split if GAP_BEFORE_GAP.search(text) else _at_spaces)(text)
-        return self._part(words[0]) + b"".join(map(self.__getitem__, words[1:]))
-
-
-def _at_spaces(text: str) -> list[str]:
-    return text.split(" ")
+        if self.held > MAX_REMEMBERED:
+            self.known, self.held = {}, 0
+        first, *words = text.replace("\n", " \n").split(" ")
+        unseen = set(words).difference(self.known)
+        if unseen and GAP_BEFORE_GAP.search("".join(map(_with_gap, unseen))):
+            first, *words = GAP_BEFORE_WORD.split(text)
+            words = [word.removeprefix(" ") for word in words]
+            unseen = set(words).difference(self.known)
+        if unseen:
+            self.held += sum(map(len, unseen))
+            self._learn(list(unseen))
+        return self._pack(first).tobytes() + b"".join(map(self.known.__getitem__, words))
+
+    def _pack(self, text: str) -> np.ndarray:
+        return np.array(self.encode(text) if text else [], dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        whole = list(map(_with_gap, words))
+        ids = self._pack("".join(whole))
+        starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+        if len(starts) == len(words):
+            packed = ids.tobytes()
+            self.known.update(zip(words, map(packed.__getitem__, map(slice, starts, [*starts[1:], len(packed)]))))
+        else:  # some words have gaps after them
+            plain = [word for word in words if " " not in word and "\n" not in word[1:]]
+            alone = set(words).difference(plain) or words
+            self.known.update((word, self._pack(text).tobytes()) for word, text in zip(words, whole) if word in alone)
+            if len(alone) < len(words):
+                self._learn(plain)
+
+
+def _with_gap(word: str) -> str:
+    return word if word[:1] == "\n" else " " + word
 
 
 @lru_cache(maxsize=2)
@@ -77,7 +84,9 @@ def vocabulary_encoder(definition: bytes) -> WordEncoder:
 
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True  # such strings inside a text are ordinary text
-    return WordEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids if text else [])
+    opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True  # how it writes a space and a line end
+    return WordEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens)
 
 
 @lru_cache(maxsize=2)
@@ -92,7 +101,9 @@ def rank_encoding(ranks: bytes):
 @lru_cache(maxsize=2)
 def rank_encoder(ranks: bytes) -> WordEncoder:
     """Encoder for a rank file's contents."""
-    return WordEncoder(rank_encoding(ranks).encode_ordinary)
+    encoding = rank_encoding(ranks)
+    opens = np.array([encoding.decode_single_token_bytes(i)[:1] in (b" ", b"\n") for i in range(encoding.n_vocab)])
+    return WordEncoder(encoding.encode_ordinary, opens)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
