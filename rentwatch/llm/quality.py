@@ -91,7 +91,8 @@ def learn(documents: DataFrame, labels: DataFrame, max_good: int, max_poor: int)
         texts = [(np.frombuffer(f, dtype=np.int32), np.frombuffer(s, dtype=np.float32)) for f, s, _ in rows]
         yield pa.RecordBatch.from_pydict({"weights": [train(texts, [label for _, _, label in rows]).tobytes()]})
 
-    sample = training_texts(documents, labels.withColumnRenamed("quality", "toxic"), max_good, max_poor).withColumnRenamed("toxic", "label")
+    marks = labels.select("doc_id", F.col("quality").alias("toxic"))
+    sample = training_texts(documents, marks, max_good, max_poor).withColumnRenamed("toxic", "label")
     found = sample.mapInArrow(featurise, schema).repartition(1).mapInArrow(fit, "weights binary").first()
     return np.frombuffer(found[0], dtype=np.float32) if found else np.zeros(BUCKETS, dtype=np.float32)
 

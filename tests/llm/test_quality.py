@@ -26,7 +26,8 @@ def test_held_out_texts_are_told_apart(spark):
     odd = [(1000, None), (1001, ""), (1002, "garden " * 50_000), (1003, " \n "), (1004, "x" * 100_000)]
     documents = spark.createDataFrame([(i, t, 0.5, 1) for i, t, _ in rows] + [(*o, 0.5, 1) for o in odd],
                                       "doc_id bigint, text string, score double, label int")
-    labels = spark.createDataFrame([(i, q) for i, _, q in rows] * 2 + [(1001, None)], "doc_id bigint, quality int")
+    labels = spark.createDataFrame([(i, q, 0, "x") for i, _, q in rows] * 2 + [(1001, None, 1, "x")],
+                                   "doc_id bigint, quality int, toxic int, text string")
     got = {r.doc_id: r for r in score_quality(documents, labels).collect()}
     held_out = [(got[i].predicted, q) for i, _, q in rows if crc32(str(i).encode()) % 3 == 1]
     assert sum(p == q for p, q in held_out) >= 0.97 * len(held_out) > 100
