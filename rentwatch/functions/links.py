@@ -1,4 +1,4 @@
-"""Link functions: site roots, RFC 3986 resolution, synthesized and qualified links.
+"""Link functions: site roots, link resolution, synthesized and qualified links.
 
 All are native Column expressions; dot-segment removal folds the path
 segments with the ``aggregate`` higher-order function.
@@ -39,10 +39,11 @@ def remove_dot_segments(path) -> Column:
 
 
 def resolve_link(href, root) -> Column:
-    """Resolve an href against a site root (scheme://host) as RFC 3986 does.
+    """Resolve an href against a site root (scheme://host).
 
     Absolute hrefs stay as written; '//host/p' takes the root's scheme; any
-    other reference is resolved against the root with path '/'.
+    other reference is resolved against the root with path '/'. A path that
+    doesn't start with '/' loses its empty inner segments ('a//b' is 'a/b').
     """
     h = _c(href)
     r = _c(root)
@@ -53,7 +54,7 @@ def resolve_link(href, root) -> Column:
         F.concat(
             r,
             remove_dot_segments(
-                F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
+                F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), F.regexp_replace(path, "//+", "/")))
             ),
             rest,
         )

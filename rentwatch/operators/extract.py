@@ -175,7 +175,7 @@ def finish_cards(raw: DataFrame) -> DataFrame:
         post_id_link("card_ref", "root"),
     ).otherwise(F.col("link"))
     link = (
-        F.when(lay == "zonnenberg", zon_link)
+        F.when(lay == "zonnenberg", resolve_link(zon_link, F.col("root")))
         .when(lay == "vastgoednederland", F.col("link"))
         .when(
             (lay == "ditters") & F.col("link").isNull(),
@@ -208,13 +208,14 @@ def finish_cards(raw: DataFrame) -> DataFrame:
         "run_ts", "source", "page_num", "url", "layout", "page_id", "ordinal", "badge",
         address.alias("address"), link.alias("link"), city.alias("city"),
         price.cast("bigint").alias("price"), area.alias("area"),
+        (F.col("address").isNotNull() & clean_text("address").isNull()).alias("_blank"),
     )
     a, l, c = (F.col(x).isNotNull() for x in ("address", "link", "city"))
     keep = (
         F.when(lay.isin("ditters", "nederwoon"), a & l)
         .when(lay == "interhouse", a & c)
         .when(lay == "vbt", ~rented("badge"))
-        .when(lay == "zonnenberg", ~navigation("link", "address", empty_link=False))
+        .when(lay == "zonnenberg", ~navigation("link", "address", empty_link=False) & ~F.col("_blank"))
         .otherwise(F.lit(True))
     )
     df = df.where(keep)

@@ -176,10 +176,10 @@ def site_root(url: str) -> str:
 
 
 def resolve_link(h: str, root: str) -> str:
-    """RFC 3986 resolution of an href against a site root (scheme://host), dot segments folded."""
+    """An href resolved against a site root (scheme://host), dot segments folded."""
     path = f"regexp_extract({h}, '^([^?#]*)', 1)"
     rest = f"substr({h}, length({path}) + 1)"
-    absolute = f"(CASE WHEN starts_with({path}, '/') THEN {path} ELSE '/' || {path} END)"
+    absolute = f"(CASE WHEN starts_with({path}, '/') THEN {path} ELSE '/' || regexp_replace({path}, '//+', '/', 'g') END)"
     segs = f"string_split(substr({absolute}, 2), '/')"
     folded = (
         f"list_reduce({segs}, lambda acc, s: CASE WHEN s = '.' THEN acc "

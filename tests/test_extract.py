@@ -40,6 +40,9 @@ PAGES = {
 <article id="post-7"><h4>Hof 5</h4><a href="https://h.example/woningaanbod/huur/7/">dubbel</a></article>
 <article><h4>Login</h4><a href="https://h.example/woningaanbod/huur/">x</a></article>
 <article><h4>Pagina</h4><a href="https://h.example/woningaanbod/huur/page/2/">x</a></article>
+<article><h4>Hof 9</h4><a href="/woningaanbod/huur/9/a/">x</a></article>
+<article><h4> </h4><a href="https://h.example/woningaanbod/huur/10/">zonder adres</a></article>
+<article><a href="https://h.example/woningaanbod/huur/11/">zonder kop</a></article>
 </body></html>""",
     "ditters": """<html><body>
 <div class="x template-row-link y"><h4 class="title">Lange Laan 4</h4><span class="city">De Klomp</span>
@@ -120,6 +123,8 @@ def test_zonnenberg(extracted):
     assert got == [
         (1, "Hof 5", "https://h.example/woningaanbod/huur/5/", "Dorp", 800),
         (2, "Hof 6", "https://zonnenberg.example/woningaanbod/huur/6/", None, 0),
+        (3, "Hof 9", "https://zonnenberg.example/woningaanbod/huur/9/a/", None, 0),
+        (4, None, "https://h.example/woningaanbod/huur/11/", None, 0),
     ]
 
 

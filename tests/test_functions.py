@@ -151,9 +151,8 @@ def test_resolve_link_matches_urljoin(spark):
     assert got == [urljoin(root, h) for h in HREFS]
 
 
-# Python's urljoin drops empty path segments, which RFC 3986 keeps, so the
-# property compares only hrefs without them; the literal case below pins
-# the RFC behaviour.
+# urljoin also drops the empty inner segments of paths that start with '/',
+# which are kept here, so the property leaves them out of such paths.
 segment = st.sampled_from(["a", "b", ".", "..", "x y", "ü"])
 
 
@@ -168,10 +167,11 @@ def test_resolve_link_property(spark, segs, absolute):
     assert got == urljoin(root, href)
 
 
-def test_resolve_link_keeps_empty_segments(spark):
-    got = spark.createDataFrame([("a//b/../c",)], "h string").select(
-        L.resolve_link(F.col("h"), F.lit("https://h.example"))).first()[0]
-    assert got == "https://h.example/a//c"
+def test_resolve_link_drops_empty_inner_segments_of_relative_paths_only(spark):
+    hrefs = ["a//b", "/a//b", "a//b/../c", "a///", "./b//c?d//e", "/a//b/../c"]
+    got = spark.createDataFrame([(h,) for h in hrefs], "h string").select(L.resolve_link(F.col("h"), F.lit("https://h.example")))
+    assert [r[0].removeprefix("https://h.example") for r in got.collect()] == [
+        "/a/b", "/a//b", "/a/c", "/a/", "/b/c?d//e", "/a//c"]
 
 
 def test_cleaning_plan_has_no_python(spark):
