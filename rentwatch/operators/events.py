@@ -26,8 +26,11 @@ lookup) is native Spark.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions.text import clean_text, stable_id
@@ -58,13 +61,13 @@ def state_rows(stored: DataFrame) -> DataFrame:
         "address_key",
         "link_key",
         "price_key",
-        F.unix_date("last_seen").alias("day"),
+        F.unix_date("last_seen").cast("bigint").alias("step"),
         F.lit(None).cast("string").alias("payload"),
     ).repartition("broker_id", "group_key")
 
 
-def sighting_rows(sightings: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Prepared sightings of all days as replay input (kind 's'); keeps their partitioning.
+def sighting_rows(sightings: DataFrame, step: Column, payload: list[str] | None = None) -> DataFrame:
+    """Prepared sightings of all steps as replay input (kind 's'); keeps their partitioning.
 
     ``payload`` names sighting columns carried through the replay (as JSON)
     onto the sighting's 'new' event.
@@ -79,142 +82,139 @@ def sighting_rows(sightings: DataFrame, payload: list[str] | None = None) -> Dat
         "address_key",
         "link_key",
         "price_key",
-        F.unix_date("run_date").alias("day"),
+        step.alias("step"),
         carried.alias("payload"),
     )
 
 
-def _replay(table, first_day: int, last_day: int, days: int, with_state: bool = False):
-    """Replay one (broker, address group) over the days; returns its events.
+@dataclass(frozen=True)
+class Days:
+    """Replay steps that are calendar days, as days since 1970."""
 
-    Rows are ``[listing_id, address, key, last_seen]``. On a sighting day D,
-    in order: rows due before D are removed (on their own expiry day, but
-    never before ``first_day``); keys already held are existing and refresh
-    every row sharing a matched row's exact address; other keys are
-    inserted; rows with last_seen before D - days are removed. After the
-    last sighting day, rows due by ``last_day`` are removed. ``with_state``
-    also emits the rows still held at the end (status 'held', with their
-    last_seen day).
+    first: int
+    last: int
+
+    def date(self, step: int) -> int:
+        return step
+
+    def on_or_after(self, day: int) -> int:
+        return max(day, self.first)
+
+
+@dataclass(frozen=True)
+class Runs:
+    """Replay steps that are crawl runs: their times in microseconds, ascending, and their dates."""
+
+    times: list[int]
+    dates: list[int]
+
+    @property
+    def last(self) -> int:
+        return self.times[-1]
+
+    def date(self, step: int) -> int:
+        return self.dates[bisect_left(self.times, step)]
+
+    def on_or_after(self, day: int) -> int:
+        at = bisect_left(self.dates, day)
+        return self.times[at] if at < len(self.times) else self.last + 1
+
+
+def _replay(table, steps: Days | Runs, days: int, keep_after: frozenset):
+    """Replay one (broker, address group), step by step; returns REPLAY_SCHEMA rows.
+
+    A held row is ``[listing_id, address, key, last_seen, since]``. On each step with
+    sightings, in order: rows that fell due before it are removed, on the
+    step they were due; keys already held are existing and refresh every
+    row sharing a matched row's exact address; other keys are inserted;
+    rows now due are removed. Steps without sightings need no work. Rows
+    held after a step of ``keep_after`` come out with status 'held'.
     """
     import pyarrow as pa
 
     cols = table.to_pydict()
-    broker = cols["broker_id"][0] if cols["broker_id"] else None
-    group = cols["group_key"][0] if cols["group_key"] else None
-    state, by_day = [], {}
-    for kind, lid, addr, ak, lk, pk, day, carried in zip(
-        cols["kind"], cols["listing_id"], cols["address"], cols["address_key"],
-        cols["link_key"], cols["price_key"], cols["day"], cols["payload"],
-    ):
-        key = (ak, lk, pk)
+    broker, group = cols["broker_id"][0], cols["group_key"][0]
+    state, by_step, out = [], {}, []
+    for kind, listing, address, *key, step, carried in zip(*(cols[c] for c in (
+            "kind", "listing_id", "address", "address_key", "link_key", "price_key", "step", "payload"))):
         if kind == "r":
-            state.append([lid, addr, key, day])
-        else:
-            by_day.setdefault(day, {}).setdefault(key, (lid, addr, pk, carried))
-    out_day, out_status, out_addr, out_price, out_id, out_seen, out_payload = [], [], [], [], [], [], []
-
-    def emit(d, status, lid, addr, pk, seen=None, carried=None):
-        out_day.append(d)
-        out_status.append(status)
-        out_addr.append(addr)
-        out_price.append(pk)
-        out_id.append(lid)
-        out_seen.append(seen)
-        out_payload.append(carried)
-
-    def due(row):
-        return None if row[3] is None else max(row[3] + days + 1, first_day)
-
-    for d in sorted(by_day):
-        if d < first_day or d > last_day:
-            continue
+            state.append([listing, address, tuple(key), step, None])
+        elif step <= steps.last:
+            by_step.setdefault(step, {}).setdefault(tuple(key), (listing, address, carried))
+
+    def expire(until: int) -> list:
         kept = []
         for row in state:
-            e = due(row)
-            if e is not None and e < d:
-                emit(e, "removed", row[0], row[1], row[2][2])
-            else:
+            due = None if row[3] is None else steps.on_or_after(row[3] + days + 1)
+            if due is None or due > until:
                 kept.append(row)
-        state = kept
+            else:
+                out.append((due, "removed", *row, None))
+        return kept
+
+    for step in sorted(keep_after.union(by_step)):
+        state, seen, day = expire(step - 1), by_step.get(step, {}), steps.date(step)
         held = {row[2] for row in state}
-        seen = by_day[d]
-        hits = {k for k in seen if k in held}
-        addrs = {row[1] for row in state if row[2] in hits and row[1] is not None}
+        matched = {row[1] for row in state if row[2] in seen and row[1] is not None}
         for row in state:
-            if row[1] is not None and row[1] in addrs:
-                row[3] = d
-        for key, (lid, addr, pk, carried) in seen.items():
+            if row[1] in matched:
+                row[3] = day
+        for key, (listing, address, carried) in seen.items():
             if key not in held:
-                state.append([lid, addr, key, d])
-                emit(d, "new", lid, addr, pk, carried=carried)
-        kept = []
-        for row in state:
-            if row[3] is not None and row[3] < d - days:
-                emit(d, "removed", row[0], row[1], row[2][2])
-            else:
-                kept.append(row)
-        state = kept
-    for row in state:
-        e = due(row)
-        if e is not None and e <= last_day:
-            emit(e, "removed", row[0], row[1], row[2][2])
-        elif with_state:
-            emit(None, "held", row[0], row[1], row[2][2], row[3])
-    n = len(out_day)
-    return pa.table(
-        {
-            "event_day": pa.array(out_day, pa.int32()),
-            "status": pa.array(out_status, pa.string()),
-            "broker_id": pa.array([broker] * n, pa.int64()),
-            "address": pa.array(out_addr, pa.string()),
-            "price_key": pa.array(out_price, pa.string()),
-            "listing_id": pa.array(out_id, pa.int64()),
-            "group_key": pa.array([group] * n, pa.string()),
-            "last_seen_day": pa.array(out_seen, pa.int32()),
-            "payload": pa.array(out_payload, pa.string()),
-        }
-    )
+                state.append([listing, address, key, day, day])
+                out.append((step, "new", listing, address, key, day, day, carried))
+        state = expire(step)
+        if step in keep_after:
+            out += [(step, "held", *row, None) for row in state]
+    state = expire(steps.last)
+    step, status, listing, address, keys, last_seen, since, carried = zip(*out) if out else [()] * 8
+    address_key, link_key, price_key = zip(*keys) if keys else [()] * 3
+    text, day = pa.string(), pa.int32()
+    return pa.table({
+        "step": pa.array(step, pa.int64()), "status": pa.array(status, text), "broker_id": pa.array([broker] * len(out), pa.int64()),
+        "address": pa.array(address, text), "price_key": pa.array(price_key, text), "listing_id": pa.array(listing, pa.int64()),
+        "group_key": pa.array([group] * len(out), text), "address_key": pa.array(address_key, text),
+        "link_key": pa.array(link_key, text), "last_seen_day": pa.array(last_seen, day), "since_day": pa.array(since, day),
+        "payload": pa.array(carried, text)})
 
 
 REPLAY_SCHEMA = (
-    "event_day INT, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT, "
-    "group_key STRING, last_seen_day INT, payload STRING"
+    "step BIGINT, status STRING, broker_id BIGINT, address STRING, price_key STRING, listing_id BIGINT, "
+    "group_key STRING, address_key STRING, link_key STRING, last_seen_day INT, since_day INT, payload STRING"
 )
 
 
-def replay_groups(
-    sightings: DataFrame,
-    stored: DataFrame,
-    first_day,
-    last_day=None,
-    days: int = 7,
-    groups: DataFrame | None = None,
-    with_state: bool = False,
+def replay_steps(
+    sightings: DataFrame, stored: DataFrame, steps: Days | Runs, days: int = 7, keep_after: Iterable[int] = (),
     payload: list[str] | None = None,
 ) -> DataFrame:
-    """Events of every (broker, address group), or only of ``groups``, with their group key.
+    """Everything that happens to the stored listings over the steps: REPLAY_SCHEMA rows.
 
-    ``last_day`` None emits every removal that is due, also after the last
-    sighting day; readers then cut at the latest day they have seen.
+    Status is 'new', 'removed' or, after each step of ``keep_after``, 'held'.
+    ``since_day`` is the day a listing was inserted, NULL for stored ones.
     """
-    f = _ordinal(first_day)
-    l = _ordinal(last_day) if last_day is not None else 1 << 30
-    rows = state_rows(stored).unionByName(sighting_rows(sightings, payload))
-    if groups is not None:
-        g = groups.select(F.col("broker_id").alias("_b"), F.col("group_key").alias("_g"))
-        cond = [rows["broker_id"].eqNullSafe(g["_b"]), rows["group_key"] == g["_g"]]
-        rows = rows.join(g, cond, "left_semi")
+    step = F.unix_micros("run_ts") if isinstance(steps, Runs) else F.unix_date("run_date").cast("bigint")
+    rows, kept = state_rows(stored).unionByName(sighting_rows(sightings, step, payload)), frozenset(keep_after)
 
     def replay(table):
-        return _replay(table, f, l, days, with_state)
-
-    out = rows.groupBy("broker_id", "group_key").applyInArrow(replay, REPLAY_SCHEMA)
-    if with_state or payload:
-        return out
-    return out.select(
-        F.date_from_unix_date("event_day").alias("event_date"),
-        "status", "broker_id", "address", "price_key", "listing_id", "group_key",
-    )
+        return _replay(table, steps, days, kept)
+
+    return rows.groupBy("broker_id", "group_key").applyInArrow(replay, REPLAY_SCHEMA)
+
+
+def replay_groups(
+    sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7, with_state: bool = False,
+    payload: list[str] | None = None,
+) -> DataFrame:
+    """The replay of every calendar day; ``with_state`` adds the listings held after ``last_day``."""
+    steps = Days(_ordinal(first_day), _ordinal(last_day))
+    return replay_steps(sightings, stored, steps, days, [steps.last] if with_state else [], payload)
+
+
+def events_of(history: DataFrame) -> DataFrame:
+    """The new and removed listings of a replay of days."""
+    return history.where(F.col("status") != "held").select(
+        F.date_from_unix_date(F.col("step").cast("int")).alias("event_date"), "status", "broker_id", "address", "price_key", "listing_id")
 
 
 def final_state(sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7) -> DataFrame:
@@ -239,7 +239,7 @@ def listing_events(
     run date and key); ``stored`` is the legacy state before the first day.
     Equals applying the daily transition to each calendar day in turn.
     """
-    return replay_groups(sightings, stored, first_day, last_day, days).drop("group_key")
+    return events_of(replay_groups(sightings, stored, first_day, last_day, days))
 
 
 def daily_new_counts(events: DataFrame) -> DataFrame:

@@ -128,6 +128,12 @@ def captures_checked(captures: DataFrame, sources: DataFrame) -> DataFrame:
     return df.withColumn("reason", capture_problem(F.coalesce("_known", F.lit(False)))).drop("_known")
 
 
+def capture_errors(captures: DataFrame, sources: DataFrame) -> DataFrame:
+    """One errors row per invalid capture; a failed page delivered twice is one error."""
+    return captures_checked(captures, sources).where(F.col("reason").isNotNull()).select(
+        "run_ts", "source", "url", F.lit("capture").alias("stage"), F.col("reason").alias("message")).distinct()
+
+
 def captures_ingest(captures: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantine): distinct valid pages, and invalid rows with their reason."""
     checked = captures_checked(captures, sources)

@@ -7,6 +7,8 @@ escaped and assembled with ``transform``/``array_join``/``concat``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,20 +104,48 @@ def run_summary(day_cards: DataFrame, scraped: DataFrame, counts: DataFrame, bro
             "scraped",
             F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
             F.coalesce("n_existing", F.lit(0)).cast("bigint").alias("n_existing"),
-            F.lit(None).cast("bigint").alias("n_removed"),
+            F.lit(0).cast("bigint").alias("n_removed"),
         )
     )
-    removed = counts.agg(F.sum("n_removed").alias("n_removed"))
-    totals = rows.agg(
-        F.sum("scraped").alias("scraped"), F.sum("n_new").alias("n_new"), F.sum("n_existing").alias("n_existing")
-    ).crossJoin(removed).select(
-        F.lit(None).cast("string").alias("source"),
-        F.coalesce("scraped", F.lit(0)).cast("bigint").alias("scraped"),
-        F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
-        F.coalesce("n_existing", F.lit(0)).cast("bigint").alias("n_existing"),
-        F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
-    )
-    return rows.unionByName(totals).select(lit_date(as_of).alias("as_of"), "*")
+    nothing = counts.sparkSession.range(1).select(F.lit(None).cast("string").alias("source"), *_ones())  # a day always has its total
+    removed = counts.select(F.lit(None).cast("string").alias("source"), *_ones()[:3], F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
+    return with_totals(rows.unionByName(removed).unionByName(nothing)).select(lit_date(as_of).alias("as_of"), "*")
+
+
+COUNTS = ["scraped", "n_new", "n_existing", "n_removed"]
+
+
+def _ones(of: str = "") -> list[Column]:
+    """The four counts, 1 for ``of`` and 0 for the others."""
+    return [F.lit(int(c == of)).cast("bigint").alias(c) for c in COUNTS]
+
+
+def with_totals(facts: DataFrame, *by: str) -> DataFrame:
+    """The four counts summed per source and, with source NULL, over all: one aggregation with two grouping sets.
+
+    Removals belong to no source: facts with source NULL count in the totals only.
+    """
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    both = facts.groupingSets([[*by, "source"], [*by]], *by, "source").agg(*sums, F.grouping("source").alias("_total"))
+    return both.where("_total = 1 or source is not null").select(
+        *by, "source", *COUNTS[:3], F.when(F.col("_total") == 1, F.col("n_removed")).alias("n_removed"))
+
+
+def run_counts(runs: DataFrame, scraped: DataFrame, sightings: DataFrame, new: DataFrame, removed: DataFrame) -> DataFrame:
+    """Counts per run and source, and per run in total, from tables with a row (run_ts, source) per thing counted.
+
+    ``sightings`` holds the new ones too; ``removed`` needs no source.
+    """
+    none = F.lit(None).cast("string").alias("source")
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    facts = [
+        runs.select("run_ts", "source", *_ones()),
+        scraped.select("run_ts", "source", *_ones("scraped")),
+        sightings.select("run_ts", "source", *_ones("n_existing")),
+        new.select("run_ts", "source", zero.alias("scraped"), one.alias("n_new"), (-one).alias("n_existing"), zero.alias("n_removed")),
+        removed.select("run_ts", none, *_ones("n_removed")),
+    ]
+    return with_totals(reduce(DataFrame.unionByName, facts), "run_ts")
 
 
 def daily_summaries(
@@ -140,7 +170,7 @@ def daily_summaries(
         .join(counts.drop("n_removed"), ["as_of", "broker_id"], "left")
         .select(
             "as_of", "source", F.coalesce("scraped", F.lit(0)).cast("bigint").alias("scraped"), n_new.alias("n_new"),
-            (F.coalesce("n_seen", F.lit(0)) - n_new).alias("n_existing"), F.lit(None).cast("bigint").alias("n_removed"),
+            (F.coalesce("n_seen", F.lit(0)) - n_new).alias("n_existing"), F.lit(0).cast("bigint").alias("n_removed"),
         )
     )
     zero = F.lit(0).cast("bigint")
@@ -148,10 +178,7 @@ def daily_summaries(
         F.col("event_date").alias("as_of"), F.lit(None).cast("string").alias("source"),
         zero.alias("scraped"), zero.alias("n_new"), zero.alias("n_existing"), "n_removed",
     )
-    totals = rows.unionByName(removed).groupBy("as_of").agg(
-        *[F.coalesce(F.sum(c), zero).alias(c) for c in ("scraped", "n_new", "n_existing", "n_removed")]
-    )
-    return rows.unionByName(totals.withColumn("source", F.lit(None).cast("string")))
+    return with_totals(rows.unionByName(removed), "as_of")
 
 
 def _cell(c: Column) -> Column:
@@ -207,36 +234,62 @@ def digest_message(groups: DataFrame, as_of, run_ts=None, recipients=None) -> Da
 
 def daily_digest_messages(groups: DataFrame) -> DataFrame:
     """One digest message per event date from per-(date, broker) groups, brokers by name."""
-    sections = broker_section(groups)
-    msg = sections.groupBy("event_date").agg(
+    subject = F.concat(F.col("n_new").cast("string"), F.lit(" nieuwe huurwoningen - "), F.date_format("event_date", "dd-MM-yyyy"))
+    return _digests(groups, "event_date", subject)
+
+
+def run_subject(run_ts) -> Column:
+    """Subject of a run's digest, with its Amsterdam time."""
+    return F.concat(F.lit("Nieuwe Huurwoningen - "), local_run_text(run_ts))
+
+
+def run_digests(groups: DataFrame) -> DataFrame:
+    """One digest message per run from per-(run_ts, broker) groups, brokers by name."""
+    return _digests(groups, "run_ts", run_subject("run_ts"))
+
+
+def _digests(groups: DataFrame, by: str, subject: Column) -> DataFrame:
+    """A message is one mail, so all its listings meet in one row."""
+    msg = broker_section(groups).groupBy(by).agg(
         F.sum("n_new").alias("n_new"),
         F.count(F.lit(1)).alias("n_brokers"),
         F.array_sort(F.collect_list(F.struct("broker_name", "broker_id", "section"))).alias("_s"),
     )
-    subject = F.concat(
-        F.col("n_new").cast("string"), F.lit(" nieuwe huurwoningen - "), F.date_format("event_date", "dd-MM-yyyy")
-    )
     body = F.concat(
         F.lit("<html><body><p>"), F.col("n_new").cast("string"), F.lit(" nieuwe woningen bij "),
         F.col("n_brokers").cast("string"), F.lit(" makelaars.</p>"),
         F.array_join(F.transform("_s", lambda x: x["section"]), ""),
         F.lit("</body></html>"),
     )
-    return msg.select("event_date", subject.alias("subject"), body.alias("body_html"), "n_new", "n_brokers")
+    return msg.select(by, subject.alias("subject"), body.alias("body_html"), "n_new", "n_brokers")
 
 
-def error_messages(errors: DataFrame) -> DataFrame:
-    """One outbox row per run listing its errors in order, with a dated subject."""
-    line = F.concat_ws(" | ", F.coalesce("stage", F.lit("")), F.coalesce("source", F.lit("")),
-                       F.coalesce("url", F.lit("")), F.coalesce("message", F.lit("")))
-    grouped = errors.groupBy("run_ts").agg(
-        F.count(F.lit(1)).alias("n_errors"),
-        F.array_sort(F.collect_list(F.struct("source", "stage", "url", line.alias("line")))).alias("_l"),
-    )
+ERROR = ["run_ts", "source", "url", "stage", "message"]
+
+
+def error_messages(errors: DataFrame, max_chars: int = 200_000) -> DataFrame:
+    """The errors of each run as outbox messages of about ``max_chars`` characters, with a dated subject.
+
+    A run with few errors gets one message. The errors of others are dealt by
+    hash over numbered parts, as many as the run's text needs, so that no row
+    and no task holds a whole failed source; each part lists its errors in
+    order. An error given several times is listed once, with its number.
+    """
+    said = [F.coalesce(c, F.lit("")) for c in ("stage", "source", "url", "message")]
+    times = F.when(F.col("n") > 1, F.concat(F.lit(" | "), F.col("n").cast("string"), F.lit(" keer"))).otherwise("")
+    lines = errors.groupBy(*ERROR).agg(F.count(F.lit(1)).alias("n")).withColumn("line", F.concat(F.concat_ws(" | ", *said), times))
+    sizes = lines.groupBy(F.col("run_ts").alias("_run")).agg(
+        F.ceil(F.sum(F.length("line") + 1) / max_chars).cast("int").alias("parts"))
+    dealt = lines.join(broadcast_if_small(sizes), F.col("run_ts").eqNullSafe(F.col("_run"))).withColumn(
+        "part", (F.pmod(F.xxhash64(*ERROR), F.col("parts")) + 1).cast("int"))
+    grouped = dealt.groupBy("run_ts", "part", "parts").agg(
+        F.sum("n").alias("n_errors"), F.array_sort(F.collect_list(F.struct("source", "stage", "url", "line"))).alias("_l"))
     when = F.coalesce(local_run_text("run_ts"), F.lit("zonder run"))
+    which = F.when(F.col("parts") > 1, F.concat_ws(" ", F.lit(" - deel"), "part", F.lit("van"), "parts")).otherwise("")
     return grouped.select(
         "run_ts",
-        F.concat(F.lit("Fouten in de ophaalrun - "), when).alias("subject"),
+        "part",
+        F.concat(F.lit("Fouten in de ophaalrun - "), when, which).alias("subject"),
         F.concat(
             F.lit("<html><body><pre>"),
             html_escape(F.array_join(F.transform("_l", lambda x: x["line"]), "\n")),

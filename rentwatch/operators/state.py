@@ -212,6 +212,7 @@ def prepared_sightings(
     max_pages: int = 5,
     max_price: int = 1500,
     corrected_prices: bool = False,
+    per_run: bool = False,
 ) -> DataFrame:
     """Cards of the day's runs, paged, capped, tagged with their broker and keyed.
 
@@ -221,7 +222,8 @@ def prepared_sightings(
     (broker_id, group_key), the partitioning every state step uses, so the
     dedupe and the steps after it share one shuffle. ``corrected_prices``
     reads plain and dot-decimal prices as written ('€ 1250' as 1250) instead
-    of by the Dutch rule; it changes prices and therefore keys.
+    of by the Dutch rule; it changes prices and therefore keys. ``per_run``
+    keeps one row per run (run_ts) instead of one per day.
     """
     df = cards
     if as_of is not None:
@@ -240,8 +242,8 @@ def prepared_sightings(
     keyed = keyed.repartition("broker_id", "group_key")
     return _first_per(
         keyed,
-        ["broker_id", "group_key", "run_date"] + KEY,
-        ["run_ts", "page_num", "position"],
+        ["broker_id", "group_key", "run_date"] + ["run_ts"] * per_run + KEY,
+        ["run_ts"] * (not per_run) + ["page_num", "position"],
         ["source"] + [c for c in fields if c != "price"] + ["price"],
     )
 

@@ -89,7 +89,7 @@ def digests_of_history(history: DataFrame, sightings: DataFrame, brokers: DataFr
     types = {f.name: f.dataType.simpleString() for f in sightings.schema.fields}
     schema = ", ".join(f"{c} {types[c]}" for c in DIGEST_FIELDS)
     new = history.where(F.col("status") == "new").select(
-        F.date_from_unix_date("event_day").alias("event_date"), "broker_id",
+        F.date_from_unix_date(F.col("step").cast("int")).alias("event_date"), "broker_id",
         F.from_json("payload", schema).alias("_p"),
     ).select("event_date", "broker_id", "_p.*", F.lit("new").alias("status"))
     groups = rp.group_by_broker(new, brokers, sources, by=["event_date"])

@@ -244,16 +244,12 @@ def quarantine_errors(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_errors(captures: DataFrame, sources: DataFrame, raw: DataFrame) -> DataFrame:
     """Errors of captures, of source types and of the pages read into ``raw`` card fields."""
-    checked = pg.captures_checked(captures, sources).where(F.col("reason").isNotNull())
-    capture_errors = checked.select(
-        "run_ts", "source", "url", F.lit("capture").alias("stage"), F.col("reason").alias("message")
-    ).distinct()  # a failed page delivered twice is one error
     dispatch = pg.dispatch_errors(pg.site_dispatch(sources))
-    return reduce(DataFrame.unionByName, [capture_errors, dispatch, ex.extraction_errors(raw)])
+    return reduce(DataFrame.unionByName, [pg.capture_errors(captures, sources), dispatch, ex.extraction_errors(raw)])
 
 
 def error_report(spark: SparkSession, base: str) -> DataFrame:
-    """One outbox message per run listing that run's errors.
+    """Outbox messages listing the errors of each run: one, or numbered parts where there are many.
 
     The errors are written once, to a new folder under the checkpoint folder,
     and the messages are made from that table and written beside it.

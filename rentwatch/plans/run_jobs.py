@@ -80,10 +80,7 @@ def write_history(
     sightings = write_step(sightings, f"{out}/sightings")
     history = write_step(
         ev.replay_groups(sightings, stored, first, last, days, with_state=True, payload=DIGEST_FIELDS), f"{out}/history")
-    events = write_step(
-        history.where("status <> 'held'").select(
-            F.date_from_unix_date("event_day").alias("event_date"), "status", "broker_id", "address", "price_key", "listing_id"),
-        f"{out}/events")
+    events = write_step(ev.events_of(history), f"{out}/events")
     write_step(ev.held_listings(history), f"{out}/state")
     write_step(digests_of_history(history, sightings, brokers, sources), f"{out}/outbox")
     counts = ev.daily_new_counts(events)
@@ -91,29 +88,36 @@ def write_history(
     return events
 
 
-def listing_run_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """The whole run as a stream over captures; returns the events written.
+def stream_captures(spark: SparkSession, base: str, out: str) -> None:
+    """Run the stream over the captures present now, then merge the runs that still wait for pages.
 
-    Runs until the captures present now are processed (``availableNow``); a
-    later call with the same ``out_dir`` resumes from its checkpoint.
+    A later call with the same folder resumes from its checkpoint. See
+    ``listing_stream`` for the tables written.
     """
     t = Tables(spark, base)
+    captures, state = read_stream(spark, base, "captures"), (t.broker_registry, t.site_sources, t.stored_property, out)
+    ls.start_capture_stream(captures, *state).awaitTermination()
+    ls.close_capture_stream(t.captures, *state)
+
+
+def run_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The whole run as a stream over captures; returns its ledger, one row of counts per run."""
+    out = out_dir or job_dir(spark, "run-ledger")
+    stream_captures(spark, base, out)
+    return ls.read_ledger(spark, out)
+
+
+def listing_run_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The whole run as a stream over captures; returns the listings that each run brought or removed."""
     out = out_dir or job_dir(spark, "listing-run-stream")
-    q = ls.start_capture_stream(
-        read_stream(spark, base, "captures"), t.broker_registry, t.site_sources, t.stored_property, out,
-        DEFAULT_DAYS, DEFAULT_MAX_PAGES, DEFAULT_MAX_PRICE,
-    )
-    q.awaitTermination()
-    return ls.read_events(spark, out)
+    stream_captures(spark, base, out)
+    return ls.read_changes(spark, out)
 
 
 def card_stream_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Listing events over the card table read as a stream; returns the events written."""
     t = Tables(spark, base)
     out = out_dir or job_dir(spark, "card-stream")
-    q = ls.start_card_stream(
-        read_stream(spark, base, "raw_cards"), t.broker_registry, t.site_sources, t.stored_property, out,
-        DEFAULT_DAYS, DEFAULT_MAX_PAGES, DEFAULT_MAX_PRICE,
-    )
-    q.awaitTermination()
+    cards = read_stream(spark, base, "raw_cards")
+    ls.start_card_stream(cards, t.broker_registry, t.site_sources, t.stored_property, out).awaitTermination()
     return ls.read_events(spark, out)

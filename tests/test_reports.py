@@ -51,6 +51,23 @@ def test_error_report_one_message_per_run(spark, data_root):
     assert sum(r["n_errors"] for r in report) == errors.count()
 
 
+def test_many_errors_of_one_run_are_dealt_over_bounded_messages(spark):
+    # made-up errors: one source of one run fails on every page
+    run = dt.datetime(2024, 3, 4, 10, 0)
+    many = spark.range(20_000).select(
+        F.lit(run).alias("run_ts"), F.lit("Bron").alias("source"), F.format_string("https://b.example/%d", "id").alias("url"),
+        F.lit("capture").alias("stage"), F.lit("failed response <500>").alias("message"))
+    again = many.limit(1).crossJoin(spark.range(500)).drop("id")
+    other = spark.createDataFrame([(None, "Bron", None, "site_dispatch", "unknown site type: ''")],
+                                  "run_ts timestamp, source string, url string, stage string, message string")
+    sent = rp.error_messages(many.unionByName(again).unionByName(other), max_chars=50_000).collect()
+    parts = [r for r in sent if r["run_ts"]]
+    assert sum(r["n_errors"] for r in parts) == 20_500 and len(sent) == len(parts) + 1
+    assert len(parts) > 20 and max(len(r["body_html"]) for r in parts) < 100_000
+    assert sum(r["body_html"].count("https://b.example/") for r in parts) == 20_000
+    assert {r["subject"] for r in parts} == {f"Fouten in de ophaalrun - 04-03-2024 11:00 - deel {n} van {len(parts)}" for n in range(1, len(parts) + 1)}
+
+
 def test_detail_enrichment_fills_gaps(spark, tmp_path):
     from rentwatch.sources.tables import SCHEMAS
 
