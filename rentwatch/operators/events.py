@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentwatch.functions.text import clean_text, stable_id
+from rentwatch.functions.text import clean_text, lit_date, stable_id
 from rentwatch.operators.state import group_key, stored_keys
 
 EVENT_SCHEMA = (
@@ -230,6 +230,28 @@ def held_listings(history: DataFrame) -> DataFrame:
     )
 
 
+def held_periods(history: DataFrame) -> DataFrame:
+    """The periods in which a listing was held, from a replay of days ``with_state``.
+
+    ``valid_from`` is NULL for listings stored before the first day, and
+    ``valid_to``, the day a listing was removed, for those held at the end.
+    """
+    removed = F.col("status") == "removed"
+    return history.where(F.col("status") != "new").select(
+        "listing_id", "broker_id", "address", "price_key",
+        F.date_from_unix_date("since_day").alias("valid_from"),
+        F.when(removed, F.date_from_unix_date(F.col("step").cast("int"))).alias("valid_to"),
+        F.date_from_unix_date("last_seen_day").alias("last_seen"),
+    )
+
+
+def held_on(periods: DataFrame, day) -> DataFrame:
+    """The periods of the listings held after ``day``: the stored state as it was then."""
+    d = lit_date(day)
+    began = F.col("valid_from").isNull() | (F.col("valid_from") <= d)
+    return periods.where(began & (F.col("valid_to").isNull() | (F.col("valid_to") > d)))
+
+
 def listing_events(
     sightings: DataFrame, stored: DataFrame, first_day, last_day, days: int = 7
 ) -> DataFrame:

@@ -58,7 +58,7 @@ def _sources(sources: DataFrame, custom=None) -> DataFrame:
     return sources.select("source", lay.alias("layout"), site_root("url").alias("root"))
 
 
-def usable_pages(captures: DataFrame, sources: DataFrame) -> DataFrame:
+def usable_pages(captures: DataFrame, sources: DataFrame, *carry: str) -> DataFrame:
     """List pages usable for extraction; repeated deliveries are still present.
 
     Keeps list rows with markup whose status is 200-399 (zonnenberg sources
@@ -75,13 +75,13 @@ def usable_pages(captures: DataFrame, sources: DataFrame) -> DataFrame:
         captures.where(ok)
         .join(src, "source")
         .where((F.col("_lay") != "zonnenberg") | (F.col("status") == 200))
-        .select("run_ts", "source", "page_num", "url", "html")
+        .select("run_ts", "source", "page_num", "url", "html", *carry)
     )
 
 
 def page_scan(captures: DataFrame, sources: DataFrame) -> DataFrame:
-    """List pages usable for extraction, each distinct page once."""
-    return usable_pages(captures, sources).distinct()
+    """List pages of a file table that are usable for extraction, each distinct page once."""
+    return pg.without_repeats(usable_pages(pg.placed(captures), sources, "_place"))
 
 
 def _arrow_schema(ddl: str):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentwatch.functions.layouts import PAGE_SUFFIX, SINGLE_PAGE, layout_of, location_of, trimmed_layout
 from rentwatch.functions.links import resolve_link, site_root
 from rentwatch.functions.text import WS_CLASS, lit_date, run_date
-from rentwatch.sources.tables import broadcast_if_small
+from rentwatch.sources.tables import broadcast_if_small, checkpoint_root
 
 def ok_status(status="status") -> Column:
     """A response that delivered a page: HTTP status 200 to 399."""
@@ -91,20 +91,29 @@ def page_key(df: DataFrame) -> Column:
 CAPTURE_COLS = ["run_ts", "source", "kind", "page_num", "url", "status", "html", "landed_at"]
 
 
-def distinct_captures(captures: DataFrame) -> DataFrame:
-    """Captures with whole-row repeats removed.
+MAX_REPEATS_SENT = 1_000_000  # places of repeated rows that are sent to every task, about 100 MB
 
-    Duplicates are found on the small columns plus a digest of the markup;
-    the markup itself rides along as a value (``first``), so the shuffle
-    key stays small.
+
+def placed(captures: DataFrame) -> DataFrame:
+    """Captures read from files, with the place of each row: its file and its number there."""
+    return captures.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+
+
+def without_repeats(pages: DataFrame) -> DataFrame:
+    """``placed`` rows of pages with repeats in all other columns removed; the first of each stays.
+
+    Only digests and places are shuffled to find the repeats. These are few,
+    so their places go to the pages and the markup stays where it was read;
+    beyond MAX_REPEATS_SENT the pages themselves are shuffled.
     """
-    keys = [c for c in CAPTURE_COLS if c != "html"]
-    return (
-        captures.withColumn("_h", page_key(captures))
-        .groupBy(*keys, "_h")
-        .agg(F.first("html").alias("html"))
-        .select(*CAPTURE_COLS)
-    )
+    columns = [c for c in pages.columns if c != "_place"]
+    values = [page_key(pages) if c == "html" else F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns]
+    checkpoint_root(pages.sparkSession)
+    rows = pages.select(F.sha2(F.concat_ws("\u0001", *values), 256).alias("id"), "_place").checkpoint()
+    repeated = rows.groupBy("id").agg(F.min("_place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = rows.join(repeated, "id").where("_place <> first").select("_place").checkpoint()
+    sent = F.broadcast(later) if later.count() <= MAX_REPEATS_SENT else later
+    return pages.join(sent, "_place", "left_anti").select(*columns)
 
 
 def capture_problem(sources_known: Column) -> Column:
@@ -135,9 +144,9 @@ def capture_errors(captures: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def captures_ingest(captures: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantine): distinct valid pages, and invalid rows with their reason."""
-    checked = captures_checked(captures, sources)
-    valid = distinct_captures(checked.where(F.col("reason").isNull()).select(*CAPTURE_COLS))
+    """(valid, quarantine): distinct valid pages of a file table, and invalid rows with their reason."""
+    checked = captures_checked(placed(captures), sources)
+    valid = without_repeats(checked.where(F.col("reason").isNull()).select(*CAPTURE_COLS, "_place"))
     quarantine = checked.where(F.col("reason").isNotNull()).select(*CAPTURE_COLS, "reason")
     return valid, quarantine
 

@@ -6,6 +6,8 @@ last run date in the cards, starting from the stored legacy state.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,16 @@ def listing_state(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> D
     return ev.final_state(sightings, t.stored_property, first, last, days)
 
 
+def listing_history(spark: SparkSession, base: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Every period in which a listing was held; ``events.held_on`` gives the state of any past day from it."""
+    t = Tables(spark, base)
+    first, last = run_date_range(t.raw_cards)
+    if first is None:  # no day to run: the stored listings are held all along
+        first = last = dt.date.min
+    sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, None)
+    return ev.held_periods(ev.replay_groups(sightings, t.stored_property, first, last, days, with_state=True))
+
+
 DIGEST_FIELDS = ["source", "run_ts", "page_num", "position", "address", "link", "city", "area_text", "price"]
 
 

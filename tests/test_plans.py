@@ -92,3 +92,11 @@ def test_spread_only_small_inputs(spark):
     assert spread(one, "id").rdd.getNumPartitions() == cores
     many = spark.range(0, 100, 1, cores + 3)
     assert spread(many, "id").rdd.getNumPartitions() == cores + 3
+
+
+def test_repeated_pages_are_dropped_without_moving_markup(spark, data_root):
+    base = folder(data_root, "sf0.01")
+    for job in (page_jobs.page_scan, page_jobs.captures_ingest):
+        plan = plan_text(job(spark, base))
+        names_only = plan.count("Exchange hashpartitioning(source#")  # the source names are made distinct
+        assert "html" in plan and plan.count("Exchange hashpartitioning") == names_only

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rentwatch.operators import cards as ops
 from rentwatch.operators import events as ev
 from rentwatch.operators import state as st
+from rentwatch.operators.events import held_on
 from rentwatch.plans import state_jobs as sj
 from rentwatch.plans.common import Tables
-from rentwatch.plans.event_jobs import events_from_cards, listing_state, run_date_range
+from rentwatch.plans.event_jobs import events_from_cards, listing_history, listing_state, run_date_range
 from rentwatch.sources.tables import SCHEMAS
 from tests.conftest import bag, folder
 
@@ -133,7 +134,7 @@ def daily_brute_force(spark, base, tmp):
     t = Tables(spark, base)
     first, last = run_date_range(t.raw_cards)
     state = t.stored_property
-    events = []
+    events, held = [], {}
     day = first
     while day <= last:
         sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, day)
@@ -144,8 +145,8 @@ def daily_brute_force(spark, base, tmp):
         events += [(day, r["status"], r["broker_id"], r["address"], r["price_key"], r["listing_id"])
                    for r in changes.where("status IN ('new', 'removed')").collect()]
         state = st.next_state(changes)
+        held[day] = [(r["property_id"], r["broker_id"], r["adres"], r["price_key"], r["last_seen"]) for r in state.collect()]
         day += dt.timedelta(days=1)
-    held = [(r["property_id"], r["broker_id"], r["adres"], r["price_key"], r["last_seen"]) for r in state.collect()]
     return events, held
 
 
@@ -155,7 +156,12 @@ def test_event_replay_equals_daily_merge(spark, data_root, tmp_path):
     fast = events_from_cards(t.raw_cards, t.broker_registry, t.site_sources, t.stored_property).collect()
     slow, held = daily_brute_force(spark, base, str(tmp_path))
     assert bag(fast) == bag(slow)
-    assert bag(listing_state(spark, base).collect()) == bag(held)
+    assert bag(listing_state(spark, base).collect()) == bag(held[max(held)])
+    periods = listing_history(spark, base).cache()
+    for day, rows in held.items():
+        then = held_on(periods, day).select("listing_id", "broker_id", "address", "price_key")
+        assert bag(then.collect()) == bag(r[:4] for r in rows)
+    assert bag(held_on(periods, max(held)).select("listing_id", "last_seen").collect()) == bag((r[0], r[4]) for r in held[max(held)])
     assert any(r[1] == "new" for r in slow) and any(r[1] == "removed" for r in slow)
 
 
