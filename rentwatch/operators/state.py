@@ -48,6 +48,7 @@ from rentwatch.operators.cards import (
 from rentwatch.sources.tables import broadcast_if_small
 
 KEY = ["address_key", "link_key", "price_key"]
+GROUP = ["broker_id", "group_key"]
 CARD_FIELDS = ["address", "link", "city", "price_text", "area_text"]
 
 
@@ -268,9 +269,11 @@ def day_rows(sightings: DataFrame, state: DataFrame) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    r = stored_keys(state).select(*STATE_ROW).withColumns(
-        {"group_key": group_key("address_key"), "kind": F.lit("r")}
-    ).repartition("broker_id", "group_key")
+    if "group_key" in state.columns:  # stored in buckets by group: only the sightings are dealt anew
+        r = state.select(*STATE_ROW, "group_key")
+    else:
+        r = stored_keys(state).select(*STATE_ROW).withColumn("group_key", group_key("address_key")).repartition(*GROUP)
+    r = r.withColumn("kind", F.lit("r"))
     s = sightings.drop("group_key").withColumns({"group_key": group_key("address_key"), "kind": F.lit("s")})
     if "group_key" in sightings.columns:
         s = sightings.withColumn("kind", F.lit("s"))

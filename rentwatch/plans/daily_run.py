@@ -5,7 +5,8 @@ Parquet has no UPDATE or DELETE, so every run writes new tables:
 ``<out>/registry/as_of=D``   broker registry with the day's new brokers
 ``<out>/sightings/as_of=D``  the day's prepared sightings, read by every later step
 ``<out>/errors/as_of=D``     new sources without a URL, unknown site types
-``<out>/state/as_of=D``      the next state; never the folder being read
+``<out>/state/as_of=D``      the next state, in buckets by broker and address group, so that the
+                             next day's merge deals only its sightings; never the folder being read
 ``<out>/changes/run_date=D`` the change feed (new, refreshed, unchanged, removed)
 ``<out>/outbox/as_of=D``     the digest message, when anything is new
 ``<out>/summary/as_of=D``    counts per source and in total
@@ -29,9 +30,10 @@ from rentwatch.operators import reports as rp
 from rentwatch.operators import state as st
 from rentwatch.operators.cards import page_cutoff
 from rentwatch.plans.common import Tables
-from rentwatch.sources.tables import is_finished, write_step
+from rentwatch.sources.tables import is_finished, read_buckets, write_buckets, write_step
 
-STATE_COLS = ["property_id", "broker_id", "adres", "address_key", "link_key", "price_key", "last_seen"]
+STATE_SCHEMA = ("property_id BIGINT, broker_id BIGINT, adres STRING, address_key STRING, link_key STRING, price_key STRING, "
+                "last_seen DATE, group_key STRING")
 
 
 def _day(d) -> dt.date:
@@ -42,16 +44,29 @@ def state_path(out_dir: str, as_of) -> str:
     return f"{out_dir}/state/as_of={_day(as_of).isoformat()}"
 
 
-def load_state(spark: SparkSession, base: str, out_dir: str, as_of) -> DataFrame:
-    """The latest finished state before ``as_of``; the legacy table only when there is none."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/state")
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Values of the folders ``<prefix><value>`` in a folder that may be missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
-    written = sorted((dt.date.fromisoformat(n.removeprefix("as_of=")) for n in names if n.startswith("as_of=")), reverse=True)
-    for day in written:
-        if day < _day(as_of) and is_finished(spark, state_path(out_dir, day)):
-            return spark.read.parquet(state_path(out_dir, day)).select(*STATE_COLS)
-    return st.stored_keys(Tables(spark, base).stored_property).select(*STATE_COLS)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def load_state(spark: SparkSession, base: str, out_dir: str, as_of) -> DataFrame:
+    """The latest finished state before ``as_of``; the legacy table only when there is none."""
+    for day in sorted(map(dt.date.fromisoformat, _folders(spark, f"{out_dir}/state", "as_of=")), reverse=True):
+        for buckets in _folders(spark, state_path(out_dir, day), "buckets="):
+            path = f"{state_path(out_dir, day)}/buckets={buckets}"
+            if day < _day(as_of) and is_finished(spark, path):
+                return read_buckets(spark, path, STATE_SCHEMA, st.GROUP, int(buckets))
+    return st.stored_keys(Tables(spark, base).stored_property).select(*st.STATE_ROW)
+
+
+def write_state(state: DataFrame, out_dir: str, as_of) -> None:
+    """Write the state after a day, in as many buckets as the session has shuffle partitions."""
+    buckets = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = state.withColumn("group_key", st.group_key("address_key"))
+    write_buckets(grouped, f"{state_path(out_dir, as_of)}/buckets={buckets}", st.GROUP, buckets)
 
 
 def run_day(
@@ -87,7 +102,7 @@ def run_day(
     classified = st.classify_listings(sightings, state)
     changes = write_step(st.state_merge(state, sightings, t.site_sources, d, days),
                          f"{out_dir}/changes/run_date={d.isoformat()}")
-    write_step(st.next_state(changes), state_path(out_dir, d))
+    write_state(st.next_state(changes), out_dir, d)
 
     groups = rp.group_by_broker(classified, registry, t.site_sources)
     write_step(rp.digest_message(groups, d, recipients=recipients), f"{out_dir}/outbox/{tag}")

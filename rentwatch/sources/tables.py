@@ -7,6 +7,8 @@ Spark prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 import os
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,6 +94,38 @@ def _has_no_data(spark: SparkSession, path: str) -> bool:
     return not list(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or [])
 
 
+@contextmanager
+def _bucketed(spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int):
+    """A passing name for the files at ``path``, which lie in buckets by ``keys``; dropping it leaves the files."""
+    name = f"buckets_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS "
+              "LOCATION :path", {"path": path})
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write a table in buckets by ``keys`` unless an earlier attempt finished it."""
+    spark = df.sparkSession
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+    if not is_finished(spark, path):
+        with _bucketed(spark, path, schema, keys, buckets) as name:
+            df.repartition(buckets, *keys).write.insertInto(name)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int) -> DataFrame:
+    """A table that write_buckets() wrote; joins, groups and windows by its keys need no shuffle of it.
+
+    The columns get new names and back, without which a union with other
+    rows would forget how the table is dealt.
+    """
+    with _bucketed(spark, path, schema, keys, buckets) as name:
+        table = spark.table(name)
+    return table.toDF(*[f"_{c}" for c in table.columns]).toDF(*table.columns)
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark a dimension table for broadcast when its planned size is within ``max_bytes``.
 
@@ -140,8 +174,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one job's tables under the checkpoint root."""
-    import uuid
-
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 

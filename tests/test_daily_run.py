@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from rentwatch.operators import state as st
 from rentwatch.plans import daily_run
 from rentwatch.plans.common import Tables
 from rentwatch.plans.event_jobs import run_date_range
-from tests.conftest import folder
+from tests.conftest import bag, folder
 
 
 def test_two_days_chain_and_never_overwrite(spark, data_root, tmp_path):
@@ -33,6 +34,26 @@ def test_two_days_chain_and_never_overwrite(spark, data_root, tmp_path):
         daily_run.run_day(spark, base, out, second)
 
 
+def test_merge_does_not_shuffle_the_stored_state(spark, data_root, tmp_path):
+    base, out = folder(data_root, "sf0.001"), str(tmp_path / "out")
+    t = Tables(spark, base)
+    first, last = run_date_range(t.raw_cards)
+    stored = st.stored_keys(t.stored_property).select(*st.STATE_ROW)
+    daily_run.write_state(stored, out, first)
+    state = daily_run.load_state(spark, base, out, last)
+    sightings = st.prepared_sightings(t.raw_cards, t.broker_registry, t.site_sources, last)
+    merged = st.state_merge(state, sightings, t.site_sources, last)
+    assert bag(merged.collect()) == bag(st.state_merge(stored, sightings, t.site_sources, last).collect())
+    lines = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and ".buckets_" in line)
+    above, at = [], depth[scan]
+    for i in range(scan, -1, -1):
+        if depth[i] < at:
+            above, at = [*above, lines[i]], depth[i]
+    assert any("Window" in line for line in above) and not any("Exchange" in line for line in above)
+
+
 def test_ingest_partitions_by_run_date(spark, data_root, tmp_path):
     base = folder(data_root, "odd")
     out = str(tmp_path / "ingest")
