@@ -34,14 +34,14 @@ def home_key(address="address") -> Column:
     return F.lower(clean_text(address))
 
 
-def home_sightings(cards: DataFrame, sources: DataFrame) -> DataFrame:
-    """Cards on offer that have an address: source, home, run_ts, city, rent and area, NULL where unknown."""
+def home_sightings(cards: DataFrame, sources: DataFrame, price="price_text") -> DataFrame:
+    """Cards on offer that have an address: source, home, run_ts, city, rent (read from ``price``) and area, NULL where unknown."""
     df = with_layout(drop_rented(cards), sources, "left").withColumn("layout", F.coalesce("layout", F.lit("other")))
     area = F.regexp_extract(F.coalesce(normalize_area("area_text", "layout"), F.lit("")), AREA, 1).try_cast("bigint")
     return df.select(
         "source", home_key().alias("home"), "run_ts",
         F.nullif(F.lower(parse_city("city", "layout")), F.lit("")).alias("city"),
-        F.nullif(parse_price_corrected("price_text"), F.lit(0)).alias("rent"),
+        F.nullif(parse_price_corrected(price), F.lit(0)).alias("rent"),
         F.nullif(area, F.lit(0)).alias("area"),
     ).where(F.col("home").isNotNull())
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from rentwatch.plans import market_jobs as mj
+from rentwatch.plans import rent_jobs as rj
 from rentwatch.sources.tables import SCHEMAS
 
 MONDAY = dt.datetime(2024, 1, 15, 10, 0)
@@ -51,6 +52,25 @@ def test_letting_speed(spark, base):
     assert rows == [("stad", 1, 4, 1, 0.75), ("stad", 3, 2, 1, 0.375), ("stad", 8, 1, 0, 0.375)]
 
 
+def test_rent_index_follows_the_same_homes(spark, base):
+    write(spark, base, "raw_cards", [
+        card(0, "Kade 1", price="€ 1.000,-"), card(0, "Kade 2", price="€ 500,-"),
+        card(7, "kade 1", price="€ 1.210,-"), card(8, "Kade 2", price="€ 500,-"), card(7, "Duur 3", price="€ 9.000,-"),
+        card(21, "Kade 1", price="€ 2.000,-")])  # not seen the week before
+    rows = [(r["matched"], r["change"] and round(r["change"], 9), round(r["rent_index"], 6))
+            for r in rj.rent_index(spark, base).orderBy("week_start").collect()]
+    assert rows == [(0, None, 100.0), (2, 1.1, 110.0), (0, None, 110.0)]
+
+
+def test_fair_rent_leaves_out_the_home_itself(spark, base):
+    write(spark, base, "raw_cards", [
+        card(0, "Weg 9"),  # no longer on offer
+        *[card(1, f"Kade {n}", price=f"€ {rent},-", area=f"{area} m²") for n, (rent, area) in enumerate(
+            [(700, 50), (800, 55), (900, 50), (900, 46), (600, 56), (1000, 100), (1000, 0)])]])
+    rows = {r["address"][-1]: (r["n_alike"], r["usual_rent"]) for r in rj.fair_rent(spark, base).collect()}
+    assert rows == {"0": (3, 900.0), "1": (3, 700.0), "2": (3, 800.0), "3": (2, 800.0), "4": (1, 800.0), "5": (0, None)}
+
+
 def page(n, number=1, status=200):
     return (day(n), "Bron", "list", number, "https://b.example/", status, "<html></html>", day(n))
 

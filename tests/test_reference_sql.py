@@ -6,9 +6,10 @@ import pytest
 
 from rentwatch.plans import card_jobs as cj
 from rentwatch.plans import page_jobs as pj
+from rentwatch.plans import rent_jobs as rents
 from rentwatch.plans import report_jobs as rj
 from rentwatch.plans import state_jobs as sj
-from tests.conftest import assert_same, folder
+from tests.conftest import assert_same, bag, duck_rows, folder
 
 PAIRS = [
     (cj.clean_card_text, cj.CLEAN_CARD_TEXT_SQL),
@@ -58,6 +59,8 @@ PAIRS = [
     (pj.run_manifest, pj.RUN_MANIFEST_SQL),
     (pj.source_health, pj.SOURCE_HEALTH_SQL),
     (pj.source_outages, pj.SOURCE_OUTAGES_SQL),
+    (rents.fair_rent, rents.FAIR_RENT_SQL),
+    (rents.budget_mistakes, rents.BUDGET_MISTAKES_SQL),
 ]
 
 
@@ -66,3 +69,12 @@ PAIRS = [
 def test_job_matches_reference_sql(spark, data_root, sub, job, sql):
     base = folder(data_root, sub)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_rent_index_matches_reference_sql(spark, data_root, sub):
+    def rounded(rows):  # logarithms differ in the last digits
+        return bag([round(v, 6) if isinstance(v, float) else v for v in r] for r in rows)
+
+    base = folder(data_root, sub)
+    assert rounded(rents.rent_index(spark, base).collect()) == rounded(duck_rows(base, rents.RENT_INDEX_SQL))
