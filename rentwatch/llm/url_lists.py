@@ -25,12 +25,20 @@ def page_of(url: Column) -> Column:
 
 
 def url_keys(url: Column) -> Column:
-    """Everything a list entry can name for a URL: 'domain:' per host suffix, and 'page:'."""
-    labels = F.split(F.rtrim(host_of(url), F.lit(".")), r"\.")
+    """Everything a list entry can name for a URL: 'domain:' per host suffix of up to MAX_HOST characters, and 'page:'."""
+    host = F.rtrim(host_of(url), F.lit("."))
+    end = F.regexp_extract(F.right(host, F.lit(MAX_HOST + 1)), r"^[^.]*\.(.*)$", 1)
+    labels = F.split(F.when(F.length(host) > MAX_HOST, end).otherwise(host), r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda i: F.concat(F.lit("domain:"), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
-    named = F.length(host_of(url)).between(1, MAX_HOST)
-    return F.when(named, F.array_append(suffixes, F.concat(F.lit("page:"), page_of(url)))).otherwise(F.array().cast("array<string>"))
+    page = F.concat(F.lit("page:"), page_of(url))
+    return F.when(F.length(host) > 0, F.array_append(suffixes, page)).otherwise(F.array().cast("array<string>"))
+
+
+def entry_key(entry: Column) -> Column:
+    """A list entry as url_keys() writes it: its host in lower case, its path as it is."""
+    host = F.regexp_extract(entry, "^[^/]*", 0)
+    return F.concat(F.lower(host), F.substr(entry, F.length(host) + 1))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     'page:example.org/path'), action ('add' or 'remove') and changed_at. Of
     changes at the same time, the removal counts. Rows with a null are ignored.
     """
-    changes = changes.select("list_name", F.lower("entry").alias("key"), "action", "changed_at").na.drop()
+    changes = changes.select("list_name", entry_key(F.col("entry")).alias("key"), "action", "changed_at").na.drop()
     changes = changes.groupBy("list_name", "key", "changed_at").agg(F.max("action").alias("action"))
     later = Window.partitionBy("list_name", "key").orderBy("changed_at")
     dated = changes.withColumn("valid_to", F.lead("changed_at").over(later))

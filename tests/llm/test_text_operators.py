@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import os
 
 import numpy as np
@@ -54,6 +55,46 @@ def test_main_text():
     assert [main_text.main_text(p, main_text.trained_tree()) for p in ("", "<!-- ", "<p")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<div class="content with-sidebar"><article><p>It stands in a named box.</p></article></div>', "It stands in a named box."),
+    ('<article class="post no-comments"><h1>T</h1><p>So does this.</p></article>', "T So does this."),
+    ('<div class="site header-fixed"><article><p>And this.</p></article></div>', "And this."),
+    ("<h1>News</h1><p>One two.</p><p>Three four five.</p><p>Six.</p>", "News One two. Three four five. Six."),
+    ('<article><p>Real text is here.</p><ul><li><a href=/a>Related one two</a></li><li><a href=/b>Related three</a></li></ul>'
+     '<p class="advert">Buy now two for one today only</p></article>', "Real text is here."),
+    ('<div><a href=/1>a link menu with quite a lot of words in it</a> <a href=/2>and more of them, so seventeen</a></div>'
+     "<article><p>Text of the article.</p></article>", "Text of the article."),
+    ("<article><p title=it's>First part isn't lost when quotes stray.</p><p>Second.</p></article>",
+     "First part isn't lost when quotes stray. Second."),
+])
+def test_main_text_of_odd_layouts(page, text):
+    assert main_text.main_text(page, main_text.trained_tree()) == text
+
+
+def test_main_text_of_pages_put_together_from_known_parts():
+    # Made-up pages: every part is known to be article text or not.
+    draw, tree = random.Random(2), main_text.trained_tree()
+    words = "river town old bridge stone water house garden".split()
+
+    def say(low, high):
+        return " ".join(draw.choices(words, k=draw.randint(low, high)))
+
+    for number in range(300):
+        wanted = [say(2, 8)] + [say(2, 60) for _ in range(draw.randint(1, 12))]
+        body = f"<h1>{wanted[0]}</h1>" + "".join(f"<p>{text}</p>" for text in wanted[1:])
+        body = draw.choice(["<article>{}</article>", "<div class=text>{}</div>", "<main id='content'>{}</main>", "{}"]).format(body)
+        links = "".join(f"<li><a href=/{n}>{say(1, 4)}</a></li>" for n in range(draw.randint(2, 9)))
+        side = draw.choice([f"<aside><p>{say(3, 20)}</p></aside>", f'<div class="ad">{say(3, 20)}</div>', f"<nav>{say(1, 9)}</nav>", ""])
+        page = f"<ul>{links}</ul>{side}{body}<footer>{say(2, 15)}</footer>"
+        assert main_text.main_text(page, tree) == " ".join(wanted), (number, page)
+
+
+def test_main_text_takes_long_pages_in_their_stride():
+    tree = main_text.trained_tree()
+    assert main_text.main_text("<div>" * 50_000 + "<p>deep", tree) == "deep"
+    assert len(main_text.main_text("<p>a b</p></ul>" * 100_000, tree)) == 4 * 100_000 - 1
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article><p>Yes", "old")], "page_id bigint, html string, text string")
     rows = main_text.extract_main_text(pages).orderBy("page_id").collect()
