@@ -9,6 +9,7 @@ such as two numbers written side by side that a pattern takes for one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -36,7 +37,8 @@ def _digits(text: str) -> str:
 def is_valid(kind: str, text: str) -> bool:
     """Whether a match of a kind's form is one: IP parts up to 255, Luhn's check sum, lengths."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in text.split("."))
+        parts = text.split(".")
+        return len(parts) == 4 and all(re.fullmatch("0*[0-9]{1,3}", part) and int(part[-3:]) <= 255 for part in parts)
     digits = _digits(text)
     if kind == "phone":
         return 9 <= len(digits) <= 15
@@ -63,8 +65,26 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def open_regions(text: str, spans: list) -> list[tuple[int, int]]:
-    """Runs of words with a digit or @ that the spans do not already cover.
+class Covered:
+    """The stretches of a text that sorted spans cover, overlapping ones joined."""
+
+    def __init__(self, spans: list):
+        self.starts, self.ends = [], []
+        for start, _, end in spans:
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def within(self, start: int, end: int) -> list[tuple[int, int]]:
+        """The stretches that reach into [start, end)."""
+        part = slice(bisect_right(self.ends, start), bisect_left(self.starts, end))
+        return list(zip(self.starts[part], self.ends[part]))
+
+
+def open_regions(text: str, covered: Covered) -> list[tuple[int, int]]:
+    """Runs of words with a digit or @ that are not already covered.
 
     Other words are outside by definition, so the label chain splits at them.
     """
@@ -75,9 +95,8 @@ def open_regions(text: str, spans: list) -> list[tuple[int, int]]:
         while (word := WORD.match(text, end + 1)) and SIGN.search(word[0]):
             end = word.end()
         at = last = end
-        covered = [(s, e) for s, _, e in spans if s < end and e > start]
         left = list(text[start:end])
-        for s, e in covered:
+        for s, e in covered.within(start, end):
             left[max(0, s - start) : e - start] = " " * (min(e, end) - max(s, start))
         if sum("0" <= c <= "9" for c in left) >= 9:  # no kind that the patterns can miss has fewer digits
             regions.append((start, end))
@@ -215,7 +234,8 @@ def decode(rows: list, model) -> list[np.ndarray]:
 def find_spans(texts: list[str], model) -> list[tuple[list, list]]:
     """For each text: the pattern spans, and all spans with those that the CRF adds between them."""
     found = [pattern_spans(text) for text in texts]
-    regions = [(i, a, b) for i, text in enumerate(texts) for a, b in open_regions(text, found[i])]
+    covered = [Covered(spans) for spans in found]
+    regions = [(i, a, b) for i, text in enumerate(texts) for a, b in open_regions(text, covered[i])]
     tokens = [shapes(texts[i][a:b]) for i, a, b in regions]
     more: list = [[] for _ in texts]
     for (i, offset, _), (places, _), labels in zip(regions, tokens, decode([t[1] for t in tokens], model)):
@@ -226,8 +246,7 @@ def find_spans(texts: list[str], model) -> list[tuple[list, list]]:
                 while end < len(labels) and labels[end] == labels[at] + 1:
                     end += 1
                 kind, start, stop = int(labels[at]) // 2, offset + places[at][0], offset + places[end - 1][1]
-                free = all(stop <= s or start >= e for s, _, e in found[i])
-                if free and kind and is_valid(KINDS[kind], texts[i][start:stop]):
+                if kind and not covered[i].within(start, stop) and is_valid(KINDS[kind], texts[i][start:stop]):
                     more[i].append((start, kind, stop))
             at = end
     return [(base, sorted(base + added)) for base, added in zip(found, more)]

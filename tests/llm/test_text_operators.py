@@ -113,6 +113,20 @@ def test_personal_data(spark):
     assert [r["text"] for r in masked][1:5] == ["[CARD] [CARD]", "[PHONE] [IP]", texts[3], None]
 
 
+def test_personal_data_in_long_logs_and_odd_runs():
+    # A made-up log of 5 MB, and numbers run together with marks.
+    model, lines = personal_data.trained_model(), 60_000
+    log = "\n".join(f"12:30:{n % 60:02d} 10.0.{n % 250}.7 GET /x/{n} +1 (555) 555-{n % 10000:04d} user{n}@x.example" for n in range(lines))
+    (base, spans), = personal_data.find_spans([log], model)
+    assert [sum(s[1] == kind for s in base) for kind in range(4)] == [lines, lines, 0, lines] and set(base) <= set(spans)
+    draw = random.Random(4)
+    parts = ["1", "23", "4111111111111111", "+1 (555) 555-0100", "10.0.0.1", "a@b.co", " ", ".", "-", "@", "x", "\n", "+", "(", "999999999", "²"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(20_000)]
+    for text, (base, spans) in zip(texts, personal_data.find_spans(texts, model)):
+        ends = [(s, e) for s, _, e in spans if (s, _, e) not in base]
+        assert set(base) <= set(spans) and all(e <= s2 or s >= e2 for s, e in ends for s2, _, e2 in base), text
+
+
 def test_automaton_accepts_words_within_one_edit():
     terms = ["loser", "scum", "losers"]
     automaton = toxicity.LexiconAutomaton(terms)
@@ -151,7 +165,7 @@ def test_common_subsequence():
     draw = np.random.default_rng(1)
     for _ in range(200):
         a, b = ([bytes([c]) for c in draw.integers(97, 102, draw.integers(1, 30))] for _ in range(2))
-        assert benchmark_leaks.common_length(a, b) == plain(a, b)
+        assert benchmark_leaks.common_length(benchmark_leaks.word_places(a), len(a), b) == plain(a, b)
 
 
 def test_leaks_are_found_in_order_and_elsewhere_not(spark):
