@@ -18,7 +18,7 @@ import numpy as np
 
 GAP_BEFORE_GAP = re.compile(r"[ \n](?!\S)")
 GAP_BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
-MAX_REMEMBERED = 6_000_000  # characters, about 100 MB
+MAX_REMEMBERED = 6_000_000  # characters of words, about 100 MB
 
 # How the rank files split a text into pre-tokens.
 SPLIT_PATTERN = (
@@ -31,18 +31,18 @@ class WordEncoder:
 
     ``opens`` tells for every id whether its token begins with a space or a
     line end. All unseen words of a text are encoded in one call, and such
-    tokens show where each begins. The memory starts afresh beyond
-    MAX_REMEMBERED characters; it never changes a result.
+    tokens show where each begins. The memory starts afresh beyond ``most``
+    characters; it never changes a result.
     """
 
-    def __init__(self, encode, opens: np.ndarray):
-        self.encode, self.opens = encode, opens
+    def __init__(self, encode, opens: np.ndarray, most: int):
+        self.encode, self.opens, self.most = encode, opens, most
         self.known: dict = {}
         self.held = 0
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text, packed."""
-        if self.held > MAX_REMEMBERED:
+        if self.held > self.most:
             self.known, self.held = {}, 0
         first, *words = text.replace("\n", " \n").split(" ")
         unseen = set(words).difference(self.known)
@@ -86,7 +86,7 @@ def vocabulary_encoder(definition: bytes) -> WordEncoder:
     tokenizer.encode_special_tokens = True  # such strings inside a text are ordinary text
     opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     opens[[i for token, i in tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True  # how it writes a space and a line end
-    return WordEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens)
+    return WordEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens, MAX_REMEMBERED)
 
 
 @lru_cache(maxsize=2)
@@ -103,7 +103,7 @@ def rank_encoder(ranks: bytes) -> WordEncoder:
     """Encoder for a rank file's contents."""
     encoding = rank_encoding(ranks)
     opens = np.array([encoding.decode_single_token_bytes(i)[:1] in (b" ", b"\n") for i in range(encoding.n_vocab)])
-    return WordEncoder(encoding.encode_ordinary, opens)
+    return WordEncoder(encoding.encode_ordinary, opens, MAX_REMEMBERED // 3)  # this library is quick with new words
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

@@ -127,6 +127,34 @@ def test_personal_data_in_long_logs_and_odd_runs():
         assert set(base) <= set(spans) and all(e <= s2 or s >= e2 for s, e in ends for s2, _, e2 in base), text
 
 
+def test_paraphrased_passages_equal_a_search_of_every_stretch(spark):
+    # Made-up words; half of the texts hold a passage in which words were replaced, dropped or added.
+    draw, vocabulary = random.Random(6), [f"w{n}" for n in range(400)]
+    items = [draw.choices(vocabulary, k=draw.randint(12, 40)) for _ in range(25)]
+    texts = []
+    for number in range(60):
+        words = draw.choices(vocabulary, k=draw.randint(0, 150))
+        if number % 2:
+            change = draw.choice([0.0, 0.15, 0.3, 0.5])
+            at = draw.randint(0, len(words))
+            words[at:at] = [w for word in draw.choice(items) for w in (
+                [word] if draw.random() >= change else draw.choice([[], [draw.choice(vocabulary)], [word, draw.choice(vocabulary)]]))]
+        texts.append(words)
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(99, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(99, "")], "item_id bigint, text string")
+    found = {(r.doc_id, leak.item_id) for r in benchmark_leaks.with_leaks(documents, benchmark).collect() for leak in r.leaks}
+
+    def best(item, text):
+        places, size = benchmark_leaks.word_places([w.encode() for w in item]), len(item)
+        text = [w.encode() for w in text]
+        return max(benchmark_leaks.common_length(places, size, text[at : at + size + size // 4 + 1]) for at in range(len(text) + 1)) / size
+
+    share = {(t, i): best(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    wanted = {pair for pair, value in share.items() if value >= 0.6}
+    assert len(wanted) > 20 and found <= wanted and len(found) >= 0.9 * len(wanted), (wanted - found, found - wanted)
+    assert {pair for pair, value in share.items() if value == 1} <= found
+
+
 def test_automaton_accepts_words_within_one_edit():
     terms = ["loser", "scum", "losers"]
     automaton = toxicity.LexiconAutomaton(terms)

@@ -25,9 +25,9 @@ def library(name):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])
-def test_ids_equal_the_library(name, monkeypatch):
-    monkeypatch.setattr(words, "MAX_REMEMBERED", 2_000)  # so that the memory starts afresh now and then
+def test_ids_equal_the_library(name):
     encoder, encode = library(name)
+    encoder = words.WordEncoder(encoder.encode, encoder.opens, 2_000)  # so that the memory starts afresh now and then
     draw = random.Random(1)
     texts = ["".join(draw.choices(PIECES, k=draw.randint(0, 15))) for _ in range(20_000)]
     texts += ["\n".join(f"word{i}" for i in range(100_000)), "end.\n\nNext one.\n\n\n", "x" * 3000]
