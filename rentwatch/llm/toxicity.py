@@ -121,7 +121,8 @@ def training_texts(documents: DataFrame, labels: DataFrame, max_toxic: int, max_
     """Labelled texts of the training fold (text, toxic), at most about the given numbers, drawn by hash.
 
     The drawn ids are about ``max_toxic + max_clean`` at any size, so they go
-    to the documents and no text is moved; a label given twice counts once.
+    to the documents and no text is moved. A label given twice counts once,
+    and a document with both labels counts as a text of each.
     """
     labels = labels.where(in_training_fold(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = dict(labels.groupBy("toxic").count().collect())
@@ -156,11 +157,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
                                        F.bit_count(F.bit_or("contexts")).alias("contexts"))
 
 
-def learn(documents: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_clean: int = 8000, max_terms: int = 5000):
+def learn(documents: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_clean: int = 8000):
     """(automaton terms, ordinary words near a term, weights) from a bounded sample of labelled texts.
 
     A word is a term if chance would hardly put it into toxic texts only,
-    over as many contexts, for any of the words seen.
+    over as many contexts, for any of the words seen. The sample bounds how
+    many there can be.
     """
     texts = training_texts(documents, labels, max_toxic, max_clean).checkpoint()
     sizes = dict(texts.groupBy("toxic").count().collect())
@@ -173,7 +175,7 @@ def learn(documents: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_cl
     evidence = times * float(-np.log(chance))
     terms = [r[0] for r in words.where((evidence > F.lit(np.log(2.0 * max(words.count(), 1))))
                                        & (F.col("clean") * 20 <= F.col("toxic")) & (F.length("word") > 2))
-             .orderBy(evidence.desc(), "word").limit(max_terms).select("word").collect()]
+             .select("word").collect()]
     automaton = LexiconAutomaton(terms)
     near = per_text(lambda: lambda batch: pa.array([automaton.match(w) for w in batch], pa.int32()), "int")
     ordinary = frozenset(r[0] for r in words.where("clean > 0").where(near("word") == 1).select("word").collect())
