@@ -5,6 +5,10 @@ result as Parquet in the shared checkpoint folder and reads it again, so that
 a lost executor never costs more than the current stage. Toxic documents, all
 but one of each group of near copies, and documents that hold benchmark
 passages are removed; personal data is masked; the rest is encoded.
+
+A null or empty text is a document like any other: texts without words are
+copies of each other, and the one that stays has no token ids. Nulls in other
+columns are kept, and an empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
