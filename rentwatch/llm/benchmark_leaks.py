@@ -12,7 +12,6 @@ and need no answer.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
@@ -27,7 +26,8 @@ from rentwatch.llm.components import ready_for_checkpoints
 
 STEP = 16  # words; a window is two steps
 BLOCK_WORDS = 200_000
-CELLS = 500_000  # counts of a group of items, 4 to 8 bytes each
+DENSE = 64  # passages multiplied at a time
+CELLS = 500_000  # counts of a group of items, 8 bytes each
 NOT_LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -73,9 +73,10 @@ class PassageIndex:
         ids = np.fromiter(map(self.ids.get, chain.from_iterable(words), repeat(-1)), np.int64, lengths.sum())
         place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         step = np.repeat(first[:-1], lengths) + place // STEP
-        where, ids = np.divmod(np.unique((step * size + ids)[ids >= 0]), size)  # a word repeated in a step counts once
+        held = np.sort((step * size + ids)[ids >= 0])
+        where, ids = np.divmod(held[np.diff(held, prepend=-1) > 0], size)  # a word repeated in a step counts once
         least = np.array([len(set(item)) - (1 - overlap) * len(item) for _, item, _ in self.items])
-        rows, items = map(np.concatenate, zip(*self.words_near(where, ids, int(first[-1]), np.floor(least))))
+        rows, items = map(np.concatenate, zip(*self.words_near(where, ids, int(first[-1]), np.floor(least).astype(np.int64))))
         inside = ~np.isin(rows, first[1:] - 1)
         rows, window = np.unique(rows[inside], return_inverse=True)
 
@@ -115,14 +116,16 @@ class PassageIndex:
             item = self.holders[np.arange(count.sum()) + np.repeat(begin[ids] - np.cumsum(count) + count, count)]
             stop = np.repeat(where, count) + 1
             start = np.maximum(np.repeat(last, count) + 1, stop - span[item])
-            change = np.bincount((start + pad) * (high - low) + item - low, minlength=rows * (high - low)) - np.bincount(
-                (stop + pad) * (high - low) + item - low, minlength=rows * (high - low))
-            held = np.cumsum(change.reshape(rows, -1), axis=0, dtype=np.int32)  # row k: the stretch from step k - pad on
+            place, cells = (item - low) * rows + pad, (high - low) * rows
+            held = np.cumsum(np.bincount(place + start, minlength=cells) - np.bincount(place + stop, minlength=cells))
+            enough = held.reshape(-1, rows) >= least[low:high, None]  # column k: the stretch from step k - pad on
             for before in set(reach[low:high].tolist()):
                 some = low + np.nonzero(reach[low:high] == before)[0]
-                part = held[:, some - low]
-                most = np.max([part[k : k + steps] for k in range(pad - before, pad + before + 3)], axis=0)
-                window, found = np.nonzero(most >= least[some])
+                part = enough[some - low]
+                near = part[:, pad - before : pad - before + steps].copy()
+                for k in range(pad - before + 1, pad + before + 3):
+                    near |= part[:, k : k + steps]
+                found, window = np.nonzero(near)
                 yield window, some[found]
 
 
@@ -130,24 +133,60 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def document_frequencies(documents: DataFrame, vocabulary: list[bytes]) -> tuple[int, np.ndarray]:
-    """Number of documents, and how many hold each word of the vocabulary; counted over all of them."""
-    ids = {w: i for i, w in enumerate(vocabulary)}
+def passages_of(documents: DataFrame, ids: dict) -> DataFrame:
+    """All documents as passages of 2 * STEP words, of which those in ``ids`` are kept.
 
-    def count(batches):
-        seen, total, known = Counter(), 0, frozenset(ids)
+    A row holds a group of whole texts, as 4-byte integers: the ids of the
+    words, and how many of them each text and each passage has.
+    """
+    def number(words: list[list[bytes]]) -> pa.RecordBatch:
+        lengths = np.array([len(text) for text in words])
+        parts = lengths // (2 * STEP) + 1
+        at = np.fromiter(map(ids.get, chain.from_iterable(words), repeat(-1)), np.int32, lengths.sum())
+        place = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        passage, known = np.repeat(np.cumsum(parts) - parts, lengths) + place // (2 * STEP), at >= 0
+        sizes = np.bincount(passage[known])
+        columns = {"words": at[known], "texts": np.bincount(np.repeat(np.arange(len(words)), lengths)[known], minlength=len(words)),
+                   "passages": sizes[sizes > 0]}
+        return pa.RecordBatch.from_pydict({name: pa.array([column.astype(np.int32).tobytes()]) for name, column in columns.items()})
+
+    def group(batches):
         for batch in batches:
+            words, size = [], 0
             for text in batch.column("text").to_pylist():
-                seen.update(known.intersection(words_of(text or "")))
-                total += 1
-        yield pa.RecordBatch.from_pydict({"word": pa.array([-1, *(ids[w] for w in seen)], pa.int32()),
-                                          "n": pa.array([total, *seen.values()], pa.int64())})
+                words.append(words_of(text or ""))
+                size += len(words[-1])
+                if size >= BLOCK_WORDS:
+                    yield number(words)
+                    words, size = [], 0
+            if words:
+                yield number(words)
+
+    return documents.select("text").mapInArrow(group, "words binary, texts binary, passages binary")
+
+
+def integers(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """The rows of a batch of ``passages_of``."""
+    for row in zip(*(column.to_pylist() for column in batch.columns)):
+        yield [np.frombuffer(column, np.int32) for column in row]
+
 
-    rows = documents.select("text").mapInArrow(count, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(len(ids) + 1, dtype=np.int64)
+def document_frequencies(passages: DataFrame, size: int) -> tuple[int, int, np.ndarray]:
+    """Number of documents and of passages, and how many documents hold each of ``size`` words; counted over all of them."""
+    def count(batches):
+        counts = np.zeros(size + 2, dtype=np.int64)
+        for words, texts, parts in chain.from_iterable(map(integers, batches)):
+            for held in np.split(words, np.cumsum(texts[:-1])):
+                counts[held] += 1  # once for a word that stands there more than once
+            counts[size:] += len(texts), len(parts)
+        word = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_pydict({"word": word, "n": counts[word]})
+
+    rows = passages.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(size + 2, dtype=np.int64)
     for word, n in rows:
         counts[word] = n
-    return int(counts[-1]), counts[:-1]
+    return int(counts[size]), int(counts[size + 1]), counts[:size]
 
 
 def word_weights(total: int, counts: np.ndarray) -> np.ndarray:
@@ -155,50 +194,66 @@ def word_weights(total: int, counts: np.ndarray) -> np.ndarray:
     return np.log1p((1 + total) / (1 + counts))
 
 
+def add_products(total: np.ndarray, basis: np.ndarray, squares: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> None:
+    """Add to ``total`` the product of a group of passages, scaled to unit length, with their own product with ``basis``.
+
+    A few passages at a time become a dense table of the words that they hold.
+    """
+    ends, slot = np.cumsum(sizes), np.zeros(len(total), dtype=np.int64)
+    for low in range(0, len(sizes), DENSE):
+        part = sizes[low : low + DENSE]
+        at = words[ends[low] - sizes[low] : ends[low + len(part) - 1]]
+        held = np.zeros(len(total), dtype=bool)
+        held[at] = True
+        held = np.nonzero(held)[0]
+        slot[held] = np.arange(len(held))
+        table = np.zeros((len(part), len(held)), dtype=np.float32)
+        table[np.repeat(np.arange(len(part)), part), slot[at]] = 1
+        total[held] += table.T @ (table @ basis[held] / (table @ squares[held])[:, None])
+
+
 def singular_vectors(passages: DataFrame, weights: np.ndarray, items: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors (words x rank) of the TF-IDF rows, by randomised subspace iteration.
 
-    ``passages`` has arrays of word ids; each round multiplies the matrix and
+    ``passages`` is a table of ``passages_of``; each round multiplies the matrix and
     its transpose by a thin block inside the tasks and adds up the products.
     ``items`` are TF-IDF rows of the benchmark itself, so that its own
     directions are in the space.
     """
     block = np.random.default_rng(0).standard_normal((len(weights), rank))
+    squares = (weights**2).astype(np.float32)
     for _ in range(rounds):
         basis, _ = np.linalg.qr(block)
 
-        def multiply(batches, basis=basis):
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for ids in batch.column("words").to_pylist():
-                    at = np.unique(ids)
-                    row = weights[at]
-                    row /= max(np.linalg.norm(row), 1e-12)
-                    total[at] += np.outer(row, row @ basis[at])
-            group = np.arange(0, len(total), 256)
-            yield pa.RecordBatch.from_pydict({"start": group, "product": [total[g : g + 256].tobytes() for g in group]})
+        def multiply(batches, weighted=(weights[:, None] * basis).astype(np.float32)):
+            total = np.zeros_like(weighted)
+            for words, _, sizes in chain.from_iterable(map(integers, batches)):
+                add_products(total, weighted, squares, words, sizes)
+            group = np.arange(0, len(total), 64)
+            yield pa.RecordBatch.from_pydict({"start": group, "product": [total[g : g + 64].tobytes() for g in group]})
 
         def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(p) for p in table["product"].to_pylist())
+            total = sum(np.frombuffer(p, np.float32).astype(np.float64) for p in table["product"].to_pylist())
             return pa.table({"start": table["start"][:1], "product": [total.tobytes()]})
 
         ddl = "start bigint, product binary"
         rows = passages.mapInArrow(multiply, ddl).groupBy("start").applyInArrow(add, ddl).collect()
         block = items.T @ (items @ basis)
         for start, product in rows:
-            block[start : start + 256] += np.frombuffer(product).reshape(-1, basis.shape[1])
+            block[start : start + 64] += weights[start : start + 64, None] * np.frombuffer(product).reshape(-1, basis.shape[1])
     return np.linalg.qr(block)[0]
 
 
-def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 96,
-                fit_documents: int = 2000) -> PassageIndex:
+def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 96) -> PassageIndex:
     """Fit the latent space for a benchmark (item_id, text, optional answer).
 
     Word frequencies are counted over all documents. The more documents hold a
     word, the less it weighs, but even a word of every document keeps some
     weight: a passage that most documents hold has no other words. The
-    singular vectors are fitted on the benchmark and on up to ``fit_documents`` documents drawn by
-    hash; all documents are searched. The index grows with the benchmark only.
+    singular vectors are fitted on the whole benchmark and on every passage of
+    all documents, and both weigh the same, so that the benchmark's own
+    directions stay in the space however many documents there are. The index
+    grows with the benchmark only.
     """
     ready_for_checkpoints(documents.sparkSession)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -206,8 +261,9 @@ def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 96,
     items = [(r["item_id"], words_of(r["text"]), words_of(r["answer"] or "")) for r in rows]
     items = [item for item in items if item[1]]
     vocabulary = sorted({w for _, words, _ in items for w in words})
-    total, counts = document_frequencies(documents, vocabulary)
     ids = {w: i for i, w in enumerate(vocabulary)}
+    passages = passages_of(documents, ids).checkpoint()
+    total, parts, counts = document_frequencies(passages, len(ids))
     weights = word_weights(total, counts)
     table = np.zeros((len(items), len(ids)))
     rarest: dict = {}
@@ -220,19 +276,8 @@ def build_index(documents: DataFrame, benchmark: DataFrame, rank: int = 96,
     holders_from = np.searchsorted(word, np.arange(len(ids) + 1))
     table = unit(table)
 
-    def windows(batches):
-        for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                words = words_of(text or "")
-                parts = ([ids[w] for w in words[i : i + 2 * STEP] if w in ids] for i in range(0, len(words), 2 * STEP))
-                found += [part for part in parts if part]
-            yield pa.RecordBatch.from_pydict({"words": pa.array(found, pa.list_(pa.int32()))})
-
-    share = int(min(1.0, fit_documents / max(total, 1)) * (1 << 20))
-    drawn = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= share)
-    passages = drawn.mapInArrow(windows, "words array<int>").repartition(8).checkpoint()
-    basis = np.zeros((0, 1)) if not ids else singular_vectors(passages, weights, table, min(rank, len(ids)))
+    own = table * np.sqrt(max(parts, 1) / max(len(items), 1))
+    basis = np.zeros((0, 1)) if not ids else singular_vectors(passages, weights, own, min(rank, len(ids)))
     projection = (weights[:, None] * basis).astype(np.float32)
     index = PassageIndex(ids, projection, items, np.zeros((0, projection.shape[1])), rarest, holders, holders_from)
     index.vectors = index.item_vectors([words for _, words, _ in items])
