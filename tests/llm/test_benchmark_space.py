@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from rentwatch.llm import benchmark_leaks
 
 VOCABULARY = [f"w{n}" for n in range(150)]
@@ -42,3 +43,14 @@ def test_space_is_fitted_on_every_document(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     index = benchmark_leaks.build_index(documents, benchmark, rank=12)
     np.testing.assert_allclose(index.projection, plain_space(texts, items, 12), atol=1e-4)
+
+
+def test_pipeline_stage_fits_its_space_on_every_document(spark, tmp_path, monkeypatch):
+    texts, items = made_up_texts(5000)
+    documents = spark.createDataFrame([(n, t) for n, t in enumerate(texts)] + [(5000, items[3])], "doc_id bigint, text string")
+    spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    build, built = benchmark_leaks.build_index, []
+    monkeypatch.setattr(benchmark_leaks, "build_index", lambda *given: built.append(build(*given)) or built[-1])
+    left = {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, documents, str(tmp_path)).collect()}
+    assert 5000 not in left and len(left) > 4900
+    np.testing.assert_allclose(built[0].projection, plain_space([*texts, items[3]], items, 96), atol=1e-3)
