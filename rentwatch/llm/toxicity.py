@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentwatch.llm.columns import per_text
+from rentwatch.llm.columns import join_by_id, per_text
 
 WORD = re.compile(r"[^\W\d_]+")
 EXACT_BELOW = 5  # shorter terms are matched exactly
 MAX_REMEMBERED = 300_000
+MAX_COUNTED = 100_000  # words a task counts before it passes them on
 WINDOW = 40  # characters on each side of a hit
 QUOTES = "\"“”„«»‹›"
 # Words that report what somebody else said, in the four languages of the corpus.
@@ -117,6 +118,21 @@ def in_training_fold(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) != 1
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels of the training fold (doc_id, toxic)."""
+    return labels.where(in_training_fold(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled text of the training fold (text, toxic).
+
+    A label given twice counts once, and a document with both labels counts
+    as a text of each.
+    """
+    found = join_by_id(documents.select("doc_id", "text"), training_labels(labels).distinct(), "inner")
+    return found.where("text is not null").select("text", "toxic")
+
+
 def training_texts(documents: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int) -> DataFrame:
     """Labelled texts of the training fold (text, toxic), at most about the given numbers, drawn by hash.
 
@@ -124,7 +140,7 @@ def training_texts(documents: DataFrame, labels: DataFrame, max_toxic: int, max_
     to the documents and no text is moved. A label given twice counts once,
     and a document with both labels counts as a text of each.
     """
-    labels = labels.where(in_training_fold(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    labels = training_labels(labels)
     counts = dict(labels.groupBy("toxic").count().collect())
     share = F.when(F.col("toxic") == 1, max_toxic / max(counts.get(1, 0), 1)).otherwise(max_clean / max(counts.get(0, 0), 1))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
@@ -135,42 +151,48 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """Per word: texts of each label that have it, and in how many contexts the toxic ones show it.
 
     Contexts are told apart by the word before, as one of 63; copies of one
-    text thus count once.
+    text thus count once. The row of the empty word counts all texts.
     """
 
+    def rows(table: dict) -> pa.RecordBatch:
+        columns = list(zip(*table.values())) or [(), (), ()]
+        return pa.RecordBatch.from_pydict({
+            "word": pa.array(table.keys(), pa.string()),
+            **{name: pa.array(c, pa.int64()) for name, c in zip(("clean", "toxic", "contexts"), columns)}})
+
     def count(batches):
         table: dict = {}
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = WORD.findall(text.lower())
-                for word, before in dict(zip(words, ["", *words])).items():
+                for word, before in dict(zip(["", *words], ["", "", *words])).items():
                     entry = table.setdefault(word, [0, 0, 0])
                     entry[toxic] += 1
                     entry[2] |= toxic << crc32(before.encode()) % 63
-        columns = list(zip(*table.values())) or [(), (), ()]
-        yield pa.RecordBatch.from_pydict({
-            "word": pa.array(table.keys(), pa.string()),
-            **{name: pa.array(c, pa.int64()) for name, c in zip(("clean", "toxic", "contexts"), columns)}})
+                if len(table) >= MAX_COUNTED:
+                    yield rows(table)
+                    table = {}
+        yield rows(table)
 
     counted = texts.mapInArrow(count, "word string, clean bigint, toxic bigint, contexts bigint")
     return counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
                                        F.bit_count(F.bit_or("contexts")).alias("contexts"))
 
 
-def learn(documents: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_clean: int = 8000):
-    """(automaton terms, ordinary words near a term, weights) from a bounded sample of labelled texts.
+def learn(documents: DataFrame, labels: DataFrame):
+    """(automaton terms, ordinary words near a term, weights) from all labelled texts of the training fold.
 
     A word is a term if chance would hardly put it into toxic texts only,
-    over as many contexts, for any of the words seen. The sample bounds how
-    many there can be.
+    over as many contexts, for any of the words seen. Terms and the words near
+    them are few beside all words, so they fit in every task.
     """
-    texts = training_texts(documents, labels, max_toxic, max_clean).checkpoint()
-    sizes = dict(texts.groupBy("toxic").count().collect())
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic or not clean:
+    texts = labelled_texts(documents, labels)
+    counted = word_counts(texts).checkpoint()
+    sizes = counted.where("word = ''").first()
+    if not sizes or not sizes["toxic"] or not sizes["clean"]:
         return [], frozenset(), np.array([-3.0, 0, 0, 0])
-    words = word_counts(texts).checkpoint()
-    chance = toxic / (toxic + clean)
+    words = counted.where("word <> ''")
+    chance = sizes["toxic"] / (sizes["toxic"] + sizes["clean"])
     times = F.least("toxic", "contexts")
     evidence = times * float(-np.log(chance))
     terms = [r[0] for r in words.where((evidence > F.lit(np.log(2.0 * max(words.count(), 1))))

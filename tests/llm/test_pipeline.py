@@ -53,6 +53,19 @@ def test_stages_keep_clean_documents_and_their_columns(spark, folder):
     assert {r.doc_id for r in tokens} == ids and all(r.round_trip for r in tokens)
 
 
+def test_toxic_words_are_learned_from_every_labelled_text(spark, tmp_path):
+    """Made-up texts: most toxic ones share a nonsense word, and each of 20 rarer words marks 30 others."""
+    draw = random.Random(5)
+    rare = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=10)) for _ in range(20)]
+    toxic = [word for word in rare for _ in range(30)] + ["gruffle"] * 17_400
+    texts = [f"{draw.choice(WORDS)}{chr(97 + n % 26)} {word}" for n, word in enumerate(toxic + ["plain"] * 18_000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id bigint, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = {r.doc_id for r in cp.drop_toxic(spark, documents, str(tmp_path)).select("doc_id").collect()}
+    assert left == set(range(len(toxic), len(texts)))
+
+
 def test_stages_take_empty_tables(spark, folder):
     nothing = spark.createDataFrame([], SCHEMA)
     assert [stage(spark, nothing, folder).count() for _, stage in cp.STAGES] == [0] * 5
