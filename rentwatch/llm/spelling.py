spelling_variants: compute the word counts once

Symptom: The search for spelling variants read and counted every text twice.
Evidence: Two stages of 32 tasks each scanned all 256,410 documents (50 s and 48 s of task time), one for the trie of beginnings and one for the trie of endings.
Fix: The dictionary of words and counts is kept in a checkpoint, and both tries start from it. A test counts how often its rows are computed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 794 -> 634 s, shuffle 1.21 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 4103 -> 2376 s, shuffle 6.21 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 463 -> 404 s, shuffle 0.43 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -160,6 +160,7 @@ def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
     following forms ends. An empty dictionary gives an empty result.
     """
     ready_for_checkpoints(words.sparkSession)
+    words = words.select("word", "n").checkpoint()  # counting words reads every text; both tries start from the result
     forward = trie_paths(words.select("word", "n", F.col("word").alias("key"))).drop("key")
     backward = trie_paths(words.select("word", F.reverse("word").alias("key"))).select("word", F.col("path").alias("ending"))
     numbered = forward.join(backward, "word").checkpoint()

@@ -74,5 +74,19 @@ def test_words_are_counted_over_whole_texts(spark):
     assert any(word not in "letters überfahrt Überfahrt letterz strassen" for word in want)  # some runs lost a letter
 
 
+def test_words_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed_on(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counts = {"letters": 50, "lettera": 2, "anothers": 3}
+    words = spark.createDataFrame(list(counts.items()), "word string, n bigint").mapInArrow(passed_on, "word string, n bigint")
+    assert {tuple(r) for r in spelling_variants(words).collect()} == all_pairs(counts)
+    assert seen.value == len(counts)
+
+
 def test_no_words_give_no_variants(spark):
     assert variants(spark, {}) == set()
