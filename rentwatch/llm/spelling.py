spelling_variants: handle only shared gaps row by row

Symptom: Comparing words by their gaps took the most Python time of the search for spelling variants.
Evidence: A dictionary of 1.1 million words has 23.7 million gaps. Python built and grouped each as a tuple (27 s and 83 s of task time), though most gaps belong to one word only. The sort compared whole rows often, as many gaps share a trie node.
Fix: Gaps are built as whole columns, those that no neighbouring row shares are dropped by a comparison of columns, and the sort begins with a hash of both nodes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 794 -> 634 s, shuffle 1.21 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 4103 -> 2376 s, shuffle 6.21 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 463 -> 404 s, shuffle 0.43 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import groupby
-from operator import itemgetter
+from operator import eq, itemgetter
 from os.path import commonprefix
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,17 +107,30 @@ def trie_paths(words: DataFrame) -> DataFrame:
 
 def _gaps(batches):
     """Every pair of trie nodes around a gap in a word: each letter skipped, and between all letters."""
+    names = ["before", "after", "kind", "id", "n"]
     for batch in batches:
-        before, after, kinds, ids, counts = [], [], [], [], []
-        for word, n, start, end in zip(*(batch.column(c).to_pylist() for c in ("word", "n", "path", "ending"))):
-            before += start[:-1] + start
-            after += end[-2::-1] + end[::-1]
-            kinds += [SKIPPED if letter != last else REPEATED for last, letter in zip(" " + word, word)] + [WHOLE] * len(start)
-            ids += [start[-1]] * (2 * len(word) + 1)
-            counts += [n] * (2 * len(word) + 1)
-        yield pa.RecordBatch.from_pydict({
-            "before": pa.array(before, pa.int64()), "after": pa.array(after, pa.int64()), "kind": pa.array(kinds, pa.int32()),
-            "id": pa.array(ids, pa.int64()), "n": pa.array(counts, pa.int64())})
+        before, after = (batch.column(c).flatten().to_numpy() for c in ("path", "ending"))
+        nodes = pc.list_value_length(batch.column("path")).to_numpy()  # of each word, one more than it has letters
+        last = nodes.cumsum() - 1
+        first = last - nodes + 1
+        ids, counts = before[last].repeat(nodes), batch.column("n").to_numpy().repeat(nodes)
+        letters = "".join(word + " " for word in batch.column("word").to_pylist())
+        kinds = np.where(np.fromiter(map(eq, letters, " " + letters), bool, len(letters)), REPEATED, SKIPPED)
+        skipped = [np.delete(before, last), np.delete(after, first), *(np.delete(c, last) for c in (kinds, ids, counts))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in skipped], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (before, after, np.full(len(before), WHOLE), ids, counts)], names=names)
+
+
+def _shared(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of a batch, sorted by pair, whose pair a row next to them has too; most pairs have one row only.
+
+    The first and last row stay, as the batches around may hold their pairs.
+    """
+    before, after = (batch.column(c).to_numpy() for c in ("before", "after"))
+    same = (before[1:] == before[:-1]) & (after[1:] == after[:-1])
+    kept = np.ones(batch.num_rows, dtype=bool)
+    kept[1:-1] = same[:-1] | same[1:]
+    return batch.filter(pa.array(kept))
 
 
 def _near(batches):
@@ -125,7 +140,7 @@ def _near(batches):
     repeated letter is skipped once only, at its first place, when words of
     different lengths are compared; these would else meet twice.
     """
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = (row for batch in map(_shared, batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
     out: list = []
     for _, group in groupby(rows, itemgetter(0, 1)):
         members = [row[2:] for row in group]
@@ -162,10 +177,12 @@ def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
     ready_for_checkpoints(words.sparkSession)
     words = words.select("word", "n").checkpoint()  # counting words reads every text; both tries start from the result
     forward = trie_paths(words.select("word", "n", F.col("word").alias("key"))).drop("key")
-    backward = trie_paths(words.select("word", F.reverse("word").alias("key"))).select("word", F.col("path").alias("ending"))
+    backward = trie_paths(words.select("word", F.reverse("word").alias("key"))).select("word", F.reverse("path").alias("ending"))
     numbered = forward.join(backward, "word").checkpoint()
-    gaps = numbered.mapInArrow(_gaps, "before bigint, after bigint, kind int, id bigint, n bigint")
-    pairs = gaps.repartition("before", "after").sortWithinPartitions("before", "after", F.desc("n"), "id")
+    gaps = numbered.mapInArrow(_gaps, "before bigint, after bigint, kind bigint, id bigint, n bigint")
+    # Many pairs share a node, so a hash of both tells rows apart with fewer comparisons of whole rows.
+    order = [F.xxhash64("before", "after"), "before", "after", F.desc("n"), "id"]
+    pairs = gaps.repartition("before", "after").sortWithinPartitions(*order)
     found = pairs.mapInArrow(_near, "id bigint, n_near bigint, near_id bigint, near_n bigint")
     near = found.groupBy("id").agg(F.sum("n_near").alias("n_near"), F.max(F.struct("near_n", (-F.col("near_id")).alias("rank"))).alias("best"))
     named = numbered.select(F.element_at("path", -1).alias("id"), "word", "n")

@@ -7,7 +7,9 @@ import re
 from collections import Counter
 from zlib import crc32
 
-from rentwatch.llm.spelling import spelling_variants, trie_paths, word_counts
+import pyarrow as pa
+
+from rentwatch.llm.spelling import _shared, spelling_variants, trie_paths, word_counts
 
 
 def one_apart(a: str, b: str) -> bool:
@@ -43,6 +45,28 @@ def test_variants_equal_all_pairs(spark):
     assert variants(spark, counts) == all_pairs(counts)
 
 
+def test_small_batches_and_odd_words_change_nothing(spark):
+    draw = random.Random(8)
+    words = {"".join(draw.choices("abé\U0001f600", k=draw.randint(1, 5))) for _ in range(300)}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for rows in 1, 3:
+            spark.conf.set(size, rows)
+            counts = {word: draw.choice([1, 2, 30, 400]) for word in words}
+            assert variants(spark, counts) == all_pairs(counts)
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_pairs_of_one_row_are_left_out():
+    pairs = [(1, 1), (1, 2), (1, 3), (1, 3), (2, 3), (2, 4), (3, 4), (3, 4), (3, 4), (3, 5), (3, 6)]
+    table = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], names=["before", "after"])
+    kept = [tuple(row.values()) for row in _shared(table).to_pylist()]
+    assert kept == [(1, 1), (1, 3), (1, 3), (3, 4), (3, 4), (3, 4), (3, 6)]
+    assert [_shared(table.slice(0, n)).num_rows for n in range(4)] == [0, 1, 2, 2]
+
+
 def test_forms_are_followed_to_the_last(spark):
     counts = {"aaaaaaa": 1, "aaaaaab": 10, "aaaaabb": 100, "aaaabbb": 1000, "aaabbbb": 10_000, "zzzzzzz": 7}
     found = {r[0]: r for r in variants(spark, counts)}
